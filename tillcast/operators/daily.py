@@ -28,8 +28,11 @@ def daily_sales(sales: DataFrame) -> DataFrame:
 
 
 def current_days(stored: DataFrame, *extra: Column) -> DataFrame:
-    """The row written last for every store, product and date, even where an older one has fewer nulls."""
-    latest = latest_rows(stored, DAY_KEY, "daily_id", *extra)
+    """The row written last for every store, product and date, even where an older one has fewer nulls.
+
+    In a table that keeps no `daily_id`, where it reads as null, any one of a day's rows stands for it.
+    """
+    latest = latest_rows(stored.fillna({"daily_id": 0}), DAY_KEY, "daily_id", *extra)
     return latest.withColumn("total_quantity", F.expr("CAST(total_quantity AS bigint)"))
 
 

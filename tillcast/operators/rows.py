@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.session import materialize
+from tillcast.session import materialize, task_count
 
 # Candidates that the last task of a top-n may have to merge.
 _MERGE_ROWS = 20_000_000
@@ -62,7 +62,8 @@ def with_running_offset(rows: DataFrame, order: Sequence[str], size: Column) ->
     )
     so_far = Window.partitionBy("range_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.join(F.broadcast(starts), "range_id")
+        ranged.repartitionById(task_count(rows.sparkSession), "range_id")
+        .join(F.broadcast(starts), "range_id")
         .withColumn("offset", F.col("range_start") + F.sum(size).over(so_far) - size)
         .drop("range_id", "range_start")
     )

@@ -33,3 +33,7 @@ FROM saved_anomalies WHERE anomaly_flag GROUP BY store_id"""
 STORES_BY_ANOMALY_COUNT = """
 SELECT row_number() OVER (ORDER BY count(*) DESC, store_id)::INT AS rank, store_id, count(*) AS anomaly_count
 FROM saved_anomalies WHERE anomaly_flag GROUP BY store_id ORDER BY rank LIMIT 10"""
+
+STRONGEST_ANOMALIES = f"""
+SELECT {SERIES}, anomaly_flag, z_score
+FROM saved_anomalies WHERE anomaly_flag ORDER BY z_score DESC NULLS FIRST, {SERIES}, anomaly_id LIMIT 50000"""

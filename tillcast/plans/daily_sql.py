@@ -16,7 +16,7 @@ SELECT {DAY_KEY},
        kept.total_revenue AS stored_revenue, sold.total_revenue AS sold_revenue
 FROM ({CURRENT_DAYS}) kept FULL JOIN ({DAILY_SALES}) sold USING ({DAY_KEY})
 WHERE sale_date IN (SELECT sale_date FROM aggregated_sales INTERSECT SELECT sold_at::DATE FROM pos_transactions)
-  AND (stored_quantity IS DISTINCT FROM sold_quantity OR stored_revenue IS DISTINCT FROM sold_revenue)"""
+  AND (stored_quantity = sold_quantity AND stored_revenue = sold_revenue) IS NOT TRUE"""
 
 REFRESHED_DAILY_TABLE = f"""
 SELECT {DAY_KEY}, total_quantity, total_revenue, lag_1, lag_7, rolling_mean_7, avg_price, promo_flag, day_of_week

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the exact sales reports."""
+"""DuckDB SQL for the sales reports. For the approximate ones, it gives the exact figures that they estimate."""
 
 from tillcast.plans.anomalies_sql import ZSCORE_ANOMALIES
 from tillcast.plans.features_sql import MODEL_FEATURES, TRAINING_SEQUENCES
@@ -58,3 +58,12 @@ LEFT JOIN ({ZSCORE_ANOMALIES}) USING ({DAY_KEY})
 LEFT JOIN (SELECT * FROM ({REORDER_PLAN}) QUALIFY sale_date = max(sale_date) OVER (PARTITION BY {SERIES}))
 USING ({DAY_KEY})
 GROUP BY store_id"""
+
+DAILY_ACTIVITY = f"""
+SELECT sold_at::DATE AS sale_date, count(*) AS sale_count, sum(quantity)::BIGINT AS total_units,
+       count(DISTINCT store_id) AS stores, count(DISTINCT product_id) AS products, count(DISTINCT ({SERIES})) AS series
+FROM pos_transactions GROUP BY 1"""
+
+BUSIEST_STORES = """
+SELECT row_number() OVER (ORDER BY count(*) DESC, store_id)::INT AS rank, store_id, count(*) AS estimated_sales
+FROM pos_transactions GROUP BY store_id ORDER BY rank LIMIT 50"""

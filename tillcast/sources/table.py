@@ -118,7 +118,7 @@ class Table:
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows belong in: at most one name per calendar day."""
         if not self._state["dated_by"]:
-            return [_UNPARTITIONED]
+            return [] if rows.isEmpty() else [_UNPARTITIONED]
         return [name for (name,) in rows.select(self._partition_name()).distinct().collect()]
 
     def add_columns(self, columns: Iterable[StructField]) -> list[str]:
@@ -154,8 +154,9 @@ class Table:
         """
         rows = materialize(rows)
         touched = self.partitions_of(rows)
-        others = self.read_partitions(touched).join(rows, list(key), "left_anti")
-        self.replace_partitions(touched, others.unionByName(conform(rows, self.schema)), notes)
+        if touched or notes:
+            others = self.read_partitions(touched).join(rows, list(key), "left_anti")
+            self.replace_partitions(touched, others.unionByName(conform(rows, self.schema)), notes)
         return rows
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
