@@ -1,23 +1,22 @@
-"""The JSON form of a sale, written and read with Spark's JSON functions.
-
-`from_json` is more forgiving than a sales ledger can be: it stops reading after the first value, and
-it takes the string "1.5" for the number 1.5. `payload_fields` closes both gaps in a single parse.
-"""
+"""The JSON form of a sale, written and read inside the JVM."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcast.schemas import PRICE
+from tillcast.schemas import SALES
 
 # The fields of a till message, in the order of the sale columns that they fill.
 PAYLOAD_FIELDS = ("product_id", "store_id", "quantity", "price", "timestamp")
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+_INTEGER = r"-?+(?:0|[1-9]\d*+)"
+_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+"
+_VALUES = (_INTEGER, _INTEGER, _INTEGER, _INTEGER + r"(?:\.\d{1,9}+)?+", f'"{_TIME}"')
+_USUAL_LAYOUT = r"\A\{" + ", ?+".join(f'"{name}": ?+{value}' for name, value in zip(PAYLOAD_FIELDS, _VALUES)) + r"}\z"
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
-_QUOTED_TIME = r"^ (?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
-_WHOLE_CENTS = r"^-?\d+(\.\d\d?)?\z"
 
 
 def sale_payload() -> Column:
@@ -26,46 +25,55 @@ def sale_payload() -> Column:
     return F.to_json(fields, {"timestampNTZFormat": TIME_FORMAT})
 
 
-def _text_struct(prefix: str) -> str:
-    return "struct<" + ",".join(f"`{prefix}{name}`:string" for name in PAYLOAD_FIELDS) + ">"
-
-
-def payload_fields(payload: Column) -> Column:
-    """An array with one struct of the fields' text, or none unless the payload is exactly one JSON object.
+def decode_payload(payload: Column) -> Column:
+    """A struct of the five sale columns, each null unless its field is valid, and a `fault`.
 
-    A space is put after every double quote. JSON ignores it between tokens, but every string now starts
-    with one and no number does. The payload is then parsed as the first of two array elements. The second
-    holds the payload's hash, so it is only found in that place if nothing else follows the first object.
+    The fault is 'malformed' unless the payload is exactly one JSON object, and 'missing_field' if a field
+    is absent or null. Nearly all payloads have just the five fields in their usual order. Those are cut at
+    their separators, which is several times faster than parsing them.
     """
-    seal = F.xxhash64(payload).cast("string")
-    spaced = F.replace(payload, F.lit('"'), F.lit('" '))
-    document = F.concat(F.lit('{"pair":['), spaced, F.lit(',{" timestamp":'), seal, F.lit("}]}"))
-    parsed = F.from_json(document, f"pair array<{_text_struct(' ')}>, broken string", _STRICT_JSON)
+    return F.when(payload.rlike(_USUAL_LAYOUT), _cut(payload)).otherwise(_parse(payload))
 
-    def is_one_object(result: Column) -> Column:
-        sealed = F.get(result["pair"], 1)[" timestamp"] == seal
-        return result["broken"].isNull() & sealed & F.get(result["pair"], 0).isNotNull()
 
-    whole = F.filter(F.array(parsed), is_one_object)
-    return F.transform(whole, lambda result: result["pair"][0].cast(_text_struct("")))
+def _sale(values: list[Column], fault: Column) -> Column:
+    typed = [value.try_cast(field.dataType.simpleString()).alias(field.name) for value, field in zip(values, SALES)]
+    return F.struct(*typed, fault.alias("fault"))
 
 
-def field_number(text: Column, kind: str) -> Column:
-    """A field of `payload_fields` as a number; null if it was quoted or does not fit `kind`."""
-    return F.when(~text.startswith(" "), text.try_cast(kind))
+def _cut(payload: Column) -> Column:
+    numbers = [F.substring_index(F.substring_index(payload, ",", place), ":", -1) for place in (1, 2, 3, 4)]
+    time = F.substring_index(F.substring_index(payload, '"', -2), '"', 1)
+    return _sale([*numbers, time], F.lit(None))
 
 
-def field_price(text: Column, payload: Column) -> Column:
-    """The price field, rounded half away from zero to cents.
+def _parse(payload: Column) -> Column:
+    """Decode any payload. `from_json` alone would ignore text after the object and take "1.5" for 1.5.
 
-    The text of a fraction has passed through a double, so a price that needs rounding is read again,
-    digit for digit, from the payload.
+    So a space is put after every double quote: JSON ignores it between tokens, but every string now starts
+    with one and no number does. And the payload is parsed as the first of two array elements, the second
+    holding its hash, which is only found in that place if nothing else follows the object.
     """
-    approximate = field_number(text, "decimal(12,2)")
-    reread = F.when(approximate.isNotNull(), F.from_json(payload, "price decimal(13,2)")["price"])
-    return F.when(text.rlike(_WHOLE_CENTS), approximate).otherwise(reread).try_cast(PRICE.simpleString())
+    seal = F.xxhash64(payload).cast("string")
+    spaced = F.replace(payload, F.lit('"'), F.lit('" '))
+    document = F.concat(F.lit('{"pair":['), spaced, F.lit(',{" timestamp":'), seal, F.lit("}]}"))
+    element = ", ".join(f"` {name}`: string" for name in PAYLOAD_FIELDS)
+    parsed = F.from_json(document, f"pair array<struct<{element}>>, broken string", _STRICT_JSON)
 
+    def decode(result: Column) -> Column:
+        body = F.get(result["pair"], 0)
+        is_one_object = result["broken"].isNull() & body.isNotNull() & (F.get(result["pair"], 1)[" timestamp"] == seal)
+        *numbers, time = texts = [body[f" {name}"] for name in PAYLOAD_FIELDS]
+        *integers, price = [F.when(~text.startswith(" "), text) for text in numbers]
+        values = [*integers, _exact_price(price, payload), F.when(time.rlike(rf"\A {_TIME}\z"), time)]
+        missing = F.when(F.size(F.array_compact(F.array(*texts))) < len(texts), "missing_field")
+        return F.when(is_one_object, _sale(values, missing)).otherwise(_sale([F.lit(None)] * 5, F.lit("malformed")))
 
-def field_time(text: Column) -> Column:
-    """The timestamp field; null unless it is a string with a real time, to the microsecond and without a zone."""
-    return F.when(text.rlike(_QUOTED_TIME), text.try_cast("timestamp_ntz"))
+    # Passing the result to a function has it parsed once, however often it is used.
+    return F.transform(F.array(parsed), decode)[0]
+
+
+def _exact_price(text: Column, payload: Column) -> Column:
+    """The text of a fraction has passed through a double, so a price that needs rounding is read again."""
+    approximate = text.try_cast("decimal(12,2)")
+    reread = F.when(approximate.isNotNull(), F.from_json(payload, "price decimal(13,2)")["price"])
+    return F.when(text.rlike(r"\A-?\d+(\.\d\d?)?\z"), approximate).otherwise(reread)

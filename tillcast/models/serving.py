@@ -20,7 +20,7 @@ from tillcast.operators.inventory import StockPolicy
 from tillcast.operators.requests import answer_requests, requested_pairs
 from tillcast.operators.sequences import latest_sequence
 from tillcast.schemas import SERIES, WINDOW_FEATURES, WINDOW_ROWS
-from tillcast.session import task_count
+from tillcast.session import spread
 
 _QUANTITY = WINDOW_FEATURES.index("total_quantity")
 _LAG_1 = WINDOW_FEATURES.index("lag_1")
@@ -58,8 +58,8 @@ def roll_out(windows: DataFrame, model: DemandModel, horizon: int) -> DataFrame:
         demand = np.concatenate([np.empty((0, horizon)), *[_roll_forward(model, part, horizon) for part in parts]])
         return [as_lists(demand, np.sign(list_lengths(flat_windows)) * horizon)]
 
-    spread = windows.withColumn("x", F.flatten("x")).repartition(task_count(windows.sparkSession), *SERIES)
-    predicted = map_columns(spread, ["x"], predict, {"daily_demand": "array<double>"})
+    flat = windows.withColumn("x", F.flatten("x"))
+    predicted = map_columns(spread(flat, *SERIES), ["x"], predict, {"daily_demand": "array<double>"})
     return predicted.withColumn("daily_demand", F.expr("transform(daily_demand, units -> round(units, 2))"))
 
 
@@ -144,9 +144,8 @@ def score_sequences(blocks: DataFrame, model: DemandModel) -> DataFrame:
 
     quantities = F.expr(f"transform(vectors, vector -> vector[{_QUANTITY}])")
     flat = blocks.withColumns({"quantities": quantities, "vectors": F.flatten("vectors")})
-    spread = flat.repartition(task_count(blocks.sparkSession), *SERIES, "block")
     return (
-        map_columns(spread, ["vectors"], predict, {"predictions": "array<double>"})
+        map_columns(spread(flat, *SERIES, "block"), ["vectors"], predict, {"predictions": "array<double>"})
         .select("*", F.posexplode("predictions").alias("sample", "predicted"))
         .selectExpr("*", f"dates[sample + {WINDOW_ROWS}] AS sale_date", f"quantities[sample + {WINDOW_ROWS}] AS actual")
         .drop("dates", "quantities", "predictions")

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillcast.functions.arithmetic import rounded_ratio
+from tillcast.functions.arithmetic import rounded_mean
 from tillcast.schemas import AMOUNT, DAY_KEY, SERIES, STORED_FEATURES, WINDOW_FEATURES
 
 LAGS = (1, 7)
@@ -40,7 +40,7 @@ def calendar_lags() -> dict[str, Column]:
 def trailing_mean() -> dict[str, Column]:
     """The mean known quantity of this row and up to six before it, to 2 decimals."""
     frame = in_date_order().rowsBetween(1 - ROLLING_ROWS, 0)
-    return {"rolling_mean_7": rounded_ratio(F.sum("total_quantity").over(frame), F.count("total_quantity").over(frame))}
+    return {"rolling_mean_7": rounded_mean(F.sum("total_quantity").over(frame), F.count("total_quantity").over(frame))}
 
 
 def with_stored_features(daily: DataFrame) -> DataFrame:

@@ -73,3 +73,12 @@ def with_every_label(rows: DataFrame, column: str, labels: Sequence[str]) -> Dat
     """Add one otherwise null row per label, so that grouping by the column reports empty groups too."""
     blanks = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias(column))
     return rows.unionByName(blanks, allowMissingColumns=True)
+
+
+def with_fields_of(rows: DataFrame, parsed: Column) -> DataFrame:
+    """Add the fields of a costly struct as columns.
+
+    They come out of a generator, which filters are not pushed through. Otherwise every later condition on
+    a field would compute the whole struct again.
+    """
+    return rows.withColumn("parsed", parsed).select(*rows.columns, F.inline_outer(F.array("parsed")))

@@ -10,11 +10,11 @@ from tillcast.operators import history
 from tillcast.operators.zscores import store_baselines, unusual_days
 from tillcast.plans import inputs
 from tillcast.schemas import DAY_KEY
-from tillcast.session import materialize, scratch_folder
+from tillcast.session import materialize, on_all_cores, scratch_folder
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.parse_store_days(inputs.read(spark, data_dir, "store_day_lines"))
+    return history.parse_store_days(on_all_cores(inputs.read(spark, data_dir, "store_day_lines")))
 
 
 def read_store_days(spark: SparkSession, data_dir: str) -> DataFrame:

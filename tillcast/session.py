@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -62,3 +63,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def task_count(spark: SparkSession) -> int:
     """Partitions for model arithmetic, which adaptive execution would size by its few bytes, not its cost."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows out over `task_count` partitions.
+
+    The key is hashed once more, because Spark drops a repartition by the columns of the shuffle before it.
+    """
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*key))
+
+
+def on_all_cores(scan: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Split a scan of so few files that parsing it would leave most cores idle. A large one is not shuffled.
+
+    A stream has no partitions to count, so it is `sized_like` a batch scan of the same files.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    splits = (scan if sized_like is None else sized_like).rdd.getNumPartitions()
+    return scan.repartition(cores) if 0 < splits <= cores // 4 else scan

@@ -132,12 +132,12 @@ class Table:
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         self.replace_partitions([], rows, notes)
 
-    def append_new_rows(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def append_new_rows(self, rows: DataFrame, key: Sequence[str], notes: Notes | None = None) -> None:
         """Append the rows whose key is not stored yet. In a partitioned table the key must include the date."""
         if self.was_written:
             rows = materialize(rows)
             rows = rows.join(self.read_partitions(self.partitions_of(rows)), list(key), "left_anti")
-        self.append(rows)
+        self.append(rows, notes)
 
     def replace_partitions(self, names: Iterable[str], rows: DataFrame, notes: Notes | None = None) -> None:
         """Take the named partitions out of the table and put the rows in."""
@@ -188,6 +188,8 @@ class Table:
 
     def _publish(self, **changes: Any) -> None:
         state = {**self._state, **changes}
+        if self.was_written and state == self._state:
+            return
         self._folder.publish_text(_version_file(self.version + 1), json.dumps(state))
         self._state, self.version = state, self.version + 1
 
