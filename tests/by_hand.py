@@ -26,7 +26,8 @@ def read_tensors(data_dir: str) -> dict[str, np.ndarray]:
 def read_series(data_dir: str, daily: str = CURRENT_DAYS) -> dict[tuple[int, int], list[Day]]:
     series = defaultdict(list)
     for row in run_sql(f"FROM ({daily}) ORDER BY sale_date", data_dir).to_pylist():
-        series[row["store_id"], row["product_id"]].append(Day(row["sale_date"], row["total_quantity"], row["avg_price"]))
+        today = Day(row["sale_date"], row["total_quantity"], row["avg_price"])
+        series[row["store_id"], row["product_id"]].append(today)
     return dict(series)
 
 

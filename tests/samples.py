@@ -162,7 +162,7 @@ def _awkward_lines(draw: random.Random) -> list[dict]:
 
 def _awkward_forecasts(draw: random.Random) -> list[dict]:
     june = date(2015, 6, 1)
-    runs = [(1, 1, june, 90), (1, 1, june, 40), (1, 1, day(9, june), 7), (1, 2, june, 90), (3, 4, date(2015, 7, 15), 20)]
+    runs = [(1, 1, june, 90), (1, 1, june, 40), (1, 1, day(9, june), 7), (1, 2, june, 90), (3, 4, day(44, june), 20)]
     rows = [
         {
             "store_id": store,
@@ -175,7 +175,8 @@ def _awkward_forecasts(draw: random.Random) -> list[dict]:
         for store, product, origin, days in runs
         for ahead in range(days + 1)
     ]
-    return numbered([*rows, {**rows[5], "last_actual_date": None}, {**rows[9], "predicted_demand": None}], "forecast_id")
+    rows += [{**rows[5], "last_actual_date": None}, {**rows[9], "predicted_demand": None}]
+    return numbered(rows, "forecast_id")
 
 
 def awkward_tables() -> dict[str, list[dict]]:
@@ -197,16 +198,18 @@ def awkward_tables() -> dict[str, list[dict]]:
         for score in scores * 8
     ]
     asked = [(1, 1)] * 20 + [(2, count) for count in (1, 13, 14, 20, 21)] + [(3, 2), (3, 3), (77, 77), (5, 1)]
-    requests = [(place % 3, *pair) for place, pair in enumerate(asked)] + [(8, 1, 1), (8, 0, 1), (9, 1, None), (9, 88, 1)]
+    requests = [(place % 3, *pair) for place, pair in enumerate(asked)]
+    requests += [(8, 1, 1), (8, 0, 1), (9, 1, None), (9, 88, 1)]
+    unscored = {"store_id": 50, "product_id": 1, "anomaly_flag": True}
     profile = {"store_id": 1, "store_name": ' Straße, "Nord" ', "store_format": None, "district": "", "floor_area": 90}
     return {
         "aggregated_sales": _awkward_days(draw),
         "pos_transactions": sales,
         "pos_messages": numbered(messages, "message_id"),
         "store_day_lines": _awkward_lines(draw),
-        "store_profiles": [profile, profile, {**profile, "store_id": None}, {"store_id": 2}, {**profile, "store_id": 99}],
+        "store_profiles": [*[{**profile, "store_id": store} for store in (1, 1, None, 99)], {"store_id": 2}],
         "saved_forecasts": _awkward_forecasts(draw),
-        "saved_anomalies": numbered([*anomalies, {"store_id": 50, "product_id": 1, "anomaly_flag": True}], "anomaly_id"),
+        "saved_anomalies": numbered([*anomalies, unscored], "anomaly_id"),
         "forecast_requests": numbered(
             (dict(zip(("batch_id", "store_id", "product_id"), request)) for request in requests), "request_id"
         ),

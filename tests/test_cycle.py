@@ -23,7 +23,8 @@ def cycle_inputs(data_dir, folder, history_days):
 
 def run_cycle(spark, sources, folder):
     settings = TrainingSettings(epochs=2)
-    progress = cycle.full_refresh_cycle(spark, sources, f"{folder}/home", f"{folder}/replica", inputs.RUN_DATE, settings)
+    home, replica = f"{folder}/home", f"{folder}/replica"
+    progress = cycle.full_refresh_cycle(spark, sources, home, replica, inputs.RUN_DATE, settings)
     return [row[1:] for row in values(progress, "step", "stage", "outcome", "row_count")]
 
 
@@ -62,11 +63,19 @@ def test_jobs_chain_on_the_command_line(spark, awkward_dir, tmp_path, capsys):
         f"ingest-transactions --source {awkward_dir}/pos_messages.parquet --checkpoint {tmp_path}/progress"
         f" --transactions-table {tmp_path}/sales --rejects-table {tmp_path}/rejects",
         f"refresh-daily --sales {tmp_path}/sales --daily-table {tmp_path}/daily --run-date 2015-08-09",
-        f"export-reorder-plan --daily {tmp_path}/daily --folder {tmp_path}/plan --lead-time 4 --safety-factor 1",
+        f"--show 3 export-reorder-plan --daily {tmp_path}/daily --folder {tmp_path}/plan"
+        " --lead-time 4 --safety-factor 1 --store-id 1",
     ]
     for command in commands:
         cli.main(command.split())
     assert "reorder_point" in capsys.readouterr().out
     plan = spark.read.csv(f"{tmp_path}/plan/*", header=True).collect()
-    assert {row.sale_date for row in plan} == {"2015-08-09"}
+    assert {(row.store_id, row.sale_date) for row in plan} == {("1", "2015-08-09")}
     assert all(float(row.reorder_point) == 5 * float(row.current_demand) for row in plan)
+
+
+def test_a_ready_made_query_runs_by_name(spark, awkward_dir, tmp_path):
+    cli.main(f"run-query --name severity_counts --data-dir {awkward_dir} --output {tmp_path}/counts".split())
+    assert spark.read.parquet(f"{tmp_path}/counts").count() == 4
+    with pytest.raises(ValueError, match="Choose from: actuals_between"):
+        cli.main(f"run-query --name unknown --data-dir {awkward_dir}".split())

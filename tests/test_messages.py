@@ -33,7 +33,8 @@ TOKENS = [
     *["9223372036854775807", "9223372036854775808", "-9223372036854775808", "1" + "0" * 40],
     *["1.005", "-1.005", "2.675", "1.00499999999999999999999", "1005e-3", "1E-9", "12345678.9", "1e999", "1e-999"],
     *["99999999.99", "99999999.994", "99999999.995", "100000000", "NaN", "Infinity"],
-    *['"1"', '" 1"', '"1.5"', '""', '"a\\"b"', '"\\\\"', '"\\x"', '"\t"', "'1'", "true", "null", "[1]", '{"a": 1, "a": 2}'],
+    *['"1"', '" 1"', '"1.5"', '""', '"a\\"b"', '"\\\\"', '"\\x"', '"\t"', "'1'"],
+    *["true", "null", "[1]", '{"a": 1, "a": 2}'],
     *["[1,,2]", '{"a" 1}', '"2015-08-05T17:51:52"', '"2015-08-05T00:00:00.1"', '"\\u0032015-08-05T17:51:52"'],
     *['"2015-08-05T17:51:52.1234567"', '"2015-08-05 17:51:52"', '"2015-08-05T17:51:52Z"', '"2015-08-05"'],
     *['"2015-02-29T10:00:00"', '"2016-02-29T10:00:00"', '"2015-08-05T24:00:00"', '"2015-06-30T23:59:60"'],
@@ -98,7 +99,8 @@ def test_the_last_of_a_repeated_field_counts(spark):
 def test_a_payload_must_be_exactly_one_object(spark):
     good = payload()
     endings = [" x", good, "," + good, ",", "}", "]", "]}", ',{"timestamp":1}]}', "\n", " \t\r\n", "\x00", "\f"]
-    others = [None, "", "  ", "null", "42", '"text"', "{}", f"[{good}]", f"\n {good}", "\ufeff" + good, good[:-1] + ",}"]
+    others = [None, "", "  ", "null", "42", '"text"', "{}"]
+    others += [f"[{good}]", f"\n {good}", "﻿" + good, good[:-1] + ",}"]
     renamed = [good.replace("price", name) for name in ("PRICE", " price", "price ", "\\u0070rice")]
     cut = [good[:length] for length in range(len(good))]
     assert_decoded_as_by_hand(spark, [good + ending for ending in endings] + others + renamed + cut)
@@ -113,7 +115,8 @@ def test_extra_fields_neither_help_nor_harm(spark):
 
 @st.composite
 def edited_payloads(draw):
-    text = payload(*draw(st.lists(st.tuples(st.sampled_from([*GOOD_FIELDS, "x"]), st.sampled_from(TOKENS)), max_size=2)))
+    extra_field = st.tuples(st.sampled_from([*GOOD_FIELDS, "x"]), st.sampled_from(TOKENS))
+    text = payload(*draw(st.lists(extra_field, max_size=2)))
     for _ in range(draw(st.integers(0, 2))):
         place = draw(st.integers(0, len(text)))
         text = text[:place] + draw(st.text('{}[]",:\\ -.0159e', max_size=2)) + text[place + draw(st.integers(0, 2)) :]
@@ -140,7 +143,8 @@ def test_ingestion_takes_in_all_that_is_published(spark, awkward_dir, tmp_path):
     source, topic = inputs.location(awkward_dir, "pos_transactions"), f"{tmp_path}/topic"
     for _ in range(2):
         publish_transactions(spark, [source], topic)
-    ingest_transactions(spark, Feed(topic, f"{tmp_path}/progress"), f"{tmp_path}/in", f"{tmp_path}/out").awaitTermination()
+    feed = Feed(topic, f"{tmp_path}/progress")
+    ingest_transactions(spark, feed, f"{tmp_path}/in", f"{tmp_path}/out").awaitTermination()
 
     stored, sales = Table(spark, f"{tmp_path}/in").read(), inputs.read(spark, awkward_dir, "pos_transactions")
     assert values(stored, *SALES.names) == values(sales.union(sales))
@@ -151,7 +155,8 @@ def test_ingestion_takes_in_all_that_is_published(spark, awkward_dir, tmp_path):
 def test_kafka_records_get_ids_that_are_unique_across_partitions(spark):
     moment = datetime(2015, 8, 5, 12, tzinfo=timezone.utc)
     rows = [("é".encode(), partition, offset, moment) for partition in range(3) for offset in range(3)]
-    messages = records_as_messages(spark.createDataFrame(rows, "value binary, partition int, offset long, timestamp timestamp"))
+    records = spark.createDataFrame(rows, "value binary, partition int, offset long, timestamp timestamp")
+    messages = records_as_messages(records)
     assert messages.dtypes == frame(spark, [], MESSAGES).dtypes
     assert len(set(values(messages, "message_id"))) == 9
     assert set(values(messages, "received_at", "payload")) == {(moment.replace(tzinfo=None), "é")}

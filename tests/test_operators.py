@@ -4,7 +4,6 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.samples import day, frame, sale, series, values
@@ -87,17 +86,20 @@ def test_a_day_exactly_two_deviations_away_is_not_flagged(spark, level):
 
 def test_severity_edges(spark):
     scores = spark.createDataFrame([(2.0,), (3.0,), (-3.01,), (0.0,), (None,)], "z_score double")
-    assert [row.severity for row in scores.select(severity()).collect()] == ["medium", "high", "critical", "medium", "unknown"]
+    grades = [row.severity for row in scores.select(severity()).collect()]
+    assert grades == ["medium", "high", "critical", "medium", "unknown"]
 
 
 def test_labels_are_never_cut(spark):
     ids = spark.createDataFrame([(7,), (1234,), (-5,)], "product_id long")
-    assert ids.select(product_code(), with_thousands("product_id")).collect() == [("P007", "7"), ("P1234", "1,234"), ("P-05", "-5")]
+    labels = ids.select(product_code(), with_thousands("product_id")).collect()
+    assert labels == [("P007", "7"), ("P1234", "1,234"), ("P-05", "-5")]
 
 
 def test_low_demand_calls_for_a_reorder(spark):
     daily = frame(spark, series([100, 100, 100, 20]))
-    assert [row[3:] for row in values(reorder_plan(daily))] == [(100, 100, 20, 320, "ok")] * 3 + [(20, 80, 16, 256, "reorder")]
+    figures = [row[3:] for row in values(reorder_plan(daily))]
+    assert figures == [(100, 100, 20, 320, "ok")] * 3 + [(20, 80, 16, 256, "reorder")]
     assert values(reorder_plan(daily, StockPolicy(lead_time=5, safety_factor=0.35)))[-1][3:7] == (20, 80, 28, 428)
 
 
@@ -107,12 +109,17 @@ def test_demand_at_exactly_three_quarters_of_the_mean_is_ok(spark):
 
 def test_90_days_are_13_weeks_and_3_months_with_a_widening_band(spark):
     run = spark.range(1, 91).selectExpr(
-        "1 AS store_id", "1 AS product_id", "DATE '2015-07-31' AS last_actual_date", "int(id) AS day", "100 AS predicted_demand"
+        "1 AS store_id",
+        "1 AS product_id",
+        "DATE '2015-07-31' AS last_actual_date",
+        "int(id) AS day",
+        "last_actual_date + day AS predicted_date",
+        "100 AS predicted_demand",
     )
     weeks = values(forecasts.horizon_summary(run, "week"), "week", "end_date", "total_demand")
     assert (len(weeks), weeks[-1]) == (13, (13, date(2015, 10, 29), 600))
     assert values(forecasts.horizon_summary(run, "month"), "total_demand") == [(3000,)] * 3
-    band = values(forecasts.forecast_band(run.withColumn("predicted_date", F.lit(None))), "day", "lower_bound", "upper_bound")
+    band = values(forecasts.forecast_band(run), "day", "lower_bound", "upper_bound")
     assert (band[0], band[-1]) == (approx((1, 85, 115)), approx((90, 69.87, 135.47)))
 
 

@@ -37,6 +37,7 @@ SQL = {
     daily.compact_daily_table: daily_sql.COMPACTED_DAYS,
     daily.evolve_daily_table: daily_sql.EVOLVED_DAILY_TABLE,
     daily.replicate_database: daily_sql.REPLICA_DAILY_TABLE,
+    features.calendar_features: features_sql.CALENDAR_FEATURES,
     features.calendar_lags: features_sql.CALENDAR_LAGS,
     features.trailing_mean: features_sql.TRAILING_MEAN,
     features.row_lags: features_sql.ROW_LAGS,
@@ -52,6 +53,8 @@ SQL = {
     features.standardize_sequences: features_sql.STANDARDIZED_SEQUENCES,
     anomalies.zscore_anomalies: anomalies_sql.ZSCORE_ANOMALIES,
     anomalies.anomaly_report: anomalies_sql.TOP_ANOMALIES,
+    anomalies.anomaly_report_by_store: anomalies_sql.TOP_ANOMALIES_BY_STORE,
+    anomalies.anomaly_kpi: anomalies_sql.ANOMALY_INDICATOR,
     anomalies.anomaly_map: anomalies_sql.ANOMALY_MAP,
     anomalies.severity_counts: anomalies_sql.SEVERITY_COUNTS,
     anomalies.anomaly_store_summary: anomalies_sql.ANOMALY_STORE_SUMMARY,
@@ -86,6 +89,7 @@ SQL = {
 LOOKUP_QUERIES = [
     history.attach_store_attributes,
     anomalies.zscore_anomalies,
+    features.keep_busiest_stores,
     reports.store_scorecard,
     daily.merge_features,
     streams.stream_zscore_alerts,

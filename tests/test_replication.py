@@ -38,7 +38,8 @@ def test_a_rerun_replaces_the_copied_tables_and_spares_the_others(spark, small_d
 
     assert_matches_sql(copy, REPLICA_DAILY_TABLE, awkward_dir)
     held = {name: replica.read(name, schema) for name, schema in REPLICA_TABLES.items()}
-    assert_matches_sql(held["anomalies"].where("detected_at IS NOT NULL").drop("detected_at"), STRONGEST_ANOMALIES, awkward_dir)
+    stamped = held["anomalies"].where("detected_at IS NOT NULL")
+    assert_matches_sql(stamped.drop("detected_at"), STRONGEST_ANOMALIES, awkward_dir)
     assert values(held["transactions"]) == [tuple(sale(day(0), 3).values())]
     assert held["predictions"].isEmpty()
     assert f"Copied {copy.count()} rows to aggregated_sales" in caplog.text
@@ -52,7 +53,8 @@ def test_unscored_anomalies_are_copied_before_the_highest_scores(spark, awkward_
 @pytest.mark.parametrize("folder", ["medium_dir", "empty_dir"])
 def test_the_strongest_anomalies_reach_the_replica(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(anomalies.replicate_top_anomalies(spark, data_dir).drop("detected_at"), STRONGEST_ANOMALIES, data_dir)
+    copy = anomalies.replicate_top_anomalies(spark, data_dir)
+    assert_matches_sql(copy.drop("detected_at"), STRONGEST_ANOMALIES, data_dir)
 
 
 def test_jobs_read_a_database_table_in_parallel(spark, awkward_dir):

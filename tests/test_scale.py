@@ -36,7 +36,8 @@ def largest_share(rows):
 def test_date_ranges_and_columns_reach_the_scan(spark, small_dir, plan_of):
     actuals = plan_of(reports.actuals_between(spark, small_dir))
     assert "GreaterThanOrEqual(sale_date,2015-05-01)" in actuals and "total_revenue" not in actuals
-    one_day = plan_of(read_sales(spark, inputs.location(small_dir, "pos_transactions"), inputs.RUN_DATE, inputs.RUN_DATE))
+    sales = inputs.location(small_dir, "pos_transactions")
+    one_day = plan_of(read_sales(spark, sales, inputs.RUN_DATE, inputs.RUN_DATE))
     assert "GreaterThanOrEqual(sold_at,2015-08-05T00:00)" in one_day and "LessThan(sold_at,2015-08-06T00:00)" in one_day
     assert "avg_price" not in plan_of(inventory.inventory_kpis(spark, small_dir))
 
@@ -67,7 +68,8 @@ def test_features_of_a_maintained_table_take_one_shuffle_and_one_sort(spark, tmp
 
 def test_filters_do_not_repeat_the_parsing(spark, small_dir, plan_of):
     decoded = decode_messages(inputs.read(spark, small_dir, "pos_messages"))
-    assert plan_of(accepted_sales(decoded).where("quantity > 0")).count("from_json") == plan_of(decoded).count("from_json")
+    filtered = accepted_sales(decoded).where("quantity > 0")
+    assert plan_of(filtered).count("from_json") == plan_of(decoded).count("from_json")
     assert plan_of(history.trading_days(spark, small_dir)).count("from_csv") == 1
 
 
@@ -87,7 +89,7 @@ def test_a_lookup_beyond_the_limit_is_salted_instead_of_broadcast(spark, set_con
     assert largest_share(large) < 0.25
 
 
-@pytest.mark.parametrize(("setting", "size"), [("-1", -1), ("123", 123), ("10485760b", 10 * 2**20), ("64MB", 64 * 2**20)])
+@pytest.mark.parametrize(("setting", "size"), [("-1", -1), ("123", 123), ("4096b", 4096), ("64MB", 64 * 2**20)])
 def test_the_broadcast_limit_is_read_in_any_unit(spark, set_conf, setting, size):
     set_conf("spark.sql.autoBroadcastJoinThreshold", setting)
     assert broadcast_limit(spark) == size

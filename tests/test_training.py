@@ -66,7 +66,8 @@ def test_retraining_equals_adam_on_one_machine(spark, awkward_dir, tmp_path):
             network.learn(train[0].transpose(1, 2, 0), train[1])
             for name, summed in network.gradients().items():
                 gradient = summed / len(train[1])
-                first[name], second[name] = 0.9 * first[name] + 0.1 * gradient, 0.999 * second[name] + 0.001 * gradient**2
+                first[name] = 0.9 * first[name] + 0.1 * gradient
+                second[name] = 0.999 * second[name] + 0.001 * gradient**2
                 root = np.sqrt(second[name] / (1 - 0.999**update))
                 tensors[name] = tensors[name] - 0.0001 * first[name] / (1 - 0.9**update) / (root + 1e-8)
         expected.append((update, *[approx(loss_by_hand(tensors, *split), rel=1e-9) for split in (train, validation)]))
@@ -95,7 +96,8 @@ def test_dropout_and_the_seed_change_the_training_loss(awkward_samples, awkward_
 
 def test_early_stopping_saves_the_weights_of_the_best_epoch(spark, awkward_dir, tmp_path):
     settings = TrainingSettings(patience=2, learning_rate=0.05)
-    epochs = values(jobs.train_sequence_model(spark, inputs.location(awkward_dir, "aggregated_sales"), str(tmp_path), settings))
+    daily = inputs.location(awkward_dir, "aggregated_sales")
+    epochs = values(jobs.train_sequence_model(spark, daily, str(tmp_path), settings))
     ((best, _, lowest, _),) = [epoch for epoch in epochs if epoch[3]]
     assert [epoch[0] for epoch in epochs] == list(range(1, best + 3))
     assert lowest == min(epoch[2] for epoch in epochs)
@@ -127,6 +129,7 @@ def test_training_can_be_limited_to_the_busiest_stores(spark, awkward_dir, tmp_p
 def test_training_needs_two_samples(spark, awkward_dir, tmp_path, days, trained):
     daily = write_rows(tmp_path / "daily.parquet", numbered(series([5] * days), "daily_id"), AGGREGATED_SALES)
     assert jobs.train_demand_model(spark, daily, f"{tmp_path}/fresh", TrainingSettings(epochs=2)).count() == trained
-    retrained = jobs.retrain_saved_model(spark, daily, inputs.location(awkward_dir, "demand_model"), f"{tmp_path}/next", 1)
+    saved = inputs.location(awkward_dir, "demand_model")
+    retrained = jobs.retrain_saved_model(spark, daily, saved, f"{tmp_path}/next", updates=1)
     assert retrained.count() == 2 * trained
     assert is_table(spark, f"{tmp_path}/fresh") == is_table(spark, f"{tmp_path}/next") == trained

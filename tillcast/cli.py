@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.jobs import anomalies, cycle, daily, exports, forecasts, history, replication, training
+from tillcast.plans import catalog
 from tillcast.session import build_session
 from tillcast.streaming import ingest, series, totals
 
@@ -52,6 +53,7 @@ JOBS = (
     totals.stream_top_stores,
     series.stream_reorder_status,
     series.stream_next_day_demand,
+    catalog.run_query,
 )
 
 
@@ -89,6 +91,7 @@ def _arguments(target: Callable, options: argparse.Namespace) -> dict[str, Any]:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillcast", description="Sales, forecast and anomaly jobs on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or this machine")
+    parser.add_argument("--show", type=int, metavar="ROWS", help="print the first rows of a batch job's result")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for job in JOBS:
         about = inspect.getdoc(job)
@@ -99,7 +102,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. A stream is followed until it ends; of a batch job's result, the first rows are shown."""
+    """Run one job. A stream is followed until it ends."""
     options = build_parser().parse_args(argv)
     arguments = _arguments(options.job, options)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -107,5 +110,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = options.job(build_session(options.master), **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-    elif isinstance(result, DataFrame):
-        result.show(truncate=False)
+    elif isinstance(result, DataFrame) and options.show:
+        result.show(options.show, truncate=False)

@@ -20,6 +20,11 @@ def list_lengths(lists: pa.Array) -> np.ndarray:
     return np.diff(lists.offsets.to_numpy())
 
 
+def split_lists(lists: pa.Array) -> list[np.ndarray]:
+    """Every list as a view of `flat_values`."""
+    return np.split(flat_values(lists), np.cumsum(list_lengths(lists)))[:-1]
+
+
 def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """The inverse of `flat_values` and `list_lengths`."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values.ravel())

@@ -6,7 +6,6 @@ import math
 from dataclasses import asdict, dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +13,9 @@ from pyspark.sql import functions as F
 from tillcast.models.lstm import WEIGHT_SHAPES, Tensors
 from tillcast.operators.scaling import Scalers
 from tillcast.schemas import DEMAND_MODEL, WINDOW_FEATURES
+from tillcast.session import small_frame
 from tillcast.sources.datasets import read_dataset
-from tillcast.sources.table import Table
+from tillcast.sources.table import save_table
 
 SCALER_SHAPES = {"x_mean": (len(WINDOW_FEATURES),), "x_scale": (len(WINDOW_FEATURES),), "y_mean": (1,), "y_scale": (1,)}
 TENSOR_SHAPES = WEIGHT_SHAPES | SCALER_SHAPES
@@ -65,10 +65,5 @@ def load_model(spark: SparkSession, location: str) -> DemandModel:
 def save_model(spark: SparkSession, model: DemandModel, location: str) -> None:
     """Make this the model at a location. Jobs that load it meanwhile get the previous one, whole."""
     tensors = model.weights | asdict(model.scalers)
-    columns = {
-        "tensor_name": list(tensors),
-        "dims": [tensor.shape for tensor in tensors.values()],
-        "weights": [tensor.ravel() for tensor in tensors.values()],
-    }
-    rows = spark.createDataFrame(pa.table(columns), DEMAND_MODEL).coalesce(1)
-    Table.create(spark, location, DEMAND_MODEL).replace(rows)
+    rows = [(name, tensor.shape, tensor.ravel()) for name, tensor in tensors.items()]
+    save_table(small_frame(spark, rows, DEMAND_MODEL), location)

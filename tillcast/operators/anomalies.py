@@ -38,7 +38,8 @@ def strongest_anomalies(saved: DataFrame, limit: int = REPLICATED_ANOMALIES) ->
 def anomaly_map(saved: DataFrame) -> DataFrame:
     """Every stored anomaly with the labels, size and grade that a store-by-product chart shows."""
     size = F.abs("z_score").alias("abs_z")
-    return flagged(saved).select("anomaly_id", store_label(), product_label(), product_code(), "z_score", size, severity())
+    labels = store_label(), product_label(), product_code()
+    return flagged(saved).select("anomaly_id", *labels, "z_score", size, severity())
 
 
 def severity_counts(anomalies: DataFrame) -> DataFrame:

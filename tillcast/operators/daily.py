@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,20 @@ from tillcast.schemas import AMOUNT, DAY_KEY, SERIES
 from tillcast.session import materialize
 
 
+@dataclass(frozen=True)
+class Selection:
+    """One store, one product or one series. By default, all of them."""
+
+    store_id: int | None = None
+    product_id: int | None = None
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        for column, wanted in asdict(self).items():
+            if wanted is not None:
+                rows = rows.where(F.col(column) == wanted)
+        return rows
+
+
 def with_avg_price(totals: DataFrame) -> DataFrame:
     """Set `avg_price` to revenue per unit. It is null on a day whose returns cancel its sales."""
     return totals.withColumn("avg_price", rounded_ratio(F.col("total_revenue").cast(AMOUNT), F.col("total_quantity")))
@@ -32,8 +48,7 @@ def current_days(stored: DataFrame, *extra: Column) -> DataFrame:
 
     In a table that keeps no `daily_id`, where it reads as null, any one of a day's rows stands for it.
     """
-    latest = latest_rows(stored.fillna({"daily_id": 0}), DAY_KEY, "daily_id", *extra)
-    return latest.withColumn("total_quantity", F.expr("CAST(total_quantity AS bigint)"))
+    return latest_rows(stored.fillna({"daily_id": 0}), DAY_KEY, "daily_id", *extra)
 
 
 def compact_days(stored: DataFrame) -> DataFrame:
@@ -83,11 +98,8 @@ def reconcile_daily_sales(stored: DataFrame, sales: DataFrame) -> DataFrame:
     )
     first, last = sold.agg(F.min("sale_date"), F.max("sale_date")).first()
     in_range = stored.where(dated_between("sale_date", first, last))
-    kept = current_days(in_range).select(
-        *DAY_KEY,
-        "daily_id",
-        F.col("total_quantity").alias("stored_quantity"),
-        F.col("total_revenue").cast(AMOUNT).alias("stored_revenue"),
+    kept = current_days(in_range).selectExpr(
+        *DAY_KEY, "daily_id", "total_quantity AS stored_quantity", "total_revenue AS stored_revenue"
     )
 
     def on_dates_of(rows: DataFrame, other: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ def calendar_lags() -> dict[str, Column]:
 
     def days_ago(days: int) -> Column:
         # Only SQL can put a range of days on a date column, which keeps the order of `in_date_order`.
-        frame = f"PARTITION BY {', '.join(SERIES)} ORDER BY sale_date RANGE BETWEEN {days} PRECEDING AND {days} PRECEDING"
+        that_day = f"RANGE BETWEEN {days} PRECEDING AND {days} PRECEDING"
+        frame = f"PARTITION BY {', '.join(SERIES)} ORDER BY sale_date {that_day}"
         return F.expr(f"max(total_quantity) OVER ({frame})").cast(AMOUNT)
 
     return {f"lag_{days}": days_ago(days) for days in LAGS}

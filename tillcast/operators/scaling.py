@@ -75,7 +75,8 @@ def standardize_sequences(samples: SplitSamples, scalers: Scalers) -> DataFrame:
         return F.array(*[(vector[index] - mean) / scale for index, (mean, scale) in pairs])
 
     # Each day is scaled once, in its block, before the windows repeat it.
-    blocks = samples.blocks.where(F.lit(samples.training > 0)).withColumn("scaled", F.transform("vectors", standardized))
+    scaled = F.transform("vectors", standardized)
+    blocks = samples.blocks.where(F.lit(samples.training > 0)).withColumn("scaled", scaled)
     return unpack_samples(blocks).select(
         *DAY_KEY,
         split_name(F.expr("sample < training")),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators.daily import newest_days
 from tillcast.operators.features import ROLLING_ROWS, in_date_order, model_features, with_model_features
+from tillcast.operators.joins import join_lookup
 from tillcast.operators.rows import first_rows, with_running_offset
 from tillcast.schemas import DAY_KEY, SERIES, WINDOW_FEATURES, WINDOW_ROWS
 from tillcast.session import materialize
@@ -34,7 +35,7 @@ def _feature_vector() -> Column:
 def keep_busiest_stores(daily: DataFrame, stores: int = 50) -> DataFrame:
     """The rows of the stores with the most rows, each with that number as `store_rows`. Reads `daily` twice."""
     sizes = daily.groupBy("store_id").agg(F.count("*").alias("store_rows"))
-    return daily.join(first_rows(sizes, [F.desc("store_rows"), "store_id"], stores), "store_id")
+    return join_lookup(daily, first_rows(sizes, [F.desc("store_rows"), "store_id"], stores), ["store_id"], DAY_KEY)
 
 
 def product_series(daily: DataFrame) -> DataFrame:
@@ -141,5 +142,6 @@ def split_samples(daily: DataFrame) -> SplitSamples:
         return SplitSamples(blocks.withColumn("training", F.lit(0)), 0, 0)
     key = F.struct(*_SAMPLE_ORDER)
     cut_key = F.struct(*[F.lit(cut[name]).cast("bigint").alias(name) for name in _SAMPLE_ORDER])
-    training = F.when(key < cut_key, F.col("samples")).when(key == cut_key, cut.training_total - cut.offset).otherwise(0)
+    before_cut = cut.training_total - cut.offset
+    training = F.when(key < cut_key, F.col("samples")).when(key == cut_key, before_cut).otherwise(0)
     return SplitSamples(blocks.withColumn("training", training), cut.training_total, cut.total - cut.training_total)

@@ -64,6 +64,16 @@ def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_anomaly_report(spark, inputs.location(data_dir, "saved_anomalies"), scratch_folder(spark))
 
 
+def anomaly_report_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores behind the ten highest stored z-scores, with how many each has and their mean and highest."""
+    return anomalies.anomaly_store_summary(anomalies.top_anomalies(inputs.read(spark, data_dir, "saved_anomalies")))
+
+
+def anomaly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether there are enough stored anomalies to call for a review."""
+    return anomalies.anomaly_kpi(inputs.read(spark, data_dir, "saved_anomalies"))
+
+
 def anomaly_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored anomaly, graded and labelled for a store-by-product chart."""
     return anomalies.anomaly_map(inputs.read(spark, data_dir, "saved_anomalies"))

@@ -24,11 +24,18 @@ SELECT severity, count(anomaly_id) AS anomaly_count
 FROM (VALUES ('critical'), ('high'), ('medium'), ('unknown')) grades(severity)
 LEFT JOIN ({ANOMALY_MAP}) USING (severity) GROUP BY severity"""
 
-ANOMALY_STORE_SUMMARY = f"""
+_STORE_FIGURES = f"""
 SELECT store_id, 'Store ' || store_id AS store_label, count(z_score) AS anomaly_count,
        {rounded_ratio("sum(z_score)", "count(z_score)", 3)}::DECIMAL(10,3) AS avg_z_score,
-       round(max(z_score), 3)::DECIMAL(10,3) AS max_z_score
-FROM saved_anomalies WHERE anomaly_flag GROUP BY store_id"""
+       round(max(z_score), 3)::DECIMAL(10,3) AS max_z_score"""
+
+ANOMALY_STORE_SUMMARY = f"{_STORE_FIGURES} FROM saved_anomalies WHERE anomaly_flag GROUP BY store_id"
+
+TOP_ANOMALIES_BY_STORE = f"{_STORE_FIGURES} FROM ({TOP_ANOMALIES}) GROUP BY store_id"
+
+ANOMALY_INDICATOR = """
+SELECT least(count(*), 100) AS anomaly_count, if(anomaly_count > 5, 'review', 'normal') AS anomaly_status
+FROM saved_anomalies WHERE anomaly_flag"""
 
 STORES_BY_ANOMALY_COUNT = """
 SELECT row_number() OVER (ORDER BY count(*) DESC, store_id)::INT AS rank, store_id, count(*) AS anomaly_count

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tillcast.jobs import training
 from tillcast.operators import features, scaling, sequences
 from tillcast.plans import inputs
-from tillcast.schemas import DAY_KEY
+from tillcast.schemas import DAY_KEY, PRICE
 from tillcast.session import scratch_folder
 
 
@@ -15,6 +15,15 @@ def _quantity_with(spark: SparkSession, data_dir: str, columns: dict[str, Column
     return inputs.daily(spark, data_dir).select(*DAY_KEY, "total_quantity").withColumns(columns)
 
 
+def _with_stored_price_type(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("avg_price", rows["avg_price"].cast(PRICE))
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's quantity beside its weekday, weekend flag and month."""
+    return _quantity_with(spark, data_dir, features.calendar_features())
+
+
 def calendar_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's quantity beside that of the day before and of the same weekday a week before."""
     return _quantity_with(spark, data_dir, features.calendar_lags())
@@ -42,7 +51,7 @@ def anomaly_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence model's features, for the rows that have all of them."""
-    return features.model_features(inputs.daily(spark, data_dir))
+    return _with_stored_price_type(features.model_features(inputs.daily(spark, data_dir)))
 
 
 def product_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +61,7 @@ def product_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_busiest_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rows of the 50 stores with the most history."""
-    return sequences.keep_busiest_stores(inputs.reusable_daily(spark, data_dir, "avg_price"))
+    return _with_stored_price_type(sequences.keep_busiest_stores(inputs.reusable_daily(spark, data_dir, "avg_price")))
 
 
 def latest_sequence(spark: SparkSession, data_dir: str) -> DataFrame:

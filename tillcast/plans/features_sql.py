@@ -24,6 +24,8 @@ SELECT {DAY_KEY}, total_quantity, lag(total_quantity, 1) OVER w AS lag_1, lag(to
 FROM ({CURRENT_DAYS})
 WINDOW w AS ({IN_DATE_ORDER}), week AS ({IN_DATE_ORDER} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)"""
 
+CALENDAR_FEATURES = f"SELECT {DAY_KEY}, total_quantity, day_of_week, is_weekend, month FROM ({_ALL_MODEL_FEATURES})"
+
 ROW_LAGS = f"SELECT {DAY_KEY}, total_quantity, lag_1, lag_7 FROM ({_ALL_MODEL_FEATURES})"
 
 PRIOR_ROLLING_STATS = f"SELECT {DAY_KEY}, total_quantity, rolling_7, rolling_std FROM ({_ALL_MODEL_FEATURES})"

@@ -88,7 +88,8 @@ def trend_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new predictions table after two overlapping loads: the earlier half of the stored forecasts, then all."""
     source, table = inputs.location(data_dir, "saved_forecasts"), scratch_folder(spark)
-    (middle,) = inputs.read(spark, data_dir, "saved_forecasts").selectExpr("percentile_approx(forecast_id, 0.5)").first()
+    arrivals = inputs.read(spark, data_dir, "saved_forecasts")
+    (middle,) = arrivals.selectExpr("percentile_approx(forecast_id, 0.5, 100)").first()
     jobs.save_predictions(spark, source, table, up_to_id=middle)
     return jobs.save_predictions(spark, source, table)
 

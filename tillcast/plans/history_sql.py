@@ -48,6 +48,7 @@ LEFT JOIN judged USING (outcome) GROUP BY outcome"""
 UNUSUAL_TRADING_DAYS = f"""
 SELECT *, {SEVERITY} AS severity FROM (
     SELECT store_id, sale_date, total_quantity, promo_flag,
-           (total_quantity - avg(total_quantity) OVER store) / nullif(stddev_samp(total_quantity) OVER store, 0) AS z_score
+           (total_quantity - avg(total_quantity) OVER store)
+               / nullif(stddev_samp(total_quantity) OVER store, 0) AS z_score
     FROM ({DAILY_HISTORY}) WINDOW store AS (PARTITION BY store_id))
 WHERE abs(z_score) > 2"""

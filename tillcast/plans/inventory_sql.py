@@ -8,7 +8,8 @@ def _reorder_plan(daily: str) -> str:
     return f"""
 SELECT {DAY_KEY}, demand::DECIMAL(18,2) AS current_demand, {rounded_ratio("units", "days")} AS rolling_mean,
        {rounded_ratio("units", "5 * days")} AS safety_stock, {rounded_ratio("16 * units", "5 * days")} AS reorder_point,
-       if(4 * demand * count(total_quantity) OVER series < 3 * sum(total_quantity) OVER series, 'reorder', 'ok') AS status
+       CASE WHEN 4 * demand * count(total_quantity) OVER series < 3 * sum(total_quantity) OVER series
+            THEN 'reorder' ELSE 'ok' END AS status
 FROM (SELECT *, coalesce(total_quantity, 0) AS demand,
              if(sum(total_quantity) OVER week <> 0, sum(total_quantity) OVER week, demand) AS units,
              if(sum(total_quantity) OVER week <> 0, count(total_quantity) OVER week, 1) AS days

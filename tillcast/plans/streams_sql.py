@@ -6,7 +6,7 @@ from tillcast.plans.inventory_sql import REORDER_PLAN_FROM_SALES
 
 
 def _number(field: str, kind: str, tokens: str = "'BIGINT', 'UBIGINT'") -> str:
-    return f"CASE WHEN json_type(body, '{field}') IN ({tokens}) THEN try_cast(body ->> '{field}' AS {kind}) END AS {field}"
+    return f"if(json_type(body, '{field}') IN ({tokens}), try_cast(body ->> '{field}' AS {kind}), NULL) AS {field}"
 
 
 _PRICE = _number("price", "DECIMAL(10,2)", "'BIGINT', 'UBIGINT', 'DOUBLE'")

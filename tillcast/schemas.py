@@ -45,19 +45,6 @@ SALES = _schema(
     sold_at=TimestampNTZType(),
 )
 
-# Daily totals as an operational database keeps them: a day may repeat, and the higher id is newer.
-AGGREGATED_SALES = _schema(
-    daily_id=LongType(),
-    store_id=LongType(),
-    product_id=LongType(),
-    sale_date=DateType(),
-    total_quantity=IntegerType(),
-    total_revenue=PRICE,
-    avg_price=PRICE,
-    promo_flag=IntegerType(),
-    day_of_week=IntegerType(),
-)
-
 # The daily table that the jobs maintain, with one row per key, before and after features are added.
 DAILY = _schema(
     store_id=LongType(),
@@ -84,6 +71,10 @@ DAILY_WITH_FEATURES = _schema(
     day_of_week=IntegerType(),
 )
 
+# Daily totals as an operational database keeps them: a day may repeat, and the higher id is newer.
+# Narrower stored types are widened as they are read.
+AGGREGATED_SALES = StructType([StructField("daily_id", LongType()), *DAILY])
+
 STORE_DAY_LINES = _schema(line_id=LongType(), line_text=StringType())
 
 STORE_DAYS = _schema(

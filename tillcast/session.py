@@ -1,20 +1,23 @@
-"""The Spark session, and the ways in which jobs keep intermediate results."""
+"""The Spark session, and how jobs keep intermediate results and spread their work."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -51,6 +54,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A job's own few rows, such as a log or a model, in one partition and without starting Python workers."""
+    layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(layout.names)}
+    return spark.createDataFrame(pa.table(columns), layout).coalesce(1)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost partitions are recomputed."""
@@ -80,4 +90,4 @@ def on_all_cores(scan: DataFrame, sized_like: DataFrame | None = None) -> DataFr
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     splits = (scan if sized_like is None else sized_like).rdd.getNumPartitions()
-    return scan.repartition(cores) if 0 < splits <= cores // 4 else scan
+    return scan.repartition(cores, *scan.columns) if 0 < splits <= cores // 2 else scan

@@ -51,8 +51,10 @@ def read_sales(
     """The single sales at one or more locations, optionally only those sold from `first` to `last`."""
 
     def read(location: str) -> DataFrame:
-        if _is_versioned(spark, location):
-            return conform(Table(spark, location).read(first, last), schemas.SALES)
-        return read_dataset(spark, location, schemas.SALES).where(dated_between("sold_at", first, last))
+        if not _is_versioned(spark, location):
+            return read_dataset(spark, location, schemas.SALES)
+        table = Table(spark, location)
+        return conform(table.read_partitions(table.partitions_between(first, last)), schemas.SALES)
 
-    return reduce(DataFrame.unionByName, map(read, [locations] if isinstance(locations, str) else locations))
+    sales = reduce(DataFrame.unionByName, map(read, [locations] if isinstance(locations, str) else locations))
+    return sales.where(dated_between("sold_at", first, last))

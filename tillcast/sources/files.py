@@ -21,6 +21,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
+    def is_file(self) -> bool:
+        """Whether the location is in fact a single file."""
+        return self._files.isFile(self._path(""))
+
     def names(self, subfolder: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(subfolder)))
 

@@ -28,6 +28,7 @@ Notes = Mapping[str, Any]
 # A partition is named by this many leading characters of its dates: "2015-08" or "2015-08-04".
 _NAME_LENGTHS = {"month": 7, "day": 10}
 _UNPARTITIONED = "all"
+_WRITE_SALTS = 8
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -99,15 +100,9 @@ class Table:
         return self.version > 1
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
-        """All rows, or those dated `first` to `last`. Partitions outside that range are not opened."""
-        names = self._state["folders"]
-        if not (first or last):
-            return self.read_partitions(names)
-        if not self._state["dated_by"]:
-            raise ValueError(f"The table at {self._folder.location} is not partitioned by date.")
-        start, end = (first or date.min).isoformat(), (last or date.max).isoformat()
-        rows = self.read_partitions(name for name in names if start[: len(name)] <= name <= end)
-        return rows.where(dated_between(self._state["dated_by"], first, last))
+        """All rows or, of a partitioned table, those dated `first` to `last`. Other partitions are not opened."""
+        rows = self.read_partitions(self.partitions_between(first, last))
+        return rows.where(dated_between(self._state["dated_by"], first, last)) if first or last else rows
 
     def read_partitions(self, names: Iterable[str]) -> DataFrame:
         folders = [folder for name in names for folder in self._state["folders"].get(name, [])]
@@ -115,6 +110,11 @@ class Table:
             return conform(self.spark.range(0), self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*[f"{self._folder.location}/{name}" for name in folders])
 
+    def partitions_between(self, first: date | None, last: date | None) -> list[str]:
+        """The stored partitions that may hold rows of a date range."""
+        start, end = (first or date.min).isoformat(), (last or date.max).isoformat()
+        return [name for name in self._state["folders"] if name == _UNPARTITIONED or start[: len(name)] <= name <= end]
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows belong in: at most one name per calendar day."""
         if not self._state["dated_by"]:
@@ -180,9 +180,10 @@ class Table:
         if not self._state["dated_by"]:
             rows.write.parquet(target)
             return {_UNPARTITIONED: [folder]}
-        # Rebalancing gathers a quiet period into one file and splits a busy one over many tasks.
-        gathered = rows.withColumn("period", self._partition_name()).hint("rebalance", "period")
-        gathered.write.partitionBy("period").parquet(target)
+        # Rebalancing gathers a quiet period into few files, and splits a busy one further than the salt does.
+        salt = F.pmod(F.hash(*rows.columns[:2]), F.lit(_WRITE_SALTS))
+        placed = rows.withColumns({"period": self._partition_name(), "salt": salt})
+        placed.hint("rebalance", "period", "salt").drop("salt").write.partitionBy("period").parquet(target)
         written = [name for name in self._folder.names(folder) if name.startswith("period=")]
         return {name.removeprefix("period="): [f"{folder}/{name}"] for name in written}
 

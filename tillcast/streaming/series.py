@@ -54,7 +54,9 @@ def stream_reorder_status(
     return _follow_series(spark, feed, status_table, state, PLAN_ROWS, partial(reorder_status, policy=policy))
 
 
-def stream_next_day_demand(spark: SparkSession, feed: Feed, model: str, demand_table: str, state: str) -> StreamingQuery:
+def stream_next_day_demand(
+    spark: SparkSession, feed: Feed, model: str, demand_table: str, state: str
+) -> StreamingQuery:
     """Keep every series' next-day demand current, by the model as saved when the stream starts."""
     assess = partial(demand_outlook, model=load_model(spark, model))
     return _follow_series(spark, feed, demand_table, state, HISTORY_ROWS, assess)

@@ -73,14 +73,18 @@ def stream_late_sales(spark: SparkSession, feed: Feed, lateness_table: str) -> S
     return feed.start(sales, lateness, _merging_sink(_by_day(spark, lateness_table, lateness(sales)), merge))
 
 
-def stream_daily_table(spark: SparkSession, feed: Feed, daily_table: str, start_from: str | None = None) -> StreamingQuery:
+def stream_daily_table(
+    spark: SparkSession, feed: Feed, daily_table: str, start_from: str | None = None
+) -> StreamingQuery:
     """Add arriving sales to the daily table's totals, and correct the features of every row that they affect."""
     table = open_daily_table(spark, daily_table, start_from, features=True)
     sink = (table, lambda rollup, notes: merge_days(table, rollup, accumulated_days, notes))
     return feed.start(feed.sales(spark), daily_sales, sink)
 
 
-def stream_zscore_alerts(spark: SparkSession, feed: Feed, history: str, alerts_table: str, state: str) -> StreamingQuery:
+def stream_zscore_alerts(
+    spark: SparkSession, feed: Feed, history: str, alerts_table: str, state: str
+) -> StreamingQuery:
     """Keep an alert for every day whose running units stray from the store's history, until they return.
 
     The stores' baselines are taken from `history` on the first start and then stay fixed. They and the
@@ -99,10 +103,13 @@ def stream_zscore_alerts(spark: SparkSession, feed: Feed, history: str, alerts_t
         touched = units.partitions_of(batch)
         alerts.replace_partitions(touched, unusual_days(units.read_partitions(touched), baselines.read()), notes)
 
-    return feed.start(sales, _daily_units, _merging_sink(units, lambda rows: summed(rows, *DAY_KEY)), (alerts, reassess))
+    running_units = _merging_sink(units, lambda rows: summed(rows, *DAY_KEY))
+    return feed.start(sales, _daily_units, running_units, (alerts, reassess))
 
 
-def stream_top_stores(spark: SparkSession, feed: Feed, ranking_table: str, state: str, stores: int = 5) -> StreamingQuery:
+def stream_top_stores(
+    spark: SparkSession, feed: Feed, ranking_table: str, state: str, stores: int = 5
+) -> StreamingQuery:
     """Keep a ranking of the stores that sell the most units, with their mean per product and day.
 
     Under `state` are every store's totals, and the days already counted, which keep `total_days` exact.
