@@ -184,7 +184,7 @@ def awkward_tables() -> dict[str, list[dict]]:
     draw = random.Random(11)
     sales = _awkward_sales(draw)
     broken = [None, "", "[]", "{}", '{"product_id": 1', message(sales[0])["payload"].replace("1", '"1"', 1)]
-    messages = [message(sold, draw.choice([0, 0, 0, -1, 3])) for sold in sales]
+    messages = [message(sold, draw.choice([0, 0, 0, -1, 3])) for sold in sales if sold["sold_at"].day <= 4]
     messages += [{"received_at": datetime(2015, 8, 5), "payload": payload} for payload in broken]
     scores = [None, "0", "2", "-2", "3", "-3", "3.0001", "-3.0001", "2.0005", "-2.0005", "9.5", "9.5"]
     anomalies = [

@@ -4,12 +4,15 @@ from unittest.mock import Mock
 
 import pytest
 
+from tests.comparing import assert_matches_sql
 from tests.samples import day, values
 from tillcast import cli
 from tillcast.jobs import cycle
 from tillcast.models.training import TrainingSettings
 from tillcast.plans import inputs
-from tillcast.schemas import DAILY_WITH_FEATURES
+from tillcast.plans.inputs_sql import rolled_up
+from tillcast.plans.streams_sql import INGESTED_SALES
+from tillcast.schemas import DAILY_WITH_FEATURES, DAY_KEY
 from tillcast.sources.table import Table
 
 
@@ -41,9 +44,9 @@ def test_a_stopped_cycle_resumes_with_the_interrupted_stage(spark, awkward_dir,
     assert stages[0] == ("load_history", "done", 40)
     daily, copy = (Table(spark, f"{tmp_path}/{name}").read() for name in ("home/daily", "replica/aggregated_sales"))
     assert values(copy, *DAILY_WITH_FEATURES.names) == values(daily, *DAILY_WITH_FEATURES.names)
-    # The sample messages repeat the sample sales, so every unit arrives twice.
-    (sold,) = inputs.read(spark, awkward_dir, "pos_transactions").groupBy().sum("quantity").first()
-    assert daily.where("store_id <> 500").groupBy().sum("total_quantity").first()[0] == 2 * sold
+    all_sales = rolled_up(f"(FROM pos_transactions UNION ALL BY NAME {INGESTED_SALES})")
+    sold = daily.where("store_id <> 500").select(*DAY_KEY, "total_quantity", "total_revenue", "avg_price")
+    assert_matches_sql(sold, f"SELECT * EXCLUDE (sale_count) FROM ({all_sales})", awkward_dir)
 
 
 def test_without_history_the_stages_that_need_a_model_are_skipped(spark, empty_dir, tmp_path):
@@ -62,7 +65,7 @@ def test_jobs_chain_on_the_command_line(spark, awkward_dir, tmp_path, capsys):
     commands = [
         f"ingest-transactions --source {awkward_dir}/pos_messages.parquet --checkpoint {tmp_path}/progress"
         f" --transactions-table {tmp_path}/sales --rejects-table {tmp_path}/rejects",
-        f"refresh-daily --sales {tmp_path}/sales --daily-table {tmp_path}/daily --run-date 2015-08-09",
+        f"refresh-daily --sales {tmp_path}/sales --daily-table {tmp_path}/daily --run-date 2015-08-03",
         f"--show 3 export-reorder-plan --daily {tmp_path}/daily --folder {tmp_path}/plan"
         " --lead-time 4 --safety-factor 1 --store-id 1",
     ]
@@ -70,7 +73,7 @@ def test_jobs_chain_on_the_command_line(spark, awkward_dir, tmp_path, capsys):
         cli.main(command.split())
     assert "reorder_point" in capsys.readouterr().out
     plan = spark.read.csv(f"{tmp_path}/plan/*", header=True).collect()
-    assert {(row.store_id, row.sale_date) for row in plan} == {("1", "2015-08-09")}
+    assert {(row.store_id, row.sale_date) for row in plan} == {("1", "2015-08-03")}
     assert all(float(row.reorder_point) == 5 * float(row.current_demand) for row in plan)
 
 

@@ -1,5 +1,7 @@
 """Every query that SQL can state equals that SQL: on sample data, on awkward rows and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql
@@ -96,11 +98,24 @@ LOOKUP_QUERIES = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("query", SQL)
-def test_query_equals_its_sql(spark, request, query, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(query(spark, data_dir), SQL[query], data_dir)
+@pytest.fixture(scope="class")
+def comparisons(spark, request):
+    """The selected comparisons, run several at a time, because one small query keeps hardly a core busy."""
+
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), SQL[query], data_dir)
+
+    selected = [test.callspec.params for test in request.session.items if test.cls is request.cls]
+    cases = [(params["query"], params["folder"]) for params in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(query, folder): pool.submit(compare, query, request.getfixturevalue(folder)) for query, folder in cases}
+
+
+class TestEveryQuery:
+    @pytest.mark.parametrize("query", SQL)
+    @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
+    def test_query_equals_its_sql(self, comparisons, query, folder):
+        comparisons[query, folder].result()
 
 
 @pytest.mark.parametrize("query", LOOKUP_QUERIES)

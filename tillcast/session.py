@@ -17,10 +17,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Daily rows compress well, so a few shuffled bytes are already much work for a window.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Jobs and micro-batches repeat the same plans. These let them share generated code and build plans quickly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
