@@ -130,7 +130,7 @@ def forecast_reorder_points(daily: DataFrame, model: DemandModel, policy: StockP
 
 def predict_requests(requests: DataFrame, daily: DataFrame, model: DemandModel) -> DataFrame:
     """Answer every request. Only requested series are predicted, each once however often it is asked for."""
-    asked_for = daily.join(requested_pairs(requests), list(SERIES))
+    asked_for = daily.join(requested_pairs(requests), list(SERIES), "left_semi")
     return answer_requests(requests, demand_outlook(asked_for, model))
 
 

@@ -42,8 +42,8 @@ def forecast_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent actuals and the 90-day forecast with its band, on one timeline per series."""
-    model, daily = inputs.model(spark, data_dir), inputs.reusable_daily(spark, data_dir, "avg_price")
-    forecast = materialize(serving.recursive_forecast(daily, model))
+    daily = inputs.daily(spark, data_dir)
+    forecast = materialize(serving.recursive_forecast(daily, inputs.model(spark, data_dir)))
     return forecasts.forecast_timeline(forecast, daily, inputs.ACTUALS_START, inputs.HISTORY_END)
 
 

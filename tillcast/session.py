@@ -34,12 +34,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillcast-"))
     return spark.sparkContext.getCheckpointDir()
@@ -75,8 +79,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for model arithmetic, which adaptive execution would size by its few bytes, not its cost."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Partitions for model arithmetic, which adaptive execution would size by its few bytes, not its cost.
+
+    They are as many as the shuffle partitions or the cores. Spark's default of 200 is not applied to one machine.
+    """
+    shuffle_partitions = spark.conf.get("spark.sql.shuffle.partitions", "1" if _is_local(spark) else "200")
+    return max(spark.sparkContext.defaultParallelism, int(shuffle_partitions))
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

@@ -112,7 +112,7 @@ class Table:
 
     def partitions_between(self, first: date | None, last: date | None) -> list[str]:
         """The stored partitions that may hold rows of a date range."""
-        start, end = (first or date.min).isoformat(), (last or date.max).isoformat()
+        start, end = first.isoformat() if first else "", (last or date.max).isoformat()
         return [name for name in self._state["folders"] if name == _UNPARTITIONED or start[: len(name)] <= name <= end]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
