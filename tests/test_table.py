@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import day, frame, series, values
+from tests.samples import day, frame, series, values, write_rows
 from tillcast.schemas import DAILY, DAILY_WITH_FEATURES, DAY_KEY
 from tillcast.sources.table import Table
 
@@ -31,6 +31,21 @@ def test_create_leaves_an_existing_table_alone(spark, tmp_path, table):
     assert quantities(Table.create(spark, str(tmp_path), DAILY).read()) == [1, 2, 3]
 
 
+def test_a_table_is_not_created_on_top_of_plain_parquet(spark, tmp_path):
+    plain = write_rows(tmp_path / "part-0.parquet", series([1]), DAILY)
+    for location in (str(tmp_path), plain):
+        with pytest.raises(FileExistsError, match="holds other files"):
+            Table.create(spark, location, DAILY)
+
+
+def test_many_small_appends_are_merged(spark, table, monkeypatch):
+    monkeypatch.setattr("tillcast.sources.table.MOST_FOLDERS", 3)
+    for offset in range(1, 6):
+        table.append(frame(spark, series([10 * offset], offsets=[offset])))
+        assert len(table.read(last=day(30)).inputFiles()) <= 3
+    assert quantities(table.read()) == [1, 10, 20, 30, 40, 50, 2, 3]
+
+
 def test_a_date_range_opens_only_its_partitions(table):
     february = table.read(day(31), day(59))
     assert quantities(february) == [2]

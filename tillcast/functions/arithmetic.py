@@ -24,12 +24,6 @@ def rounded_ratio(total: Column, count: Column, kind: DecimalType = AMOUNT) -> C
     return F.try_divide(total, count.cast("decimal(19,0)")).cast(kind.simpleString())
 
 
-def rounded_mean(total: Column, count: Column) -> Column:
-    """`rounded_ratio` for a whole total and a count, in integers, which halves the cost of a window's mean."""
-    cents = F.call_function("div", 200 * total + F.when(total < 0, -count).otherwise(count), 2 * F.nullifzero(count))
-    return (cents.cast("decimal(18,0)") * exact(0.01)).cast(AMOUNT.simpleString())
-
-
 def error_measures(actual: str, predicted: str) -> list[Column]:
     """The aggregates `rmse`, `mae` and `mape`. The last is in percent, and an actual of 0 divides by 1."""
     truth = F.col(actual).cast("double")

@@ -12,7 +12,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillcast.functions.arithmetic import rounded_mean
+from tillcast.functions.arithmetic import exact
+from tillcast.operators.daily import new_days, newest_days
 from tillcast.schemas import AMOUNT, DAY_KEY, SERIES, STORED_FEATURES, WINDOW_FEATURES
 
 LAGS = (1, 7)
@@ -39,9 +40,12 @@ def calendar_lags() -> dict[str, Column]:
 
 
 def trailing_mean() -> dict[str, Column]:
-    """The mean known quantity of this row and up to six before it, to 2 decimals."""
-    frame = in_date_order().rowsBetween(1 - ROLLING_ROWS, 0)
-    return {"rolling_mean_7": rounded_mean(F.sum("total_quantity").over(frame), F.count("total_quantity").over(frame))}
+    """The mean known quantity of this row and up to six before it, to 2 decimals.
+
+    A mean of at most seven whole numbers is never near a tie, so a double rounds it as a decimal would.
+    """
+    mean = F.avg("total_quantity").over(in_date_order().rowsBetween(1 - ROLLING_ROWS, 0))
+    return {"rolling_mean_7": (F.rint(mean * 100).cast("bigint") * exact(0.01)).cast(AMOUNT)}
 
 
 def with_stored_features(daily: DataFrame) -> DataFrame:
@@ -67,6 +71,18 @@ def anomaly_inputs(daily: DataFrame, *carried: str) -> DataFrame:
     return with_stored_features(daily).selectExpr(*DAY_KEY, "total_quantity", *filled, *carried)
 
 
+def inputs_of_new_days(rollup: DataFrame, daily: DataFrame) -> DataFrame:
+    """The `anomaly_inputs` that the rolled-up days would have if they were added, for those not stored yet.
+
+    Of the history before the roll-up, only seven rows per series are shuffled. Reads both arguments repeatedly.
+    """
+    (first,) = rollup.agg(F.min("sale_date")).first()
+    stored, is_earlier = daily.select(*DAY_KEY, "total_quantity"), F.col("sale_date") < F.lit(first)
+    context = newest_days(stored.where(is_earlier), ROLLING_ROWS).drop("recency").union(stored.where(~is_earlier))
+    added = new_days(rollup, stored.where(~is_earlier)).withColumn("is_new", F.lit(True))
+    return anomaly_inputs(context.unionByName(added, allowMissingColumns=True), "is_new").where("is_new").drop("is_new")
+
+
 def row_lags() -> dict[str, Column]:
     """The quantity 1 and 7 rows earlier, however many days ago that was."""
     series = in_date_order()

@@ -35,8 +35,7 @@ def isolation_forest_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_new_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that the single sales would add, screened by a forest fitted to the stored ones."""
-    stored = inputs.reusable_daily(spark, data_dir, "avg_price")
-    return forest.score_new_days(stored, inputs.read(spark, data_dir, "pos_transactions"))
+    return forest.score_new_days(inputs.daily(spark, data_dir), inputs.read(spark, data_dir, "pos_transactions"))
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

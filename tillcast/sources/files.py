@@ -18,14 +18,14 @@ class Folder:
     def _path(self, name: str):
         return self._new_path(f"{self.location}/{name}")
 
-    def has(self, name: str) -> bool:
+    def exists(self, name: str = "") -> bool:
         return self._files.exists(self._path(name))
 
     def is_file(self) -> bool:
         """Whether the location is in fact a single file."""
         return self._files.isFile(self._path(""))
 
-    def names(self, subfolder: str) -> list[str]:
+    def names(self, subfolder: str = "") -> list[str]:
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(subfolder)))
 
     def read_text(self, name: str) -> str:
@@ -43,5 +43,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._path(name)):
+        if self.exists(name) or not self._files.rename(draft, self._path(name)):
             raise FileExistsError(f"Another writer created {self.location}/{name} first.")

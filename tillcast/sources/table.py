@@ -25,11 +25,18 @@ from tillcast.sources.files import Folder
 
 Notes = Mapping[str, Any]
 
+_VERSIONS = "_versions"
+
 # A partition is named by this many leading characters of its dates: "2015-08" or "2015-08-04".
 _NAME_LENGTHS = {"month": 7, "day": 10}
 _UNPARTITIONED = "all"
+
+# Tasks that share the writing of one partition, before adaptive execution splits or merges them.
 _WRITE_SALTS = 8
 
+# Once a partition has grown to this many folders, the next append merges them.
+MOST_FOLDERS = 100
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Rows with exactly the schema's columns and types. Columns that they lack are null."""
@@ -41,19 +48,19 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def is_table(spark: SparkSession, location: str) -> bool:
-    return Folder(spark, location).has(_version_file(1))
+    return Folder(spark, location).exists(_version_file(1))
 
 
 def _version_file(version: int) -> str:
-    return f"_versions/{version:010d}.json"
+    return f"{_VERSIONS}/{version:010d}.json"
 
 
 def _latest_version(folder: Folder) -> int:
     """Versions are consecutive, so bisection finds the last without listing a stream's long history."""
     beyond = 1
-    while folder.has(_version_file(beyond)):
+    while folder.exists(_version_file(beyond)):
         beyond *= 2
-    return bisect_left(range(1, beyond), True, key=lambda version: not folder.has(_version_file(version)))
+    return bisect_left(range(1, beyond), True, key=lambda version: not folder.exists(_version_file(version)))
 
 
 class Table:
@@ -82,8 +89,11 @@ class Table:
     ) -> Table:
         """Open a table, first creating it if absent, partitioned by the month or day of `dated_by`."""
         if not is_table(spark, location):
+            folder = Folder(spark, location)
+            if folder.exists() and set(folder.names()) - {_VERSIONS}:
+                raise FileExistsError(f"{location} already holds other files, which a new table would hide.")
             state = {"schema": schema.jsonValue(), "dated_by": dated_by, "period": period, "folders": {}, "notes": {}}
-            Folder(spark, location).publish_text(_version_file(1), json.dumps(state))
+            folder.publish_text(_version_file(1), json.dumps(state))
         return cls(spark, location)
 
     @property
@@ -130,7 +140,10 @@ class Table:
         return [field.name for field in missing]
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        self.replace_partitions([], rows, notes)
+        """Add rows. Partitions that many small appends have fragmented are merged in the same change."""
+        crowded = [name for name, folders in self._state["folders"].items() if len(folders) >= MOST_FOLDERS]
+        merged = self.read_partitions(crowded).unionByName(conform(rows, self.schema)) if crowded else rows
+        self.replace_partitions(crowded, merged, notes)
 
     def append_new_rows(self, rows: DataFrame, key: Sequence[str], notes: Notes | None = None) -> None:
         """Append the rows whose key is not stored yet. In a partitioned table the key must include the date."""
@@ -166,7 +179,7 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """Data folders that this version does not use, for a retention job to remove while no job runs."""
         in_use = {folder.split("/")[0] for folders in self._state["folders"].values() for folder in folders}
-        names = [name for name in self._folder.names("") if name.startswith("rows-") and name not in in_use]
+        names = [name for name in self._folder.names() if name.startswith("rows-") and name not in in_use]
         return [f"{self._folder.location}/{name}" for name in names]
 
     def _partition_name(self) -> Column:
@@ -182,8 +195,8 @@ class Table:
             return {_UNPARTITIONED: [folder]}
         # Rebalancing gathers a quiet period into few files, and splits a busy one further than the salt does.
         salt = F.pmod(F.hash(*rows.columns[:2]), F.lit(_WRITE_SALTS))
-        placed = rows.withColumns({"period": self._partition_name(), "salt": salt})
-        placed.hint("rebalance", "period", "salt").drop("salt").write.partitionBy("period").parquet(target)
+        placed = rows.withColumns({"period": self._partition_name(), "salt": salt}).hint("rebalance", "period", "salt")
+        placed.drop("salt").write.partitionBy("period").parquet(target)
         written = [name for name in self._folder.names(folder) if name.startswith("period=")]
         return {name.removeprefix("period="): [f"{folder}/{name}"] for name in written}
 
