@@ -87,10 +87,14 @@ def sample_blocks(daily: DataFrame) -> DataFrame:
     return blocks.where("samples > 0")
 
 
+def _one_row_per_sample(blocks: DataFrame) -> DataFrame:
+    target_dates = F.slice("dates", WINDOW_ROWS + 1, BLOCK_SAMPLES)
+    return blocks.select("*", F.posexplode(target_dates).alias("sample", "sale_date"))
+
+
 def unpack_samples(blocks: DataFrame) -> DataFrame:
     """One row per sample: its block's columns, its number `sample` within the block, `sale_date`, `x` and `y`."""
-    targets = F.posexplode(F.slice("dates", WINDOW_ROWS + 1, BLOCK_SAMPLES)).alias("sample", "sale_date")
-    return blocks.select("*", targets).selectExpr(
+    return _one_row_per_sample(blocks).selectExpr(
         "*", f"slice(vectors, sample + 1, {WINDOW_ROWS}) AS x", f"vectors[sample + {WINDOW_ROWS}][0] AS y"
     )
 
@@ -114,9 +118,8 @@ def train_validation_split(daily: DataFrame) -> DataFrame:
 
     The cut is by position, so validation holds the last series rather than the latest dates.
     """
-    blocks = _with_training_total(sample_blocks(daily).drop("vectors"))
-    targets = F.posexplode(F.slice("dates", WINDOW_ROWS + 1, BLOCK_SAMPLES)).alias("sample", "sale_date")
-    samples = blocks.select("*", targets).withColumn("position", F.expr("offset + sample + 1"))
+    blocks = _with_training_total(materialize(sample_blocks(daily).drop("vectors")))
+    samples = _one_row_per_sample(blocks).withColumn("position", F.expr("offset + sample + 1"))
     return samples.select(*DAY_KEY, "position", split_name(F.expr("position <= training_total")))
 
 

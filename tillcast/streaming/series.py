@@ -1,7 +1,7 @@
 """One current row per series, refreshed whenever the series sells.
 
 These results depend on a series' newest few selling days only. A day that has dropped out of those can
-never return, so it is forgotten, and the state stays the same size however long the stream runs.
+never return, so it is forgotten, and the state does not grow however long the stream runs.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from tillcast.sources.table import Notes, Table
 from tillcast.streaming.feed import Feed
 from tillcast.streaming.totals import summed
 
+# A micro-batch only appends its totals to the state. Every so many, they are added up and old days dropped.
+TRIM_EVERY = 20
+
 
 def _daily_totals(sales: DataFrame) -> DataFrame:
     return daily_sales(sales).select(*DAY_KEY, "total_quantity", "total_revenue")
@@ -35,14 +38,16 @@ def _follow_series(
     recent = Table.create(spark, f"{state}/recent_days", _daily_totals(sales).schema)
     current = Table.create(spark, location, assess(with_avg_price(recent.read())).schema)
 
-    def days_of_series_in(batch: DataFrame) -> DataFrame:
-        return recent.read().join(batch.select(*SERIES).distinct(), list(SERIES), "left_semi")
-
     def remember(batch: DataFrame, notes: Notes) -> None:
-        recent.upsert(newest_days(summed(days_of_series_in(batch).unionByName(batch), *DAY_KEY), days), SERIES, notes)
+        if recent.version % TRIM_EVERY:
+            recent.append(batch, notes)
+        else:
+            known = summed(recent.read().unionByName(batch), *DAY_KEY)
+            recent.replace(newest_days(known, days).drop("recency"), notes)
 
     def reassess(batch: DataFrame, notes: Notes) -> None:
-        current.upsert(assess(with_avg_price(days_of_series_in(batch))), SERIES, notes)
+        touched = recent.read().join(batch.select(*SERIES).distinct(), list(SERIES), "left_semi")
+        current.upsert(assess(with_avg_price(summed(touched, *DAY_KEY))), SERIES, notes)
 
     return feed.start(sales, _daily_totals, (recent, remember), (current, reassess))
 
