@@ -51,6 +51,7 @@ def test_a_date_range_opens_only_its_partitions(table):
     assert quantities(february) == [2]
     assert len(february.inputFiles()) == 1
     assert quantities(table.read(first=day(32))) == [3]
+    assert table.partitions_between(day(40), day(41)) == ["2024-02-01"]
     assert quantities(table.read(last=day(31))) == [1, 2]
 
 

@@ -27,8 +27,7 @@ Notes = Mapping[str, Any]
 
 _VERSIONS = "_versions"
 
-# A partition is named by this many leading characters of its dates: "2015-08" or "2015-08-04".
-_NAME_LENGTHS = {"month": 7, "day": 10}
+# A partition is named after its first day, unless it is the table's only one.
 _UNPARTITIONED = "all"
 
 # Tasks that share the writing of one partition, before adaptive execution splits or merges them.
@@ -122,14 +121,17 @@ class Table:
 
     def partitions_between(self, first: date | None, last: date | None) -> list[str]:
         """The stored partitions that may hold rows of a date range."""
+        if first and self._state["period"] == "month":
+            first = first.replace(day=1)
         start, end = first.isoformat() if first else "", (last or date.max).isoformat()
-        return [name for name in self._state["folders"] if name == _UNPARTITIONED or start[: len(name)] <= name <= end]
+        return [name for name in self._state["folders"] if name == _UNPARTITIONED or start <= name <= end]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows belong in: at most one name per calendar day."""
         if not self._state["dated_by"]:
             return [] if rows.isEmpty() else [_UNPARTITIONED]
-        return [name for (name,) in rows.select(self._partition_name()).distinct().collect()]
+        periods = rows.select(self._period_start().alias("period")).distinct()
+        return [name for (name,) in periods.selectExpr("string(period)").collect()]
 
     def add_columns(self, columns: Iterable[StructField]) -> list[str]:
         """Add those of the columns that are missing and return their names. Stored rows read null in them."""
@@ -182,9 +184,9 @@ class Table:
         names = [name for name in self._folder.names() if name.startswith("rows-") and name not in in_use]
         return [f"{self._folder.location}/{name}" for name in names]
 
-    def _partition_name(self) -> Column:
-        day = F.to_date(self._state["dated_by"]).cast("string")
-        return F.substring(day, 1, _NAME_LENGTHS[self._state["period"]])
+    def _period_start(self) -> Column:
+        day = F.to_date(self._state["dated_by"])
+        return F.trunc(day, "month") if self._state["period"] == "month" else day
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         """Write rows to a new folder and return where each partition went."""
@@ -195,7 +197,7 @@ class Table:
             return {_UNPARTITIONED: [folder]}
         # Rebalancing gathers a quiet period into few files, and splits a busy one further than the salt does.
         salt = F.pmod(F.hash(*rows.columns[:2]), F.lit(_WRITE_SALTS))
-        placed = rows.withColumns({"period": self._partition_name(), "salt": salt}).hint("rebalance", "period", "salt")
+        placed = rows.withColumns({"period": self._period_start(), "salt": salt}).hint("rebalance", "period", "salt")
         placed.drop("salt").write.partitionBy("period").parquet(target)
         written = [name for name in self._folder.names(folder) if name.startswith("period=")]
         return {name.removeprefix("period="): [f"{folder}/{name}"] for name in written}
