@@ -10,7 +10,7 @@ from tests import by_hand
 from tests.comparing import run_sql
 from tests.samples import numbered, series, values, write_rows
 from tillcast.jobs import training as jobs
-from tillcast.models import training
+from tillcast.models import lstm, training
 from tillcast.models.demand_model import load_model
 from tillcast.models.lstm import WEIGHT_SHAPES, Network, initial_weights
 from tillcast.models.training import TrainingSettings
@@ -42,8 +42,10 @@ def awkward_samples(spark, awkward_dir):
     return split_samples(inputs.daily(spark, awkward_dir))
 
 
+@pytest.mark.parametrize("product", [np.matmul, lstm._product_in_slabs])
 @pytest.mark.parametrize("name", WEIGHT_SHAPES)
-def test_gradients_match_finite_differences_with_dropout_and_padding(name):
+def test_gradients_match_finite_differences_with_dropout_and_padding(name, product, monkeypatch):
+    monkeypatch.setattr(lstm, "_matrix_product", lambda: product)
     random = np.random.default_rng(1)
     weights = {key: 3 * tensor for key, tensor in initial_weights(1).items()}
     x, y, keep = random.normal(size=(8, 14, 8)), random.normal(size=5), random.choice([0, 1.25], size=(8, 14, 64))

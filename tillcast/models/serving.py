@@ -26,9 +26,14 @@ _QUANTITY = WINDOW_FEATURES.index("total_quantity")
 _LAG_1 = WINDOW_FEATURES.index("lag_1")
 _TOTAL_DEMAND = "aggregate(daily_demand, 0D, (total, units) -> total + units)"
 
+# A batch is padded to a multiple of this many series, so that its rows fill whole vector registers.
+_VECTOR_LANES = 8
+
 
 def _roll_forward(model: DemandModel, windows: np.ndarray, horizon: int) -> np.ndarray:
     """Units per series and day ahead, for raw windows of shape (series, row, feature)."""
+    count = len(windows)
+    windows = np.resize(windows, (count + -count % _VECTOR_LANES, *windows.shape[1:]))
     network = Network(model.weights, len(windows))
     mean, scale = model.scalers.x_mean[:, None], model.scalers.x_scale[:, None]
     timeline = np.empty((WINDOW_ROWS + horizon, len(WINDOW_FEATURES), len(windows)))
@@ -40,7 +45,7 @@ def _roll_forward(model: DemandModel, windows: np.ndarray, horizon: int) -> np.n
         newest[_LAG_1] = newest[_QUANTITY]
         newest[_QUANTITY] = demand[day]
         timeline[WINDOW_ROWS + day] = (newest - mean) / scale
-    return demand.T
+    return demand.T[:count]
 
 
 def roll_out(windows: DataFrame, model: DemandModel, horizon: int) -> DataFrame:
