@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.samples import frame, series, values
 from tillcast.jobs.daily_table import open_daily_table
+from tillcast.operators import joins
 from tillcast.operators.features import anomaly_inputs
 from tillcast.operators.joins import broadcast_limit, join_lookup
 from tillcast.operators.messages import accepted_sales, decode_messages
@@ -85,10 +86,16 @@ def test_a_lookup_beyond_the_limit_is_salted_instead_of_broadcast(spark, set_con
     assert "BroadcastHashJoin" in plan_of(small) and values(small) == expected
     set_conf("spark.sql.autoBroadcastJoinThreshold", "10k")
     large = join_lookup(facts, lookup, ["store_id"], ["id"], how)
-    assert "Broadcast" not in plan_of(large) and values(large) == expected
+    assert "SortMergeJoin [store_id" in plan_of(large) and values(large) == expected
     assert largest_share(large) < 0.25
 
 
+def test_only_hot_keys_are_salted(spark):
+    facts = spark.range(9000).selectExpr("if(id % 3 = 0, -1, id) AS store_id")
+    ((key, salts),) = values(joins._hot_keys(facts, F.col("store_id")))
+    assert key == -1 and salts > 8
+
+
 @pytest.mark.parametrize(("setting", "size"), [("-1", -1), ("123", 123), ("4096b", 4096), ("64MB", 64 * 2**20)])
 def test_the_broadcast_limit_is_read_in_any_unit(spark, set_conf, setting, size):
     set_conf("spark.sql.autoBroadcastJoinThreshold", setting)
@@ -103,6 +110,11 @@ def test_running_offsets_are_exact_across_ranges_and_split_a_hot_group(spark, se
     assert values(placed, "id", "offset", "total") == expected
     assert largest_share(placed.where("offset >= 0")) < 0.25
 
+    per_batch = with_running_offset(rows, ["id"], F.lit(1), within=["batch"])
+    expected = [(place, place, 4500) if place < 4500 else (place, 0, 1) for place in range(5000)]
+    assert values(per_batch, "id", "offset", "total") == expected
+    assert largest_share(per_batch.where("offset >= 0")) < 0.25
+
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")

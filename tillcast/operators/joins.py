@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.session import materialize
+from tillcast.session import materialize, task_count
 
-SALTS = 64
+# A hot key is cut into pieces of which this many fill a task, so that chance evens the tasks out.
+_PIECES_PER_TASK = 16
 
 _BYTE_UNITS = "bkmgtp"
 _ROW_OVERHEAD_BYTES = 16
@@ -29,18 +31,46 @@ def _measured_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
+def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame:
+    """The keys that hold more than one piece of the facts, with the number of `salts` that cuts them to size.
+
+    There cannot be more of them than there are pieces, which makes them safe to broadcast.
+    """
+    sizes = materialize(facts.groupBy(key_hash.alias("key_hash")).count())
+    (total,) = sizes.agg(F.sum("count")).first()
+    piece = math.ceil((total or 1) / (_PIECES_PER_TASK * task_count(facts.sparkSession)))
+    return sizes.select("key_hash", F.ceil(F.col("count") / piece).alias("salts")).where("salts > 1")
+
+
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    # Keys go by their hash, so that a flood of null keys is found and spread like any other.
+    key_hash = F.xxhash64(*key)
+    hot = F.broadcast(_hot_keys(facts, key_hash))
+    salts = F.coalesce("salts", F.lit(1))
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.withColumn("key_hash", key_hash).join(hot, "key_hash", "left")
+        return marked.select(*rows.columns, salt.alias("salt"))
+
+    scattered = with_salt(facts, F.pmod(F.xxhash64(*spread_by), salts))
+    repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return scattered.join(repeated.hint("merge"), [*key, "salt"], how).drop("salt")
+
+
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    facts: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join of facts to a lookup of scalar columns.
 
     The lookup is computed and measured first. If it fits the session's broadcast limit, the facts are not
-    shuffled at all. If not, the facts of each key are salted by their `spread_by` columns and the lookup
-    is repeated per salt; adaptive execution splits any partition that is still too large.
+    shuffled at all. If not, the facts are counted per key, those of a hot key are scattered by their
+    `spread_by` columns, and only its lookup rows are repeated. Give no columns where no key can be hot.
     """
     lookup = materialize(lookup)
     if _measured_bytes(lookup) <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(lookup), list(key), how)
-    salted = facts.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated.hint("merge"), [*key, "salt"], how).drop("salt")
+    if spread_by:
+        return _salted_join(facts, lookup, key, spread_by, how)
+    return facts.join(lookup.hint("merge"), list(key), how)

@@ -46,26 +46,30 @@ def ranking(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataF
     return first_rows(rows, order, count).select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
-def with_running_offset(rows: DataFrame, order: Sequence[str], size: Column) -> DataFrame:
-    """Add `offset`, the summed size of all rows before this one in a unique order, and `total`, that of all.
+def with_running_offset(rows: DataFrame, order: Sequence[str], size: Column, within: Sequence[str] = ()) -> DataFrame:
+    """Add `offset`, the summed size of the rows before this one in a unique order, and `total`, that of all.
 
-    The rows are cut into even ranges of the order, each summed on its own. Only one subtotal per range
-    meets in one place. The ranges are sampled, so they are materialised before they are used twice.
+    Both run over the whole table, or `within` each group. The rows are cut into even ranges, and each range
+    counts on from an opening row that sums up the ranges before it. So of a group, only one subtotal per
+    range meets in one place. The ranges are sampled, and therefore materialised before they are used twice.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("range_id", F.spark_partition_id()))
-    ranges = Window.orderBy("range_id")
-    subtotals = ranged.groupBy("range_id").agg(F.sum(size).alias("subtotal"))
-    starts = subtotals.select(
-        "range_id",
-        (F.sum("subtotal").over(ranges) - F.col("subtotal")).alias("range_start"),
-        F.sum("subtotal").over(ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
-    )
-    so_far = Window.partitionBy("range_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    tasks, piece = task_count(rows.sparkSession), [*within, "range_id"]
+    cut = rows.repartitionByRange(tasks, *within, *order)
+    ranged = materialize(cut.withColumns({"range_id": F.spark_partition_id(), "amount": size}))
+
+    group, amount = Window.partitionBy(*within), F.col("amount")
+    subtotals = ranged.groupBy(*piece).agg(F.sum(amount).alias("amount"))
+    brought_forward = F.sum(amount).over(group.orderBy("range_id")) - amount
+    openings = subtotals.select(*piece, brought_forward.alias("amount"), F.sum(amount).over(group).alias("overall"))
+
+    is_row = F.isnull("overall")
+    so_far = Window.partitionBy(*piece).orderBy(is_row, *order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.repartitionById(task_count(rows.sparkSession), "range_id")
-        .join(F.broadcast(starts), "range_id")
-        .withColumn("offset", F.col("range_start") + F.sum(size).over(so_far) - size)
-        .drop("range_id", "range_start")
+        ranged.unionByName(openings, allowMissingColumns=True)
+        .repartitionById(tasks, "range_id")
+        .withColumns({"offset": F.sum(amount).over(so_far) - amount, "total": F.max("overall").over(so_far)})
+        .where(is_row)
+        .drop("range_id", "amount", "overall")
     )
 
 
