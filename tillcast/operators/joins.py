@@ -60,17 +60,15 @@ def _salted_join(
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str] = (), how: str = "inner"
+    facts: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join of facts to a lookup of scalar columns.
 
     The lookup is computed and measured first. If it fits the session's broadcast limit, the facts are not
     shuffled at all. If not, the facts are counted per key, those of a hot key are scattered by their
-    `spread_by` columns, and only its lookup rows are repeated. Give no columns where no key can be hot.
+    `spread_by` columns, and only its lookup rows are repeated.
     """
     lookup = materialize(lookup)
     if _measured_bytes(lookup) <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(lookup), list(key), how)
-    if spread_by:
-        return _salted_join(facts, lookup, key, spread_by, how)
-    return facts.join(lookup.hint("merge"), list(key), how)
+    return _salted_join(facts, lookup, key, spread_by, how)

@@ -72,6 +72,7 @@ class Table:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._folder = Folder(spark, location)
+        self.location = self._folder.location
         self.version = _latest_version(self._folder)
         if not self.version:
             raise FileNotFoundError(f"There is no table at {location}.")
@@ -117,7 +118,7 @@ class Table:
         folders = [folder for name in names for folder in self._state["folders"].get(name, [])]
         if not folders:
             return conform(self.spark.range(0), self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self._folder.location}/{name}" for name in folders])
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.location}/{name}" for name in folders])
 
     def partitions_between(self, first: date | None, last: date | None) -> list[str]:
         """The stored partitions that may hold rows of a date range."""
@@ -182,7 +183,7 @@ class Table:
         """Data folders that this version does not use, for a retention job to remove while no job runs."""
         in_use = {folder.split("/")[0] for folders in self._state["folders"].values() for folder in folders}
         names = [name for name in self._folder.names() if name.startswith("rows-") and name not in in_use]
-        return [f"{self._folder.location}/{name}" for name in names]
+        return [f"{self.location}/{name}" for name in names]
 
     def _period_start(self) -> Column:
         day = F.to_date(self._state["dated_by"])
@@ -191,7 +192,7 @@ class Table:
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         """Write rows to a new folder and return where each partition went."""
         folder = f"rows-{uuid.uuid4().hex}"
-        target = f"{self._folder.location}/{folder}"
+        target = f"{self.location}/{folder}"
         if not self._state["dated_by"]:
             rows.write.parquet(target)
             return {_UNPARTITIONED: [folder]}
