@@ -11,7 +11,7 @@ from tillcast.functions.arithmetic import rounded_ratio
 from tillcast.functions.dates import dated_between
 from tillcast.operators.rows import latest_rows
 from tillcast.schemas import AMOUNT, DAY_KEY, SERIES
-from tillcast.session import materialize
+from tillcast.session import materialize, task_count
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,11 @@ def compact_days(stored: DataFrame) -> DataFrame:
     return current_days(stored, F.count("*").alias("copies"), conflicting.alias("conflicting"))
 
 
+def by_series(daily: DataFrame) -> DataFrame:
+    """The shuffle that windows over series need, made explicitly so that it is spread over all cores."""
+    return daily.repartition(task_count(daily.sparkSession), *SERIES)
+
+
 def newest_days(daily: DataFrame, count: int) -> DataFrame:
     """The newest `count` rows of every series, with a `recency` of 1 for the newest."""
     recency = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("sale_date")))

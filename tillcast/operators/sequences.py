@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.operators.daily import newest_days
+from tillcast.operators.daily import by_series, newest_days
 from tillcast.operators.features import ROLLING_ROWS, in_date_order, model_features, with_model_features
 from tillcast.operators.joins import join_lookup
 from tillcast.operators.rows import first_rows, with_running_offset
@@ -72,7 +72,7 @@ def sample_blocks(daily: DataFrame) -> DataFrame:
     `dates` and `vectors` list `samples` + 14 consecutive complete rows. Sample k, from 0, has rows k to
     k + 13 as its window and row k + 14 as its target.
     """
-    numbered = model_features(daily).withColumn("place", F.row_number().over(in_date_order()) - 1)
+    numbered = model_features(by_series(daily)).withColumn("place", F.row_number().over(in_date_order()) - 1)
     # The last 14 rows of a block are also the first 14 of the next.
     owners = f"sequence(greatest(place - {WINDOW_ROWS}, 0) DIV {BLOCK_SAMPLES}, place DIV {BLOCK_SAMPLES})"
     blocks = (

@@ -46,17 +46,17 @@ def prior_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The isolation forest's features for every daily row."""
-    return features.anomaly_inputs(inputs.daily(spark, data_dir))
+    return features.anomaly_inputs(inputs.daily_by_series(spark, data_dir))
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence model's features, for the rows that have all of them."""
-    return _with_stored_price_type(features.model_features(inputs.daily(spark, data_dir)))
+    return _with_stored_price_type(features.model_features(inputs.daily_by_series(spark, data_dir)))
 
 
 def product_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series as one record, with its dates and quantities in order."""
-    return sequences.product_series(inputs.daily(spark, data_dir))
+    return sequences.product_series(inputs.daily_by_series(spark, data_dir))
 
 
 def keep_busiest_stores(spark: SparkSession, data_dir: str) -> DataFrame:

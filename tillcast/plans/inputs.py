@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast import schemas
 from tillcast.models.demand_model import DemandModel, load_model
+from tillcast.operators.daily import by_series
 from tillcast.session import materialize
 from tillcast.sources.datasets import read_daily, read_dataset
 
@@ -43,6 +44,11 @@ def daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_daily(spark, location(data_dir, "aggregated_sales"))
 
 
+def daily_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`daily`, for queries that go on to work on whole series."""
+    return by_series(daily(spark, data_dir))
+
+
 def reusable_daily(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The key, the quantity and further columns of `daily`, computed once for operators that read them again."""
     return materialize(daily(spark, data_dir).select(*schemas.DAY_KEY, "total_quantity", *columns))

@@ -84,7 +84,8 @@ def task_count(spark: SparkSession) -> int:
     They are as many as the shuffle partitions or the cores. Spark's default of 200 is not applied to one machine.
     """
     shuffle_partitions = spark.conf.get("spark.sql.shuffle.partitions", "1" if _is_local(spark) else "200")
-    return max(spark.sparkContext.defaultParallelism, int(shuffle_partitions))
+    before_merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", shuffle_partitions)
+    return max(spark.sparkContext.defaultParallelism, int(before_merging))
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
