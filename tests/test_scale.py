@@ -127,3 +127,13 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_local_session_gets_a_folder_of_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    folders = [None]
+    # A stand-in for a local session without the setting, made up for the test.
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    local = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(local) == shared_folder(local) == folders[1]
+    assert folders[1].startswith(str(tmp_path))

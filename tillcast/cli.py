@@ -95,7 +95,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for job in JOBS:
         about = inspect.getdoc(job)
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about)
+        command = commands.add_parser(
+            job.__name__.replace("_", "-"),
+            help=about.splitlines()[0],
+            description=about,
+            epilog=catalog.describe_queries() if job is catalog.run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         _add_options(command, job)
     return parser

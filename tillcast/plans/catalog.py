@@ -16,6 +16,11 @@ QUERIES = {
 }
 
 
+def describe_queries() -> str:
+    """Every query's name, above what it returns."""
+    return "\n".join(f"{name}\n    {inspect.getdoc(query)}" for name, query in QUERIES.items())
+
+
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
     """Run a ready-made query over a folder of tables, and show its first rows or write all as Parquet."""
     if name not in QUERIES:
