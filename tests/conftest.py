@@ -10,7 +10,7 @@ from tillcast.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    scratch = tmp_path_factory.mktemp("spark")
+    scratch = tmp_path_factory.getbasetemp()
     settings = {
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
