@@ -92,7 +92,7 @@ def test_a_lookup_beyond_the_limit_is_salted_instead_of_broadcast(spark, set_con
 
 def test_only_hot_keys_are_salted(spark):
     facts = spark.range(9000).selectExpr("if(id % 3 = 0, -1, id) AS store_id")
-    ((key, salts),) = values(joins._hot_keys(facts, F.col("store_id")))
+    ((key, salts),) = values(joins.hot_keys(facts, F.col("store_id")))
     assert key == -1 and salts > 8
 
 

@@ -26,32 +26,34 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def _measured_bytes(rows: DataFrame) -> int:
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)}L", *texts])
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
+    lists = [f"8L * coalesce(array_size(`{name}`), 0)" for name, kind in rows.dtypes if kind.startswith("array")]
+    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)}L", *texts, *lists])
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
-def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame:
-    """The keys that hold more than one piece of the facts, with the number of `salts` that cuts them to size.
+def _oversized(sizes: DataFrame) -> DataFrame:
+    (total,) = sizes.agg(F.sum("count")).first()
+    piece = math.ceil((total or 1) / (_PIECES_PER_TASK * task_count(sizes.sparkSession)))
+    salts = sizes.select("key_hash", F.ceil(F.col("count") / piece).alias("salts"))
+    return salts.where("salts > 1")
+
+
+def hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame:
+    """The `key_hash` values that hold more than one piece of the facts, with the `salts` that cut them to size.
 
     There cannot be more of them than there are pieces, which makes them safe to broadcast.
     """
-    sizes = materialize(facts.groupBy(key_hash.alias("key_hash")).count())
-    (total,) = sizes.agg(F.sum("count")).first()
-    piece = math.ceil((total or 1) / (_PIECES_PER_TASK * task_count(facts.sparkSession)))
-    return sizes.select("key_hash", F.ceil(F.col("count") / piece).alias("salts")).where("salts > 1")
+    return _oversized(materialize(facts.groupBy(key_hash.alias("key_hash")).count()))
 
 
 def _salted_join(
-    facts: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str
+    facts: DataFrame, lookup: DataFrame, hot: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str
 ) -> DataFrame:
-    # Keys go by their hash, so that a flood of null keys is found and spread like any other.
-    key_hash = F.xxhash64(*key)
-    hot = F.broadcast(_hot_keys(facts, key_hash))
     salts = F.coalesce("salts", F.lit(1))
 
     def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.withColumn("key_hash", key_hash).join(hot, "key_hash", "left")
+        marked = rows.withColumn("key_hash", F.xxhash64(*key)).join(F.broadcast(hot), "key_hash", "left")
         return marked.select(*rows.columns, salt.alias("salt"))
 
     scattered = with_salt(facts, F.pmod(F.xxhash64(*spread_by), salts))
@@ -60,15 +62,28 @@ def _salted_join(
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    fact_count: str | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join of facts to a lookup of scalar columns.
+    """An inner, left, semi or anti join of facts to a lookup of scalar columns and lists of numbers.
 
     The lookup is computed and measured first. If it fits the session's broadcast limit, the facts are not
     shuffled at all. If not, the facts are counted per key, those of a hot key are scattered by their
-    `spread_by` columns, and only its lookup rows are repeated.
+    `spread_by` columns, and only its lookup rows are repeated. A lookup that already holds those counts
+    names the column as `fact_count`, which saves a pass over the facts.
     """
     lookup = materialize(lookup)
     if _measured_bytes(lookup) <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(lookup), list(key), how)
-    return _salted_join(facts, lookup, key, spread_by, how)
+    # Keys go by their hash, so that a flood of null keys is found and spread like any other.
+    key_hash = F.xxhash64(*key)
+    if fact_count is None:
+        hot = hot_keys(facts, key_hash)
+    else:
+        sizes = lookup.select(key_hash.alias("key_hash"), F.col(fact_count).alias("count"))
+        hot = _oversized(sizes).groupBy("key_hash").agg(F.max("salts").alias("salts"))
+    return _salted_join(facts, lookup, hot, key, spread_by, how)

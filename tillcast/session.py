@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillcast.sources.files import own_folder
+
+Stager = Callable[[DataFrame], DataFrame]
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
@@ -62,6 +66,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _through_parquet(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for many rows: Parquet is smaller than a checkpoint and can be read column by column."""
+    return _through_parquet(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stager]:
+    """A version of `staged` whose tables last until the end of a block."""
+    with own_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows: _through_parquet(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A job's own few rows, such as a log or a model, in one partition and without starting Python workers."""
     layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,3 +47,14 @@ class Folder:
             stream.close()
         if self.exists(name) or not self._files.rename(draft, self._path(name)):
             raise FileExistsError(f"Another writer created {self.location}/{name} first.")
+
+
+@contextmanager
+def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a new name inside `parent`, and remove it again at the end of a block."""
+    folder = Folder(spark, f"{parent}/tillcast-{uuid.uuid4().hex}")
+    folder._files.mkdirs(folder._path(""))
+    try:
+        yield folder.location
+    finally:
+        folder._files.delete(folder._path(""), True)
