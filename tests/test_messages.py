@@ -113,6 +113,19 @@ def test_extra_fields_neither_help_nor_harm(spark):
     assert_decoded_as_by_hand(spark, [nested, only_nested, note, payload().replace(" ", "")])
 
 
+def test_extra_fields_of_any_size_do_no_harm_unless_they_are_broken(spark):
+    deep = ["[" * 1200 + "1" + "]" * 1200, '{"a[": [2, "]", ' * 700 + "{}" + "]}" * 700]
+    huge = [*deep, "7" * 1200, "-0." + "3" * 1200 + "e5", json.dumps(["x", {"y": []}] * 1000)]
+    broken = [deep[0].replace("1", "1,"), deep[0][:-1], deep[1].replace("{}", "{]"), "0" * 1200, f'"{"x" * 2000}\\q"']
+    payloads = [payload((name, token)) for name in ("note", "quantity") for token in huge + broken]
+    assert_decoded_as_by_hand(spark, [*payloads, payload(("n" * 60_000, "1")), payload(price="1.004" + "9" * 1200)])
+
+
+def test_long_payloads_are_judged_like_short_ones(spark):
+    padding = "note", json.dumps([[]] * 1000)
+    assert_decoded_as_by_hand(spark, [payload(padding, **{name: token}) for name in GOOD_FIELDS for token in TOKENS])
+
+
 @st.composite
 def edited_payloads(draw):
     extra_field = st.tuples(st.sampled_from([*GOOD_FIELDS, "x"]), st.sampled_from(TOKENS))

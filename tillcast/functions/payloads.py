@@ -18,6 +18,19 @@ _USUAL_LAYOUT = r"\A\{" + ", ?+".join(f'"{name}": ?+{value}' for name, value in
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
+# Spark's JSON reader gives up at 1,000 digits, 1,000 levels of nesting and names of 50,000 characters.
+_READER_LIMIT = 900
+_MOST_LEVELS_FOLDED = 10_000
+
+_ESCAPE = r"""\\["\\/bfnrt]|\\u[0-9a-fA-F]{4}"""
+_SHORT_STRING = rf'"(?:[^"\\\x00-\x1f\[\]{{}}]|{_ESCAPE}){{0,64}}+"'
+_NEXT_OTHER_STRING = rf'\G((?:[^"]++|{_SHORT_STRING})*+)"(?:[^"\\\x00-\x1f]++|{_ESCAPE})*+"'
+_SPACE = r"[ \t\r\n]*+"
+_SCALAR = rf"{_SPACE}(?:{_SHORT_STRING}|{_INTEGER}(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|true|false|null){_SPACE}"
+_MEMBER = f"{_SPACE}{_SHORT_STRING}{_SPACE}:{_SCALAR}"
+_SCALARS, _MEMBERS = (f"(?:{part}(?:,{part})*+|{_SPACE})" for part in (_SCALAR, _MEMBER))
+_INNERMOST = rf"(?<=[:,\[]){_SPACE}(?:\[{_SCALARS}]|\{{{_MEMBERS}}})"
+
 
 def sale_payload() -> Column:
     """The message for a row of sales: one line of JSON that keeps the time's microseconds."""
@@ -32,7 +45,28 @@ def decode_payload(payload: Column) -> Column:
     is absent or null. Nearly all payloads have just the five fields in their usual order. Those are cut at
     their separators, which is several times faster than parsing them.
     """
-    return F.when(payload.rlike(_USUAL_LAYOUT), _cut(payload)).otherwise(_parse(payload))
+    parsed = F.transform(F.array(_within_reader_limits(payload)), _parse)[0]
+    return F.when(payload.rlike(_USUAL_LAYOUT), _cut(payload)).otherwise(parsed)
+
+
+def _within_reader_limits(payload: Column) -> Column:
+    """A long payload with the oversized parts of its extra fields cut down. What is broken in it stays broken.
+
+    A string that no sale field could be becomes "~", a run of digits keeps its first 300, and while the nesting
+    may be too deep, the innermost arrays and objects become `true`.
+    """
+    strings_cut = F.regexp_replace(payload, _NEXT_OTHER_STRING, '$1"~"')
+    cut = F.regexp_replace(strings_cut, rf"(\d{{{_READER_LIMIT // 3}}})\d++", "$1")
+
+    def fold_level(state: Column, _: Column) -> Column:
+        folded = F.array(F.regexp_replace(state[0], _INNERMOST, "true"), state[0])
+        return F.when(state[0] != state[1], folded).otherwise(state)
+
+    def fold(text: Column) -> Column:
+        levels = F.least(F.regexp_count(text, F.lit(r"[\[{]")) - _READER_LIMIT, F.lit(_MOST_LEVELS_FOLDED))
+        return F.aggregate(F.array_repeat(F.lit(0), levels), F.array(text, F.lit("")), fold_level)[0]
+
+    return F.when(F.octet_length(payload) > _READER_LIMIT, F.transform(F.array(cut), fold)[0]).otherwise(payload)
 
 
 def _sale(values: list[Column], fault: Column) -> Column:
