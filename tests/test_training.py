@@ -1,6 +1,7 @@
 """Training the sequence model."""
 
 import logging
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -96,6 +97,32 @@ def test_dropout_and_the_seed_change_the_training_loss(awkward_samples, awkward_
     assert len({plain, first_loss()[0], first_loss(seed=1)[0]}) == 3
 
 
+def test_every_unit_is_dropped_at_the_set_rate_and_no_mask_repeats():
+    masks = training._DropoutMasks(0.2, (42, 1), np.float32)
+    keys = np.arange(40 * 256, dtype=np.uint64).reshape(40, 256)
+    kept = np.concatenate([masks.for_samples(batch) > 0 for batch in keys], axis=2).transpose(0, 2, 1).reshape(-1, 64)
+    assert kept.mean(axis=0) == approx([0.8] * 64, abs=0.004)
+    assert np.abs(np.corrcoef(kept.T) - np.eye(64)).max() < 0.015
+    assert len(np.unique(np.packbits(kept, axis=1), axis=0)) > 0.9999 * len(kept)
+
+
+def test_a_stopped_training_resumes_with_the_same_losses_and_they_fall(awkward_samples, tmp_path):
+    settings, run_pass = TrainingSettings(epochs=4, learning_rate=0.01), training._CachedSamples.run
+    whole = training.train_sequence_model(awkward_samples, settings)
+    assert whole.losses[-1].train < whole.losses[0].train
+
+    def resume(passes):
+        allowed = iter(range(passes))
+        with patch.object(training._CachedSamples, "run", lambda *given: (next(allowed), run_pass(*given))[1]):
+            return training.train_sequence_model(awkward_samples, settings, run_name=str(tmp_path))
+
+    with pytest.raises(StopIteration):
+        resume(passes=3)
+    resumed = resume(passes=3)
+    np.testing.assert_allclose(resumed.losses, whole.losses, rtol=1e-9)
+    np.testing.assert_allclose(resumed.model.weights["head_weight"], whole.model.weights["head_weight"], rtol=1e-9)
+
+
 def test_early_stopping_saves_the_weights_of_the_best_epoch(spark, awkward_dir, tmp_path):
     settings = TrainingSettings(patience=2, learning_rate=0.05)
     daily = inputs.location(awkward_dir, "aggregated_sales")
