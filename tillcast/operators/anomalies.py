@@ -8,13 +8,21 @@ from pyspark.sql.types import DecimalType
 
 from tillcast.functions.arithmetic import rounded_ratio
 from tillcast.functions.labels import SEVERITIES, product_code, product_label, severity, store_label
-from tillcast.operators.rows import first_rows, ranking, with_every_label
+from tillcast.operators.ranks import lowest_rows
+from tillcast.operators.rows import ranking, with_every_label
 from tillcast.schemas import DAY_KEY, SERIES
 
 LONGEST_LIST = 100
 REVIEW_ABOVE = 5
 REPLICATED_ANOMALIES = 50_000
 
+DETECTOR_COUNTS = (
+    "count(*) AS total_rows",
+    "count_if(zscore_anomaly) AS zscore_count",
+    "count_if(if_anomaly) AS forest_count",
+    "count_if(zscore_anomaly OR if_anomaly) AS either_count",
+)
+
 
 def flagged(saved: DataFrame) -> DataFrame:
     """The stored anomalies that nobody has cleared."""
@@ -31,7 +39,8 @@ def top_anomalies(saved: DataFrame, limit: int = 10) -> DataFrame:
 
 def strongest_anomalies(saved: DataFrame, limit: int = REPLICATED_ANOMALIES) -> DataFrame:
     """The anomalies that a replica keeps: unscored ones first, then by falling z-score, stamped with the time."""
-    top = first_rows(flagged(saved), [F.desc_nulls_first("z_score"), *SERIES, "anomaly_id"], limit)
+    order = ["int(z_score IS NOT NULL)", "coalesce(-z_score, 0)", *SERIES, "anomaly_id"]
+    top = lowest_rows(flagged(saved), [F.expr(key) for key in order], limit)
     return top.select(*SERIES, "anomaly_flag", "z_score", F.localtimestamp().alias("detected_at"))
 
 
@@ -48,6 +57,12 @@ def severity_counts(anomalies: DataFrame) -> DataFrame:
     return graded.groupBy("severity").agg(F.count("store_id").alias("anomaly_count"))
 
 
+def severity_alerts(saved: DataFrame, limit: int = 10) -> DataFrame:
+    """The `severity_counts` of the `top_anomalies`, with an `alert` if any is critical, and one if any is high."""
+    alert = F.col("severity").isin("critical", "high") & (F.col("anomaly_count") > 0)
+    return severity_counts(top_anomalies(saved, limit)).withColumn("alert", alert)
+
+
 def anomaly_store_summary(anomalies: DataFrame) -> DataFrame:
     """Per store: how many of the given anomalies have a score, and their mean and highest to 3 decimals."""
     score = DecimalType(10, 3)
@@ -79,12 +94,7 @@ def combined_anomalies(detections: DataFrame) -> DataFrame:
 
 def detector_counts(detections: DataFrame) -> DataFrame:
     """One row: how many rows were screened, and flagged by the z-score, by the forest and by either."""
-    return detections.selectExpr(
-        "count(*) AS total_rows",
-        "count_if(zscore_anomaly) AS zscore_count",
-        "count_if(if_anomaly) AS forest_count",
-        "count_if(zscore_anomaly OR if_anomaly) AS either_count",
-    )
+    return detections.selectExpr(*DETECTOR_COUNTS)
 
 
 def top_detections(detections: DataFrame, limit: int = 10) -> DataFrame:

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from tillcast.session import materialize, task_count
 
-# Candidates that the last task of a top-n may have to merge.
-_MERGE_ROWS = 20_000_000
-
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], choose: str, order: str, extra: Sequence[Column]) -> DataFrame:
     chosen = [F.expr(f"{choose}(`{name}`, `{order}`) AS `{name}`") for name in rows.columns if name not in key]
@@ -32,13 +29,10 @@ def earliest_rows(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first `count` rows in an order, for a large count.
-
-    Every task hands its own first rows to a last one, so the number of tasks is held to what that can merge.
-    """
+    """The first `count` rows in an order, of which every task hands its own to a last one. For many, see `ranks`."""
     if count < 1:
         raise ValueError(f"The number of rows to keep must be at least 1, not {count}.")
-    return rows.coalesce(max(1, _MERGE_ROWS // count)).orderBy(*order).limit(count)
+    return rows.orderBy(*order).limit(count)
 
 
 def ranking(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Approximate monitors. Each task sends sketches of fixed size instead of the values that it saw."""
+"""Approximate monitors. Each task sends small summaries instead of the values that it saw."""
 
 from __future__ import annotations
 
@@ -8,14 +8,10 @@ from pyspark.sql import functions as F
 from tillcast.operators.rows import ranking
 from tillcast.operators.zscores import store_baselines, with_z_scores
 from tillcast.schemas import SERIES
-from tillcast.session import materialize
 
 # A theta sketch of 2^14 hashes is exact up to that many values and has a standard error of 0.8% beyond.
 _THETA_LOG_SIZE = 14
 
-# This many counters get a map of 2^16 slots, whose error is at most 3.5 / 2^16, or 0.006%, of all rows.
-_TRACKED_STORES = 49_000
-
 # A quantile is off by at most a thousandth of the rows.
 _QUANTILE_ACCURACY = 1_000
 
@@ -38,19 +34,14 @@ def approx_sales_summary(sales: DataFrame) -> DataFrame:
     )
 
 
-def approx_busiest_stores(sales: DataFrame, stores: int = 50, tracked: int = _TRACKED_STORES) -> DataFrame:
-    """The stores with the most single sales, from a frequent-items sketch.
+def approx_busiest_stores(sales: DataFrame, stores: int = 50) -> DataFrame:
+    """The stores with the most single sales.
 
-    The sketch names only stores that stand out from its error. If trade is so even that too few do,
-    the stores are counted exactly instead.
+    Each task sends one count per store, which is no more than a sketch would hold, and all tasks share in adding
+    them up. The estimates are therefore exact.
     """
-    sketch = materialize(sales.selectExpr(f"approx_top_k(store_id, {stores}, {tracked}) AS top", "count(*) AS total"))
-    counted = "aggregate(top, 0L, (sales, store) -> sales + store.count)"
-    if sketch.selectExpr(f"size(top) = {stores} OR {counted} = total").first()[0]:
-        counts = sketch.select(F.inline("top"))
-    else:
-        counts = sales.groupBy("store_id").count()
-    return ranking(counts.toDF("store_id", "estimated_sales"), [F.desc("estimated_sales"), "store_id"], stores)
+    counts = sales.groupBy("store_id").agg(F.count("*").alias("estimated_sales"))
+    return ranking(counts, [F.desc("estimated_sales"), "store_id"], stores)
 
 
 def approx_anomaly_cutoff(daily: DataFrame, flagged_share: float = 0.05) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast import schemas
 from tillcast.models.demand_model import DemandModel, load_model
 from tillcast.operators.daily import by_series
-from tillcast.session import materialize
+from tillcast.session import staged
 from tillcast.sources.datasets import read_daily, read_dataset
 
 RUN_DATE = date(2015, 8, 5)
@@ -51,7 +51,7 @@ def daily_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reusable_daily(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The key, the quantity and further columns of `daily`, computed once for operators that read them again."""
-    return materialize(daily(spark, data_dir).select(*schemas.DAY_KEY, "total_quantity", *columns))
+    return staged(daily(spark, data_dir).select(*schemas.DAY_KEY, "total_quantity", *columns))
 
 
 def model(spark: SparkSession, data_dir: str) -> DemandModel:
