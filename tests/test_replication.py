@@ -62,7 +62,10 @@ def test_jobs_read_a_database_table_in_parallel(spark, awkward_dir):
     open_database(spark, url).replace("sales", inputs.read(spark, awkward_dir, "aggregated_sales"))
     assert read_dataset(spark, f"{url}#sales", AGGREGATED_SALES).rdd.getNumPartitions() > 1
     assert values(read_daily(spark, f"{url}#sales")) == values(inputs.daily(spark, awkward_dir))
-    renamed = read_dataset(spark, f'{url}#(SELECT "store_id" AS "product_id" FROM sales) renamed', AGGREGATED_SALES)
+    columns = '"store_id" AS "product_id", "product_id" AS "store_id", "sale_date", "total_quantity"'
+    renamed = read_dataset(spark, f"{url}#(SELECT {columns} FROM sales) renamed", AGGREGATED_SALES)
     assert values(renamed, "product_id") == values(inputs.read(spark, awkward_dir, "aggregated_sales"), "store_id")
+    with pytest.raises(ValueError, match="lacks the columns quantity"):
+        read_dataset(spark, f"{url}#sales", SALES)
     with pytest.raises(ValueError, match="names its table"):
         read_daily(spark, url)

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import day, frame, series, values, write_rows
+from tillcast.jobs.daily import fold_changes
 from tillcast.schemas import DAILY, DAILY_WITH_FEATURES, DAY_KEY
+from tillcast.sources.changes import MergeRule, first_to_merge
 from tillcast.sources.table import Table
 
 
@@ -39,13 +41,42 @@ def test_a_table_is_not_created_on_top_of_plain_parquet(spark, tmp_path):
 
 
 def test_many_small_appends_are_merged(spark, table, monkeypatch):
-    monkeypatch.setattr("tillcast.sources.table.MOST_FOLDERS", 3)
+    monkeypatch.setattr("tillcast.sources.changes.MOST_FOLDERS", 3)
     for offset in range(1, 6):
         table.append(frame(spark, series([10 * offset], offsets=[offset])))
         assert len(table.read(last=day(30)).inputFiles()) <= 3
     assert quantities(table.read()) == [1, 10, 20, 30, 40, 50, 2, 3]
 
 
+@pytest.mark.parametrize("stored_rows", [1, 20], ids=["folded into the base", "merged with each other"])
+@pytest.mark.parametrize("adding", [True, False], ids=["totals", "latest with withdrawals"])
+def test_changes_read_the_same_however_they_are_merged(spark, tmp_path, monkeypatch, stored_rows, adding):
+    monkeypatch.setattr("tillcast.sources.changes.MOST_FOLDERS", 3)
+    totals = MergeRule(DAY_KEY, {"total_quantity": "sum(total_quantity)"})
+    rule = totals if adding else MergeRule(DAY_KEY, holds="total_quantity > 0")
+    table = Table.create(spark, str(tmp_path), DAILY[:4], dated_by="sale_date")
+    table.append(frame(spark, series([1] * stored_rows)), rule=rule)
+    base, expected = set(table.read().inputFiles()), dict.fromkeys(range(stored_rows), 1)
+    for offset, quantity in [(0, 5), (0, 0), (1, 6), (25, 7), (1, 8)]:
+        table.append(frame(spark, series([quantity], offsets=[offset])), rule=rule)
+        expected[offset] = quantity + adding * expected.get(offset, 0)
+        assert quantities(table.read()) == [units for _, units in sorted(expected.items()) if units]
+    assert (base <= set(table.read().inputFiles())) == (stored_rows == 20)
+    folded = fold_changes(spark, str(tmp_path))
+    assert values(folded) == values(table.read()) and len(folded.inputFiles()) == 1
+
+
+def test_merging_rewrites_each_row_only_a_few_times():
+    folders, rewritten = [], 0
+    for _ in range(100_000):
+        if len(folders) >= 16 and (kept := first_to_merge(folders)) < len(folders):
+            folders[kept:] = [sum(folders[kept:])]
+            rewritten += folders[-1]
+        folders.append(1)
+        assert len(folders) <= 18
+    assert rewritten < 12 * 100_000
+
+
 def test_a_date_range_opens_only_its_partitions(table):
     february = table.read(day(31), day(59))
     assert quantities(february) == [2]

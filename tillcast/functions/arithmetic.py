@@ -24,6 +24,14 @@ def rounded_ratio(total: Column, count: Column, kind: DecimalType = AMOUNT) -> C
     return F.try_divide(total, count.cast("decimal(19,0)")).cast(kind.simpleString())
 
 
+def wide_rounded_ratio(total: Column, count: Column) -> Column:
+    """`rounded_ratio` as a double, for a total of two decimals that is too large for any narrower type."""
+    cents, divisor = F.abs(total * 100).cast("decimal(34,0)"), F.abs(count.cast("decimal(19,0)"))
+    halves = cents * 2 + divisor
+    rounded = F.try_divide(halves - F.try_mod(halves, divisor * 2), divisor * 2)
+    return F.sign(total) * F.sign(count) * rounded.cast("double") / 100
+
+
 def error_measures(actual: str, predicted: str) -> list[Column]:
     """The aggregates `rmse`, `mae` and `mape`. The last is in percent, and an actual of 0 divides by 1."""
     truth = F.col(actual).cast("double")

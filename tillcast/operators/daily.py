@@ -33,14 +33,30 @@ def with_avg_price(totals: DataFrame) -> DataFrame:
     return totals.withColumn("avg_price", rounded_ratio(F.col("total_revenue").cast(AMOUNT), F.col("total_quantity")))
 
 
-def daily_sales(sales: DataFrame) -> DataFrame:
-    """Single sales rolled up to their number, units, revenue and mean price per store, product and day."""
-    totals = sales.groupBy(*SERIES, F.to_date("sold_at").alias("sale_date")).agg(
+def wide_totals(sales: DataFrame) -> DataFrame:
+    """The number, units and revenue of the sales per store, product and day, in types that no sale overflows."""
+    return sales.groupBy(*SERIES, F.to_date("sold_at").alias("sale_date")).agg(
         F.count("*").alias("sale_count"),
         F.sum("quantity").alias("total_quantity"),
-        F.expr("sum(quantity * price)").cast(AMOUNT).alias("total_revenue"),
+        F.expr("sum(quantity * price)").alias("total_revenue"),
+    )
+
+
+def daily_sales(sales: DataFrame) -> DataFrame:
+    """Single sales rolled up to their number, units, revenue and mean price per store, product and day."""
+    return with_avg_price(wide_totals(sales).withColumn("total_revenue", F.col("total_revenue").cast(AMOUNT)))
+
+
+def whole_stores(daily: DataFrame) -> DataFrame:
+    """Every store as one series: per date, its products' units and the plain mean of their prices, where known.
+
+    As in the store-day history, the `product_id` of such a series is the store's id.
+    """
+    totals = daily.groupBy("store_id", "sale_date").agg(
+        F.sum("total_quantity").alias("total_quantity"),
+        F.try_divide(F.sum("avg_price").cast("double"), F.count("avg_price")).alias("avg_price"),
     )
-    return with_avg_price(totals)
+    return totals.withColumn("product_id", F.col("store_id"))
 
 
 def current_days(stored: DataFrame, *extra: Column) -> DataFrame:

@@ -7,8 +7,6 @@ rows, and their statistics end the day before.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -52,17 +50,18 @@ def with_stored_features(daily: DataFrame) -> DataFrame:
     return daily.withColumns(calendar_lags() | trailing_mean())
 
 
-def feature_changes(fresh: DataFrame, nearby: DataFrame, since: date) -> DataFrame:
-    """The rows to write so that features stay right when `fresh` days, none before `since`, are stored.
+def feature_changes(fresh: DataFrame, nearby: DataFrame) -> DataFrame:
+    """The rows to write so that features stay right when `fresh` days are stored.
 
-    `nearby` holds the stored rows of the same series: all from `since` on, and the seven before it.
+    `nearby` holds, per series, all stored rows from its first fresh day on, and at least the seven before it.
     `change` is 'inserted' for a fresh row and 'updated' for a stored one whose features now differ.
     """
     features = F.struct(*STORED_FEATURES)
     others = nearby.join(fresh, list(DAY_KEY), "left_anti").withColumns({"change": F.lit("updated"), "was": features})
     merged = others.unionByName(fresh.withColumn("change", F.lit("inserted")), allowMissingColumns=True)
-    recomputed = with_stored_features(merged.drop(*STORED_FEATURES))
-    return recomputed.where((F.col("sale_date") >= since) & ~features.eqNullSafe(F.col("was"))).drop("was")
+    reached = F.bool_or(F.col("change") == "inserted").over(in_date_order().rowsBetween(Window.unboundedPreceding, 0))
+    recomputed = with_stored_features(merged.drop(*STORED_FEATURES)).withColumn("reached", reached)
+    return recomputed.where(F.col("reached") & ~features.eqNullSafe(F.col("was"))).drop("was", "reached")
 
 
 def anomaly_inputs(daily: DataFrame, *carried: str) -> DataFrame:

@@ -68,15 +68,16 @@ def join_lookup(
     spread_by: Sequence[str],
     how: str = "inner",
     fact_count: str | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join of facts to a lookup of scalar columns and lists of numbers.
 
-    The lookup is computed and measured first. If it fits the session's broadcast limit, the facts are not
-    shuffled at all. If not, the facts are counted per key, those of a hot key are scattered by their
-    `spread_by` columns, and only its lookup rows are repeated. A lookup that already holds those counts
-    names the column as `fact_count`, which saves a pass over the facts.
+    The lookup is computed, unless it is already `stored`, and measured first. If it fits the session's broadcast
+    limit, the facts are not shuffled at all. If not, the facts are counted per key, those of a hot key are
+    scattered by their `spread_by` columns, and only its lookup rows are repeated. A lookup that already holds
+    those counts names the column as `fact_count`, which saves a pass over the facts.
     """
-    lookup = materialize(lookup)
+    lookup = lookup if stored else materialize(lookup)
     if _measured_bytes(lookup) <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(lookup), list(key), how)
     # Keys go by their hash, so that a flood of null keys is found and spread like any other.

@@ -1,5 +1,8 @@
-"""Keys and declared schemas of the tables that the library reads and writes."""
+"""Keys and declared schemas of the tables that the library reads and writes, and fitting rows to them."""
 
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -135,3 +138,33 @@ FORECAST_REQUESTS = _schema(
 )
 
 DEMAND_MODEL = _schema(tensor_name=StringType(), dims=ArrayType(IntegerType()), weights=ArrayType(DoubleType()))
+
+# An input may lack these columns, which then read as null. It must have all others of its schema.
+OPTIONAL_COLUMNS = frozenset(
+    {
+        *("daily_id", "total_revenue", "avg_price", "promo_flag", "day_of_week", *STORED_FEATURES),
+        *("store_name", "store_format", "district", "floor_area"),
+        *("method", "created_at", "detected_at", "requested_at"),
+    }
+)
+
+
+def require_columns(present: Iterable[str], schema: StructType, source: str) -> None:
+    """Refuse an input that is not what a job expects, before its missing columns can pass for nulls."""
+    found = {name.lower() for name in present}
+    missing = [name for name in schema.names if name not in found | OPTIONAL_COLUMNS]
+    if missing:
+        raise ValueError(f"{source} lacks the columns {', '.join(missing)}. It has {', '.join(sorted(found))}.")
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Rows with exactly the schema's columns and types. Columns that they lack are null."""
+    present = {name.lower() for name in rows.columns}
+    values = [f"`{name}`" if name.lower() in present else "NULL" for name in schema.names]
+    return rows.selectExpr(
+        *[f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`" for value, field in zip(values, schema)]
+    )
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return conform(spark.range(0), schema).limit(0)

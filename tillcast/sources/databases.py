@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillcast.schemas import conform, require_columns
 from tillcast.session import materialize
-from tillcast.sources.table import Table, conform
+from tillcast.sources.table import Table
 
 JDBC_PREFIX = "jdbc:"
 
@@ -64,6 +65,7 @@ class JdbcDatabase:
     def read(self, name: str, schema: StructType) -> DataFrame:
         """Read in parallel, in ranges of the first of the schema's id columns that the table has."""
         whole = self._reader(name).load()
+        require_columns(whole.columns, schema, f"The database table {name}")
         split = next((column for column in schema.names if column.endswith("_id") and column in whole.columns), None)
         low, high = whole.agg(F.min(split), F.max(split)).first() if split else (None, None)
         if low == high:

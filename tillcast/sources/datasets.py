@@ -9,25 +9,44 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillcast import schemas
 from tillcast.functions.dates import dated_between
 from tillcast.operators.daily import current_days
+from tillcast.schemas import conform, require_columns
 from tillcast.sources.databases import JDBC_PREFIX, JdbcDatabase
-from tillcast.sources.table import Table, conform, is_table
+from tillcast.sources.table import Table, is_table
+
+
+def check_parquet(spark: SparkSession, location: str, schema: StructType) -> None:
+    """Require the schema's columns of plain Parquet files, going by one of them. A folder without any passes."""
+    try:
+        require_columns(spark.read.parquet(location).columns, schema, location)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+
+
+def open_input(spark: SparkSession, location: str, schema: StructType) -> Table:
+    """A versioned table that has the schema's required columns."""
+    table = Table(spark, location)
+    require_columns(table.schema.names, schema, location)
+    return table
 
 
 def read_dataset(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """The schema's columns of the rows at a location. Columns that are not stored there read as null."""
+    """The schema's columns of the rows at a location. Optional ones that are not stored there read as null."""
     if location.startswith(JDBC_PREFIX):
         url, _, name = location.rpartition("#")
         if not url:
             raise ValueError("A database location names its table after '#', as in jdbc:URL#TABLE.")
         return JdbcDatabase(spark, url).read(name, schema)
     if is_table(spark, location):
-        return conform(Table(spark, location).read(), schema)
+        return conform(open_input(spark, location, schema).read(), schema)
+    check_parquet(spark, location, schema)
     return spark.read.schema(schema).parquet(location)
 
 
@@ -53,7 +72,7 @@ def read_sales(
     def read(location: str) -> DataFrame:
         if not _is_versioned(spark, location):
             return read_dataset(spark, location, schemas.SALES)
-        table = Table(spark, location)
+        table = open_input(spark, location, schemas.SALES)
         return conform(table.read_partitions(table.partitions_between(first, last)), schemas.SALES)
 
     sales = reduce(DataFrame.unionByName, map(read, [locations] if isinstance(locations, str) else locations))

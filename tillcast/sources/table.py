@@ -12,7 +12,9 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict
 from datetime import date
+from itertools import count
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,12 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillcast.functions.dates import dated_between
+from tillcast.schemas import conform, no_rows
 from tillcast.session import materialize
+from tillcast.sources import changes
+from tillcast.sources.changes import MergeRule
 from tillcast.sources.files import Folder
 
 Notes = Mapping[str, Any]
 
-_VERSIONS = "_versions"
+VERSIONS = "_versions"
 
 # A partition is named after its first day, unless it is the table's only one.
 _UNPARTITIONED = "all"
@@ -33,17 +38,8 @@ _UNPARTITIONED = "all"
 # Tasks that share the writing of one partition, before adaptive execution splits or merges them.
 _WRITE_SALTS = 8
 
-# Once a partition has grown to this many folders, the next append merges them.
-MOST_FOLDERS = 100
-
-
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Rows with exactly the schema's columns and types. Columns that they lack are null."""
-    present = set(rows.columns)
-    values = [f"`{name}`" if name in present else "NULL" for name in schema.names]
-    return rows.selectExpr(
-        *[f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`" for value, field in zip(values, schema)]
-    )
+# The mark on a folder whose rows amend older ones.
+_CHANGES = "-changes"
 
 
 def is_table(spark: SparkSession, location: str) -> bool:
@@ -51,7 +47,7 @@ def is_table(spark: SparkSession, location: str) -> bool:
 
 
 def _version_file(version: int) -> str:
-    return f"{_VERSIONS}/{version:010d}.json"
+    return f"{VERSIONS}/{version:010d}.json"
 
 
 def _latest_version(folder: Folder) -> int:
@@ -73,7 +69,7 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, location)
         self.location = self._folder.location
-        self.version = _latest_version(self._folder)
+        self.version, self._writes = _latest_version(self._folder), count()
         if not self.version:
             raise FileNotFoundError(f"There is no table at {location}.")
         self._state = json.loads(self._folder.read_text(_version_file(self.version)))
@@ -90,9 +86,10 @@ class Table:
         """Open a table, first creating it if absent, partitioned by the month or day of `dated_by`."""
         if not is_table(spark, location):
             folder = Folder(spark, location)
-            if folder.exists() and set(folder.names()) - {_VERSIONS}:
+            if folder.exists() and set(folder.names()) - {VERSIONS}:
                 raise FileExistsError(f"{location} already holds other files, which a new table would hide.")
-            state = {"schema": schema.jsonValue(), "dated_by": dated_by, "period": period, "folders": {}, "notes": {}}
+            layout = {"schema": schema.jsonValue(), "dated_by": dated_by, "period": period, "rule": None}
+            state = layout | {"folders": {}, "notes": {}, "appended": []}
             folder.publish_text(_version_file(1), json.dumps(state))
         return cls(spark, location)
 
@@ -115,10 +112,15 @@ class Table:
         return rows.where(dated_between(self._state["dated_by"], first, last)) if first or last else rows
 
     def read_partitions(self, names: Iterable[str]) -> DataFrame:
-        folders = [folder for name in names for folder in self._state["folders"].get(name, [])]
-        if not folders:
-            return conform(self.spark.range(0), self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.location}/{name}" for name in folders])
+        partitions = [self._state["folders"].get(name, []) for name in names]
+        amended = [folder for folders in partitions if _CHANGES in "".join(folders) for folder in folders]
+        rows = self.scan([folder for folders in partitions if _CHANGES not in "".join(folders) for folder in folders])
+        return rows.union(self._combined(amended).where(self._state["rule"]["holds"])) if amended else rows
+
+    def scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's data folders, as they were written."""
+        paths = [f"{self.location}/{name}" for name in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
 
     def partitions_between(self, first: date | None, last: date | None) -> list[str]:
         """The stored partitions that may hold rows of a date range."""
@@ -139,14 +141,19 @@ class Table:
         stored = self.schema
         missing = [StructField(field.name, field.dataType) for field in columns if field.name not in stored.names]
         if missing:
-            self._publish(schema=StructType([*stored, *missing]).jsonValue())
+            self._publish(appended=[], schema=StructType([*stored, *missing]).jsonValue())
         return [field.name for field in missing]
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add rows. Partitions that many small appends have fragmented are merged in the same change."""
-        crowded = [name for name, folders in self._state["folders"].items() if len(folders) >= MOST_FOLDERS]
-        merged = self.read_partitions(crowded).unionByName(conform(rows, self.schema)) if crowded else rows
-        self.replace_partitions(crowded, merged, notes)
+    def append(self, rows: DataFrame, notes: Notes | None = None, rule: MergeRule | None = None) -> None:
+        """Add rows, which with a `rule` amend the stored ones of their keys. Large folders are not rewritten."""
+        folders = self._state["folders"] | self._tidied()
+        written = self._write(conform(rows, self.schema), amends=bool(rule and folders))
+        self._publish(
+            folders=folders | {name: folders.get(name, []) + added for name, added in written.items()},
+            notes={**self.notes, **(notes or {})},
+            rule=asdict(rule) if rule else self._state.get("rule"),
+            appended=None if rule else [folder for (folder,) in written.values()],
+        )
 
     def append_new_rows(self, rows: DataFrame, key: Sequence[str], notes: Notes | None = None) -> None:
         """Append the rows whose key is not stored yet. In a partitioned table the key must include the date."""
@@ -185,13 +192,30 @@ class Table:
         names = [name for name in self._folder.names() if name.startswith("rows-") and name not in in_use]
         return [f"{self.location}/{name}" for name in names]
 
+    def _combined(self, folders: Sequence[str]) -> DataFrame:
+        amending = [folder for folder in folders if _CHANGES in folder]
+        base = self.scan([folder for folder in folders if _CHANGES not in folder])
+        return MergeRule(**self._state["rule"]).combine(base, self.scan(amending)) if amending else base
+
+    def _tidied(self) -> dict[str, list[str]]:
+        """The folders of those partitions that many appends have fragmented, once their small ones are merged."""
+        crowded = {name: held for name, held in self._state["folders"].items() if len(held) >= changes.MOST_FOLDERS}
+        sizes = changes.rows_per_folder(self.scan(sum(crowded.values(), []))) if crowded else {}
+        for name, folders in crowded.items():
+            kept = changes.first_to_merge([sizes.get(folder, 0) for folder in folders])
+            if kept < len(folders):
+                rows = self._combined(folders[kept:]) if kept else self.read_partitions([name])
+                merged = self._write(rows, amends=kept > 0 and _CHANGES in "".join(folders[kept:]))
+                crowded[name] = folders[:kept] + merged.get(name, [])
+        return crowded
+
     def _period_start(self) -> Column:
         day = F.to_date(self._state["dated_by"])
         return F.trunc(day, "month") if self._state["period"] == "month" else day
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        """Write rows to a new folder and return where each partition went."""
-        folder = f"rows-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, amends: bool = False) -> dict[str, list[str]]:
+        """Write rows to a new folder, whose name sorts after the older ones, and return where each partition went."""
+        folder = f"rows-{self.version:010d}-{next(self._writes):06d}-{uuid.uuid4().hex}{_CHANGES if amends else ''}"
         target = f"{self.location}/{folder}"
         if not self._state["dated_by"]:
             rows.write.parquet(target)
@@ -203,10 +227,11 @@ class Table:
         written = [name for name in self._folder.names(folder) if name.startswith("period=")]
         return {name.removeprefix("period="): [f"{folder}/{name}"] for name in written}
 
-    def _publish(self, **changes: Any) -> None:
-        state = {**self._state, **changes}
-        if self.was_written and state == self._state:
+    def _publish(self, appended: Sequence[str] | None = None, **updates: Any) -> None:
+        """Publish the next version. If it only `appended` folders, it names them for streams that follow the table."""
+        if self.was_written and self._state | updates == self._state:
             return
+        state = self._state | updates | {"appended": appended}
         self._folder.publish_text(_version_file(self.version + 1), json.dumps(state))
         self._state, self.version = state, self.version + 1
 

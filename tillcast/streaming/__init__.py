@@ -1,6 +1,6 @@
 """Streaming jobs. Each starts a Structured Streaming query and returns it.
 
 A sale counts however late it arrives, so no watermark could ever release a day's running totals. They
-are therefore kept in the output tables, partitioned by date, and not in Spark's state store: a
-micro-batch is reduced first and then merged into only the dates that it touches.
+are therefore kept in the output tables, and not in Spark's state store: a micro-batch is reduced first,
+and only the rows that it changes are written, beside the stored ones.
 """

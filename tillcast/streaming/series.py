@@ -10,58 +10,112 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillcast.functions.arithmetic import wide_rounded_ratio
 from tillcast.models.demand_model import load_model
 from tillcast.models.serving import demand_outlook
-from tillcast.operators.daily import daily_sales, newest_days, with_avg_price
+from tillcast.operators.daily import wide_totals
 from tillcast.operators.inventory import PLAN_ROWS, StockPolicy, reorder_status
 from tillcast.operators.sequences import HISTORY_ROWS
-from tillcast.schemas import DAY_KEY, SERIES
+from tillcast.schemas import DAY_KEY, SALES, SERIES, no_rows
+from tillcast.sources.changes import MergeRule
 from tillcast.sources.table import Notes, Table
-from tillcast.streaming.feed import Feed
+from tillcast.streaming.feed import Feed, Reduce
+from tillcast.streaming.ingest import ingest_transactions
 from tillcast.streaming.totals import summed
 
-# A micro-batch only appends its totals to the state. Every so many, they are added up and old days dropped.
-TRIM_EVERY = 20
+_LATEST = MergeRule(SERIES)
 
 
-def _daily_totals(sales: DataFrame) -> DataFrame:
-    return daily_sales(sales).select(*DAY_KEY, "total_quantity", "total_revenue")
+def _daily_units(sales: DataFrame) -> DataFrame:
+    return wide_totals(sales).drop("total_revenue")
+
+
+def _per_series(totals: DataFrame, days: int) -> DataFrame:
+    """Every series' `sale_count`, and the other totals of its newest `days`. A row without a date only counts."""
+    day = F.struct(*totals.drop(*SERIES, "sale_count").columns)
+    newest_first = F.sort_array(F.collect_list(F.when(F.isnotnull("sale_date"), day)), asc=False)
+    counted = F.sum("sale_count").alias("sale_count")
+    return totals.groupBy(*SERIES).agg(counted, F.slice(newest_first, 1, days).alias("days"))
+
+
+def _days_of(series: DataFrame) -> DataFrame:
+    return series.select(*SERIES, F.inline("days"))
 
 
 def _follow_series(
-    spark: SparkSession, feed: Feed, location: str, state: str, days: int, assess: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    feed: Feed,
+    location: str,
+    state: str,
+    days: int,
+    roll_up: Reduce,
+    assess: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
-    """Keep every series' newest `days` under `state`, and its row of `assess` over them at `location`."""
-    sales = feed.sales(spark)
-    recent = Table.create(spark, f"{state}/recent_days", _daily_totals(sales).schema)
-    current = Table.create(spark, location, assess(with_avg_price(recent.read())).schema)
+    """Keep the rows of `_per_series` under `state`, and what `assess` makes of each at `location`."""
+    recent = Table.create(spark, f"{state}/recent_days", _per_series(roll_up(no_rows(spark, SALES)), days).schema)
+    current = Table.create(spark, location, assess(recent.read()).schema)
+
+    def touched(batch: DataFrame) -> DataFrame:
+        return recent.read().join(batch, list(SERIES), "left_semi")
 
     def remember(batch: DataFrame, notes: Notes) -> None:
-        if recent.version % TRIM_EVERY:
-            recent.append(batch, notes)
-        else:
-            known = summed(recent.read().unionByName(batch), *DAY_KEY)
-            recent.replace(newest_days(known, days).drop("recency"), notes)
+        known = touched(batch)
+        for part in (_days_of(known), known.drop("days")):
+            batch = batch.unionByName(part, allowMissingColumns=True)
+        recent.append(_per_series(summed(batch, *DAY_KEY), days), notes, _LATEST)
 
     def reassess(batch: DataFrame, notes: Notes) -> None:
-        touched = recent.read().join(batch.select(*SERIES).distinct(), list(SERIES), "left_semi")
-        current.upsert(assess(with_avg_price(summed(touched, *DAY_KEY))), SERIES, notes)
+        current.append(assess(touched(batch)), notes, _LATEST)
+
+    return feed.follow_sales(spark, roll_up, (recent, remember), (current, reassess))
+
 
-    return feed.start(sales, _daily_totals, (recent, remember), (current, reassess))
+def _status(series: DataFrame, policy: StockPolicy) -> DataFrame:
+    return reorder_status(_days_of(series), policy)
 
 
 def stream_reorder_status(
     spark: SparkSession, feed: Feed, status_table: str, state: str, policy: StockPolicy = StockPolicy()
 ) -> StreamingQuery:
     """Keep every series' latest safety stock, reorder point and status current."""
-    return _follow_series(spark, feed, status_table, state, PLAN_ROWS, partial(reorder_status, policy=policy))
+    return _follow_series(spark, feed, status_table, state, PLAN_ROWS, _daily_units, partial(_status, policy=policy))
 
 
 def stream_next_day_demand(
     spark: SparkSession, feed: Feed, model: str, demand_table: str, state: str
 ) -> StreamingQuery:
     """Keep every series' next-day demand current, by the model as saved when the stream starts."""
-    assess = partial(demand_outlook, model=load_model(spark, model))
-    return _follow_series(spark, feed, demand_table, state, HISTORY_ROWS, assess)
+    demand_model, price = load_model(spark, model), wide_rounded_ratio(F.col("total_revenue"), F.col("total_quantity"))
+
+    def assess(series: DataFrame) -> DataFrame:
+        return demand_outlook(_days_of(series).withColumn("avg_price", price), demand_model)
+
+    return _follow_series(spark, feed, demand_table, state, HISTORY_ROWS, wide_totals, assess)
+
+
+def stream_ingest_to_reorder(
+    spark: SparkSession,
+    feed: Feed,
+    transactions_table: str,
+    rejects_table: str,
+    status_table: str,
+    state: str,
+    policy: StockPolicy = StockPolicy(),
+) -> list[StreamingQuery]:
+    """Ingest till messages, and follow the growing transactions table to keep every series' reorder status current.
+
+    The status also counts the series' sales. Returns both streams, each of which resumes on its own. If the feed
+    only catches up, the second starts once the first has ended.
+    """
+
+    def assess(series: DataFrame) -> DataFrame:
+        return series.drop("days").join(_status(series, policy), list(SERIES))
+
+    ingestion = ingest_transactions(spark, feed, transactions_table, rejects_table)
+    if not feed.every:
+        ingestion.awaitTermination()
+    stored = Feed(transactions_table, f"{state}/progress", typed=True, every=feed.every)
+    return [ingestion, _follow_series(spark, stored, status_table, state, PLAN_ROWS, _daily_units, assess)]

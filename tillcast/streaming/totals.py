@@ -2,31 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.jobs.daily_table import merge_days, open_daily_table
-from tillcast.operators.daily import accumulated_days, daily_sales, new_days, with_avg_price
-from tillcast.operators.messages import accepted_sales
+from tillcast.operators.daily import accumulated_days, daily_sales, new_days
+from tillcast.operators.messages import accepted_sales, no_messages
 from tillcast.operators.rows import ranking
 from tillcast.operators.zscores import store_baselines, unusual_days
-from tillcast.schemas import DAY_KEY
+from tillcast.schemas import AMOUNT, DAY_KEY, SALES, no_rows
+from tillcast.sources.changes import MergeRule
 from tillcast.sources.datasets import read_daily
 from tillcast.sources.table import Notes, Table
 from tillcast.streaming.feed import Feed, Sink
 
 
-def _merging_sink(table: Table, merge: Callable[[DataFrame], DataFrame]) -> Sink:
-    """A sink that rewrites the partitions a batch touches as the `merge` of their rows and the batch's."""
+def _sums(*columns: str) -> dict[str, str]:
+    return {name: f"sum({name})" for name in columns}
 
-    def change(batch: DataFrame, notes: Notes) -> None:
-        touched = table.partitions_of(batch)
-        table.replace_partitions(touched, merge(table.read_partitions(touched).unionByName(batch)), notes)
 
-    return table, change
+_MEAN_PRICE = (
+    f"try_divide(CAST(sum(total_revenue) AS {AMOUNT.simpleString()}), CAST(sum(total_quantity) AS decimal(19,0)))"
+)
+_DAILY_TOTALS = MergeRule(DAY_KEY, _sums("sale_count", "total_quantity", "total_revenue") | {"avg_price": _MEAN_PRICE})
+_DAILY_UNITS = MergeRule(DAY_KEY, _sums("total_quantity"))
+_STORE_TOTALS = MergeRule(["store_id"], _sums("total_sales", "total_days"))
+_LATENESS = MergeRule(
+    ["store_id", "sale_date"], _sums("sale_count", "late_count", "late_units") | {"max_days_late": "max(max_days_late)"}
+)
+_ALERTS = MergeRule(DAY_KEY, holds="severity IS NOT NULL")
+
+
+def _adding_sink(table: Table, rule: MergeRule) -> Sink:
+    """A sink that stores a batch's totals without reading the table, whose readers add them up."""
+    return table, partial(table.append, rule=rule)
 
 
 def summed(rows: DataFrame, *key: str) -> DataFrame:
@@ -44,33 +56,24 @@ def _by_day(spark: SparkSession, location: str, rows: DataFrame) -> Table:
 
 def stream_daily_sales(spark: SparkSession, feed: Feed, totals_table: str) -> StreamingQuery:
     """Keep sales, units, revenue and mean price per store, product and day current."""
-    sales = feed.sales(spark)
-    totals = _by_day(spark, totals_table, daily_sales(sales))
-    sink = _merging_sink(totals, lambda rows: with_avg_price(summed(rows.drop("avg_price"), *DAY_KEY)))
-    return feed.start(sales, daily_sales, sink)
+    totals = _by_day(spark, totals_table, daily_sales(no_rows(spark, SALES)))
+    return feed.follow_sales(spark, daily_sales, _adding_sink(totals, _DAILY_TOTALS))
 
 
-def stream_late_sales(spark: SparkSession, feed: Feed, lateness_table: str) -> StreamingQuery:
-    """Track, per store and day, the sales that arrive after midnight and that a once-a-day roll-up would miss."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        counters = [F.sum(name).alias(name) for name in ("sale_count", "late_count", "late_units")]
-        return rows.groupBy("store_id", "sale_date").agg(*counters, F.max("max_days_late").alias("max_days_late"))
+def _lateness(messages: DataFrame) -> DataFrame:
+    days_late = F.greatest(F.datediff("received_at", "sold_at"), F.lit(0))
+    return accepted_sales(messages).groupBy("store_id", F.to_date("sold_at").alias("sale_date")).agg(
+        F.count("*").alias("sale_count"),
+        F.count_if(days_late > 0).alias("late_count"),
+        F.sum(F.when(days_late > 0, F.col("quantity")).otherwise(0)).alias("late_units"),
+        F.max(days_late).alias("max_days_late"),
+    )
 
-    def lateness(sales: DataFrame) -> DataFrame:
-        days_late = "greatest(datediff(received_at, sold_at), 0)"
-        each_sale = sales.selectExpr(
-            "store_id",
-            "to_date(sold_at) AS sale_date",
-            "1 AS sale_count",
-            f"if({days_late} > 0, 1, 0) AS late_count",
-            f"if({days_late} > 0, quantity, 0) AS late_units",
-            f"{days_late} AS max_days_late",
-        )
-        return merge(each_sale)
 
-    sales = accepted_sales(feed.messages(spark))
-    return feed.start(sales, lateness, _merging_sink(_by_day(spark, lateness_table, lateness(sales)), merge))
+def stream_late_sales(spark: SparkSession, feed: Feed, lateness_table: str) -> StreamingQuery:
+    """Track, per store and day, the sales that arrive after midnight and that a once-a-day roll-up would miss."""
+    table = _by_day(spark, lateness_table, _lateness(no_messages(spark)))
+    return feed.follow_messages(spark, _lateness, _adding_sink(table, _LATENESS))
 
 
 def stream_daily_table(
@@ -78,8 +81,8 @@ def stream_daily_table(
 ) -> StreamingQuery:
     """Add arriving sales to the daily table's totals, and correct the features of every row that they affect."""
     table = open_daily_table(spark, daily_table, start_from, features=True)
-    sink = (table, lambda rollup, notes: merge_days(table, rollup, accumulated_days, notes))
-    return feed.start(feed.sales(spark), daily_sales, sink)
+    sink = (table, lambda rollup, notes: merge_days(table, rollup, accumulated_days, notes, rewrite=False))
+    return feed.follow_sales(spark, daily_sales, sink)
 
 
 def stream_zscore_alerts(
@@ -90,7 +93,7 @@ def stream_zscore_alerts(
     The stores' baselines are taken from `history` on the first start and then stay fixed. They and the
     running units are kept under `state`.
     """
-    sales = feed.sales(spark)
+    sales = no_rows(spark, SALES)
     units = _by_day(spark, f"{state}/units", _daily_units(sales))
     fitted = store_baselines(read_daily(spark, history))
     baselines = Table.create(spark, f"{state}/baselines", fitted.schema)
@@ -100,11 +103,12 @@ def stream_zscore_alerts(
     alerts = _by_day(spark, alerts_table, layout)
 
     def reassess(batch: DataFrame, notes: Notes) -> None:
-        touched = units.partitions_of(batch)
-        alerts.replace_partitions(touched, unusual_days(units.read_partitions(touched), baselines.read()), notes)
+        touched, key = units.partitions_of(batch), list(DAY_KEY)
+        days, raised = (table.read_partitions(touched).join(batch, key, "left_semi") for table in (units, alerts))
+        # An alert that no longer holds comes out of the join without a severity, which withdraws it.
+        alerts.append(unusual_days(days, baselines.read()).join(raised.select(*key), key, "full"), notes, _ALERTS)
 
-    running_units = _merging_sink(units, lambda rows: summed(rows, *DAY_KEY))
-    return feed.start(sales, _daily_units, running_units, (alerts, reassess))
+    return feed.follow_sales(spark, _daily_units, _adding_sink(units, _DAILY_UNITS), (alerts, reassess))
 
 
 def stream_top_stores(
@@ -114,7 +118,7 @@ def stream_top_stores(
 
     Under `state` are every store's totals, and the days already counted, which keep `total_days` exact.
     """
-    sales = feed.sales(spark)
+    sales = no_rows(spark, SALES)
     counted = _by_day(spark, f"{state}/counted_days", _daily_units(sales).select(*DAY_KEY))
 
     def uncounted(batch: DataFrame) -> DataFrame:
@@ -127,7 +131,7 @@ def stream_top_stores(
     totals = Table.create(spark, f"{state}/store_totals", increments(_daily_units(sales), sales).schema)
 
     def add_to_totals(batch: DataFrame, notes: Notes) -> None:
-        totals.replace(summed(totals.read().unionByName(increments(batch, uncounted(batch))), "store_id"), notes)
+        totals.append(summed(increments(batch, uncounted(batch)), "store_id"), notes, _STORE_TOTALS)
 
     def leaders() -> DataFrame:
         averaged = totals.read().withColumn("avg_daily_sales", F.expr("total_sales / total_days"))
@@ -135,8 +139,8 @@ def stream_top_stores(
 
     top = Table.create(spark, ranking_table, leaders().schema)
     # The totals go first: a day must still be uncounted if their change has to be repeated.
-    return feed.start(
-        sales,
+    return feed.follow_sales(
+        spark,
         _daily_units,
         (totals, add_to_totals),
         (counted, lambda batch, notes: counted.append(uncounted(batch), notes)),
