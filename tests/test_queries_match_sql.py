@@ -56,6 +56,7 @@ SQL = {
     anomalies.zscore_anomalies: anomalies_sql.ZSCORE_ANOMALIES,
     anomalies.anomaly_report: anomalies_sql.TOP_ANOMALIES,
     anomalies.anomaly_report_by_store: anomalies_sql.TOP_ANOMALIES_BY_STORE,
+    anomalies.anomaly_report_by_severity: anomalies_sql.SEVERITY_ALERTS,
     anomalies.anomaly_kpi: anomalies_sql.ANOMALY_INDICATOR,
     anomalies.anomaly_map: anomalies_sql.ANOMALY_MAP,
     anomalies.severity_counts: anomalies_sql.SEVERITY_COUNTS,
@@ -69,6 +70,7 @@ SQL = {
     forecasts.forecast_accuracy_by_horizon: forecasts_sql.ACCURACY_BY_HORIZON,
     inventory.reorder_plan: inventory_sql.REORDER_PLAN,
     inventory.transactions_to_reorder_plan: inventory_sql.REORDER_PLAN_FROM_SALES,
+    inventory.store_reorder_plan: inventory_sql.STORE_REORDER_PLAN,
     inventory.inventory_kpis: inventory_sql.INVENTORY_KPIS,
     reports.sales_summary: reports_sql.SALES_SUMMARY,
     reports.overview_report: reports_sql.OVERVIEW,
@@ -86,6 +88,7 @@ SQL = {
     streams.stream_zscore_alerts: streams_sql.ZSCORE_ALERTS,
     streams.stream_top_stores: streams_sql.STORE_RANKING,
     streams.stream_reorder_status: streams_sql.REORDER_STATUS,
+    streams.stream_ingest_to_reorder: streams_sql.REORDER_STATUS_OF_MESSAGES,
 }
 
 LOOKUP_QUERIES = [

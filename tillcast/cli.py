@@ -14,7 +14,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.jobs import anomalies, cycle, daily, exports, forecasts, history, replication, training
+from tillcast.jobs import anomalies, cycle, daily, exports, forecasts, history, replication, reports, training
 from tillcast.plans import catalog
 from tillcast.session import build_session
 from tillcast.streaming import ingest, series, totals
@@ -29,6 +29,7 @@ JOBS = (
     daily.restate_daily_sales,
     daily.backfill_daily_runs,
     daily.compact_daily_table,
+    daily.fold_changes,
     daily.evolve_daily_table,
     anomalies.detect_anomalies,
     training.fit_scalers,
@@ -36,12 +37,16 @@ JOBS = (
     training.train_demand_model,
     training.retrain_saved_model,
     forecasts.forecast_demand,
+    forecasts.forecast_stores,
     forecasts.forecast_all_pairs,
     forecasts.predict_requests,
     forecasts.save_predictions,
     exports.export_sales_trend,
     exports.export_anomaly_report,
     exports.export_reorder_plan,
+    exports.export_store_reorder_plan,
+    reports.publish_reports,
+    reports.refresh_to_reports,
     replication.replicate_database,
     replication.replicate_top_anomalies,
     cycle.full_refresh_cycle,
@@ -53,6 +58,7 @@ JOBS = (
     totals.stream_top_stores,
     series.stream_reorder_status,
     series.stream_next_day_demand,
+    series.stream_ingest_to_reorder,
     catalog.run_query,
 )
 
@@ -107,6 +113,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _follow(streams: list[StreamingQuery]) -> None:
+    """Wait until all streams have ended, or one has failed."""
+    while streams:
+        streams = [stream for stream in streams if not stream.awaitTermination(1)]
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. A stream is followed until it ends."""
     options = build_parser().parse_args(argv)
@@ -114,7 +126,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillcast").setLevel(logging.INFO)
     result = options.job(build_session(options.master), **arguments)
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
+    if isinstance(result, StreamingQuery | list):
+        _follow(result if isinstance(result, list) else [result])
     elif isinstance(result, DataFrame) and options.show:
         result.show(options.show, truncate=False)

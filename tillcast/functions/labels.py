@@ -37,6 +37,9 @@ def product_code() -> Column:
     return F.format_string("P%03d", "product_id").alias("product_code")
 
 
-def with_thousands(column: str) -> Column:
-    """A whole number as text with commas between thousands, named after its column."""
-    return F.format_number(column, 0).alias(f"{column}_text")
+def with_thousands(column: str, decimals: int = 0) -> Column:
+    """A number as text with commas between thousands, named after its column.
+
+    It is rounded half to even and keeps its trailing zeros. A number that rounds to zero has no sign.
+    """
+    return F.format_number(F.bround(column, decimals), decimals).alias(f"{column}_text")

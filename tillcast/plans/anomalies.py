@@ -68,6 +68,11 @@ def anomaly_report_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.anomaly_store_summary(anomalies.top_anomalies(inputs.read(spark, data_dir, "saved_anomalies")))
 
 
+def anomaly_report_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest stored z-scores counted by severity, with the alerts that are shown above their list."""
+    return anomalies.severity_alerts(inputs.read(spark, data_dir, "saved_anomalies"))
+
+
 def anomaly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether there are enough stored anomalies to call for a review."""
     return anomalies.anomaly_kpi(inputs.read(spark, data_dir, "saved_anomalies"))

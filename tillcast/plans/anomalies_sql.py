@@ -24,6 +24,11 @@ SELECT severity, count(anomaly_id) AS anomaly_count
 FROM (VALUES ('critical'), ('high'), ('medium'), ('unknown')) grades(severity)
 LEFT JOIN ({ANOMALY_MAP}) USING (severity) GROUP BY severity"""
 
+SEVERITY_ALERTS = f"""
+SELECT severity, count(anomaly_id) AS anomaly_count, severity IN ('critical', 'high') AND anomaly_count > 0 AS alert
+FROM (VALUES ('critical'), ('high'), ('medium'), ('unknown')) grades(severity)
+LEFT JOIN ({TOP_ANOMALIES}) USING (severity) GROUP BY severity"""
+
 _STORE_FIGURES = f"""
 SELECT store_id, 'Store ' || store_id AS store_label, count(z_score) AS anomaly_count,
        {rounded_ratio("sum(z_score)", "count(z_score)", 3)}::DECIMAL(10,3) AS avg_z_score,

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.functions.labels import with_thousands
 from tillcast.jobs import forecasts as jobs
 from tillcast.models import evaluation, fallback, serving, trend
 from tillcast.operators import forecasts
 from tillcast.operators.requests import requested_pairs
 from tillcast.plans import inputs
-from tillcast.session import materialize, scratch_folder
+from tillcast.session import scratch_folder, staged
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +41,34 @@ def forecast_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.forecast_demand(spark, daily, model, scratch_folder(spark), horizon=90)
 
 
+def _fresh_summary(spark: SparkSession, data_dir: str, stretch: str, as_text: bool = False) -> DataFrame:
+    forecast = serving.recursive_forecast(inputs.daily(spark, data_dir), inputs.model(spark, data_dir), horizon=90)
+    figures = ("avg_demand", "total_demand")
+    texts = [with_thousands(name, decimals=2) for name in figures if as_text]
+    summary = forecasts.horizon_summary(forecast, stretch).select("*", *texts)
+    return summary.withColumns({name: summary[name].cast("double") for name in figures})
+
+
+def forecast_90_days_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' fresh 90-day forecast summarised by stretches of 7 days."""
+    return _fresh_summary(spark, data_dir, "week")
+
+
+def forecast_90_days_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' fresh 90-day forecast summarised by stretches of 30 days, as numbers and as report text."""
+    return _fresh_summary(spark, data_dir, "month", as_text=True)
+
+
+def store_forecast_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every whole store's next 90 days by the saved sequence model, which are also exported and summarised."""
+    daily, model = _locations(data_dir, "aggregated_sales", "demand_model")
+    return jobs.forecast_stores(spark, daily, model, scratch_folder(spark), horizon=90)
+
+
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent actuals and the 90-day forecast with its band, on one timeline per series."""
     daily = inputs.daily(spark, data_dir)
-    forecast = materialize(serving.recursive_forecast(daily, inputs.model(spark, data_dir)))
+    forecast = staged(serving.recursive_forecast(daily, inputs.model(spark, data_dir)))
     return forecasts.forecast_timeline(forecast, daily, inputs.ACTUALS_START, inputs.HISTORY_END)
 
 

@@ -17,6 +17,12 @@ def reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_reorder_plan(spark, inputs.location(data_dir, "aggregated_sales"), scratch_folder(spark))
 
 
+def store_reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported safety stock, reorder point and status for the latest 20 days of every whole store."""
+    daily = inputs.location(data_dir, "aggregated_sales")
+    return exports.export_store_reorder_plan(spark, daily, scratch_folder(spark))
+
+
 def transactions_to_reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reorder plan straight from single sales, without a stored daily table."""
     return inventory.reorder_plan(daily_sales(inputs.read(spark, data_dir, "pos_transactions")))

@@ -4,7 +4,7 @@ from tillcast.plans.daily_sql import DAILY_SALES
 from tillcast.plans.inputs_sql import CURRENT_DAYS, DAY_KEY, IN_DATE_ORDER, SERIES, rounded_ratio
 
 
-def _reorder_plan(daily: str) -> str:
+def reorder_plan_of(daily: str) -> str:
     return f"""
 SELECT {DAY_KEY}, demand::DECIMAL(18,2) AS current_demand, {rounded_ratio("units", "days")} AS rolling_mean,
        {rounded_ratio("units", "5 * days")} AS safety_stock, {rounded_ratio("16 * units", "5 * days")} AS reorder_point,
@@ -18,9 +18,16 @@ FROM (SELECT *, coalesce(total_quantity, 0) AS demand,
 WINDOW series AS (PARTITION BY {SERIES})"""
 
 
-REORDER_PLAN = _reorder_plan(CURRENT_DAYS)
+REORDER_PLAN = reorder_plan_of(CURRENT_DAYS)
 
-REORDER_PLAN_FROM_SALES = _reorder_plan(DAILY_SALES)
+REORDER_PLAN_FROM_SALES = reorder_plan_of(DAILY_SALES)
+
+WHOLE_STORES = f"""
+SELECT store_id, store_id AS product_id, sale_date, sum(total_quantity)::BIGINT AS total_quantity,
+       avg(avg_price) AS avg_price
+FROM ({CURRENT_DAYS}) GROUP BY store_id, sale_date"""
+
+STORE_REORDER_PLAN = f"SELECT * EXCLUDE (product_id) FROM ({reorder_plan_of(WHOLE_STORES)})"
 
 INVENTORY_KPIS = f"""
 SELECT {SERIES}, count(*) AS days, count(*) FILTER (status = 'reorder') AS reorder_days,

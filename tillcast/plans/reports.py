@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.jobs import exports
+from tillcast.jobs import reports as jobs
 from tillcast.operators import reports, sketches
 from tillcast.plans import inputs
 from tillcast.session import scratch_folder
@@ -45,6 +46,15 @@ def top_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_stores(_stored(spark, data_dir))
 
 
+def refresh_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The displayed figures of the four standard reports, made from the table that the daily job has just written."""
+    tables = ("pos_transactions", "aggregated_sales", "saved_anomalies", "demand_model")
+    sales, stored, anomalies, model = (inputs.location(data_dir, table) for table in tables)
+    folder, dates = scratch_folder(spark), (inputs.ACTUALS_START, inputs.HISTORY_END)
+    daily, output = f"{folder}/daily", f"{folder}/reports"
+    return jobs.refresh_to_reports(spark, [sales], daily, anomalies, model, output, *dates, start_from=stored)
+
+
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the daily table survives each stage on the way to training samples."""
     return reports.dataset_profile(_stored(spark, data_dir))

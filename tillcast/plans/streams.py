@@ -86,6 +86,14 @@ def stream_reorder_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.table_after(series.stream_reorder_status(spark, run.feed, run.table, run.state))
 
 
+def stream_ingest_to_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' live reorder status and number of sales, from the table into which messages are ingested."""
+    run = _Run(spark, data_dir, "pos_messages")
+    tables = f"{run.state}/transactions", f"{run.state}/rejects", run.table
+    _, following = series.stream_ingest_to_reorder(spark, run.feed, *tables, run.state)
+    return run.table_after(following)
+
+
 def stream_next_day_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' live next-day demand after all single sales."""
     run, model = _Run(spark, data_dir, "pos_transactions"), inputs.location(data_dir, "demand_model")

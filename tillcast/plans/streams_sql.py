@@ -2,7 +2,7 @@
 
 from tillcast.plans.daily_sql import DAILY_SALES
 from tillcast.plans.inputs_sql import CURRENT_DAYS, DAY_KEY, SERIES, SEVERITY, rolled_up, with_stored_features
-from tillcast.plans.inventory_sql import REORDER_PLAN_FROM_SALES
+from tillcast.plans.inventory_sql import REORDER_PLAN_FROM_SALES, reorder_plan_of
 
 
 def _number(field: str, kind: str, tokens: str = "'BIGINT', 'UBIGINT'") -> str:
@@ -57,3 +57,8 @@ FROM ({DAILY_SALES}) GROUP BY store_id ORDER BY rank LIMIT 5"""
 
 REORDER_STATUS = f"""
 SELECT * FROM ({REORDER_PLAN_FROM_SALES}) QUALIFY sale_date = max(sale_date) OVER (PARTITION BY {SERIES})"""
+
+REORDER_STATUS_OF_MESSAGES = f"""
+FROM (SELECT {SERIES}, count(*) AS sale_count FROM ({INGESTED_SALES}) GROUP BY ALL)
+JOIN ({reorder_plan_of(MESSAGE_TOTALS)}) USING ({SERIES})
+QUALIFY sale_date = max(sale_date) OVER (PARTITION BY {SERIES})"""
