@@ -83,23 +83,25 @@ def _histogram(sizes: DataFrame, shift: int) -> DataFrame:
         F.sum("size").alias("words"), F.min("draw").alias("lowest"), F.max("draw").alias("highest")
     )
     so_far = F.sum("words").over(Window.partitionBy("source_key", "parent").orderBy("bucket"))
-    return buckets.withColumn("parent", F.shiftright("bucket", _BUCKET_BITS)).withColumn("before", so_far - F.col("words"))
+    placed = buckets.withColumn("parent", F.shiftright("bucket", _BUCKET_BITS))
+    return placed.withColumn("before", so_far - F.col("words"))
 
 
 def _thresholds(sizes: DataFrame, histogram: DataFrame, targets: DataFrame, keep: Stager) -> DataFrame:
     """Follow each target's `rest` into ever finer buckets, until it ends in the words of a single draw."""
-    shift, search = _DRAW_BITS - _BUCKET_BITS, targets.selectExpr("source_key", "budget", "rest", "0L AS parent")
+    shift = _DRAW_BITS - _BUCKET_BITS
+    search = targets.where("rest > 0").selectExpr("source_key", "budget", "rest", "0L AS parent")
     while True:
         boundary = keep(
             search.join(histogram, ["source_key", "parent"])
             .where("before <= rest AND rest < before + words")
-            .selectExpr("source_key", "budget", "rest - before AS rest", "bucket AS parent", "words", "lowest", "highest")
+            .withColumns({"rest": F.col("rest") - F.col("before"), "parent": F.col("bucket")})
         )
         if boundary.where("lowest < highest").isEmpty():
             return boundary.selectExpr("source_key", "budget", "lowest + if(2 * rest >= words, 1, 0) AS threshold")
         search, key = boundary.select("source_key", "budget", "rest", "parent"), ["source_key", "parent"]
         placed = sizes.select("source_key", "draw", "size", F.shiftright("draw", shift).alias("parent"))
-        sizes = keep(join_lookup(placed, boundary.select(*key), key, ["draw"], "left_semi"))
+        sizes = keep(join_lookup(placed, boundary.select(*key), key, ["draw"], "left_semi", stored=True))
         shift -= _BUCKET_BITS
         histogram = _histogram(sizes, shift)
 
