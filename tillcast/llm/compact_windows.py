@@ -51,7 +51,8 @@ def _larger_before(keys: np.ndarray, room: np.ndarray) -> np.ndarray:
     """How many keys in a row, up to `room`, before each key are larger: a descent through doubling range minima."""
     minima = [keys]
     for level in range(int(room.max()).bit_length() - 1):
-        minima.append(np.concatenate([keys[: 1 << level], np.minimum(minima[-1][1 << level :], minima[-1][: -1 << level])]))
+        step, halves = 1 << level, minima[-1]
+        minima.append(np.concatenate([halves[:step], np.minimum(halves[step:], halves[:-step])]))
     before, run = np.arange(len(keys)) - 1, np.zeros(len(keys), np.int64)
     for level, lowest in reversed(list(enumerate(minima))):
         run += ((run + (1 << level) <= room) & (lowest[before - run] > keys)) * (1 << level)

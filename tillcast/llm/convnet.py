@@ -1,4 +1,4 @@
-"""A small convolutional network over bytes, after Kim (2014): embedding, filters of several widths, max pooling, softmax.
+"""A convolutional network over bytes, after Kim (2014): embedding, filters of several widths, max pooling, softmax.
 
 Narrow filters are stored at the widest width with their last taps held at zero, so one matrix product applies all.
 """
@@ -61,7 +61,8 @@ def _head(weights: Weights, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def _patches(weights: Weights, windows: np.ndarray) -> np.ndarray:
     """A view of what the filters see: places x windows x taps."""
     embedded = weights["embedding"].take(windows, axis=0).reshape(len(windows), -1)
-    return sliding_window_view(embedded, len(weights["filters"]), axis=1)[:, :: weights["embedding"].shape[1]].swapaxes(0, 1)
+    all_offsets = sliding_window_view(embedded, len(weights["filters"]), axis=1)
+    return all_offsets[:, :: weights["embedding"].shape[1]].swapaxes(0, 1)
 
 
 def probabilities(weights: Weights, windows: np.ndarray) -> np.ndarray:
@@ -106,7 +107,13 @@ def cut_windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: in
 
 
 def train(
-    texts: list[bytes], labels: np.ndarray, shape: Architecture, steps: int, seed: int, batch: int = 96, rate: float = 0.03
+    texts: list[bytes],
+    labels: np.ndarray,
+    shape: Architecture,
+    steps: int,
+    seed: int,
+    batch: int = 96,
+    rate: float = 0.03,
 ) -> Weights:
     """Fit by Adam on random windows of the texts. Half are cut short, so that the network also learns brief texts."""
     random = np.random.default_rng(seed)

@@ -1,4 +1,4 @@
-"""Identifying documents, and picking some of them out without shuffling the texts of the rest."""
+"""Identifying and sampling documents, and picking some of them out without shuffling the texts of the rest."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.arithmetic import uniform_draw
 from tillcast.session import materialize
 
 # A filter never exceeds this many 64-bit cells, however many keys it holds.
@@ -15,6 +16,8 @@ _MAX_CELLS = 1 << 22
 # A key sets the bits that these six-bit fields of its hash name.
 _BIT_FIELDS = (58, 52, 46, 40)
 
+_EXCERPT_BYTES = 512
+
 
 def doc_id() -> Column:
     """The document's id, as a 64-bit integer."""
@@ -45,6 +48,19 @@ def unique_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(id_and_text(docs).where("doc_id IS NOT NULL"))
 
 
+def sampled_excerpts(docs: DataFrame, label: Column, rate: Column, most: int, seed: int) -> list[tuple[str, bytes]]:
+    """The label and a few hundred bytes from a random place of at most `most` texts, to fit a model on.
+
+    Texts are drawn by their hash at the given rate, so ids and partitions play no part, and copies count once.
+    """
+    data = F.col("text").cast("string").cast("binary")
+    spare = F.greatest(F.length(data) - _EXCERPT_BYTES, F.lit(0))
+    excerpt = F.substring(data, F.pmod(F.xxhash64(data), spare + 1).cast("int") + 1, _EXCERPT_BYTES)
+    drawn = docs.where("text IS NOT NULL").select((uniform_draw(seed, "text") / rate).alias("lot"), label, excerpt)
+    chosen = drawn.where("lot < 1").distinct().orderBy(1, 2).limit(most)
+    return [(name, bytes(content)) for _, name, content in chosen.collect()]
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the rows' own columns has."""
     taken = {column.lower() for column in rows.columns}

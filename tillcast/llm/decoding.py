@@ -15,6 +15,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tillcast.llm.arrays import owners_of
+
 # No stream is inflated beyond this size.
 MAX_INFLATED_BYTES = 1 << 24
 
@@ -40,14 +42,24 @@ _UTF16 = re.compile(rb"(?:[\x09-\x7E]\x00){8,}[\x09-\x7E]?")
 _INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 _LOOKALIKE_CLASS = f"[{_INVISIBLE}\u00a0\uff01-\uff5e\U0001d400-\U0001d7ff]"
 _LOOKALIKE = re.compile(
-    rb"\xC2[\xA0\xAD]|\xE2\x80[\x8B-\x8D]|\xE2\x81\xA0|\xEF\xBB\xBF|\xEF[\xBC\xBD][\x80-\xBF]|\xF0\x9D[\x90-\x9F][\x80-\xBF]"
+    rb"\xC2[\xA0\xAD]|\xE2\x80[\x8B-\x8D]|\xE2\x81\xA0|\xEF\xBB\xBF"
+    rb"|\xEF[\xBC\xBD][\x80-\xBF]|\xF0\x9D[\x90-\x9F][\x80-\xBF]"
 )
 
 # The first bytes of gzip, zlib, bzip2 and xz streams.
-_COMPRESSED = re.compile(rb"(?P<zlib>\x1F\x8B\x08|\x78[\x01\x5E\x9C\xDA])|(?P<bzip2>BZh[1-9]1AY&SY)|(?P<xz>\xFD7zXZ\x00)")
+_COMPRESSED = re.compile(
+    rb"(?P<zlib>\x1F\x8B\x08|\x78[\x01\x5E\x9C\xDA])|(?P<bzip2>BZh[1-9]1AY&SY)|(?P<xz>\xFD7zXZ\x00)"
+)
+_DECOMPRESSORS = {
+    "deflate": lambda: zlib.decompressobj(-zlib.MAX_WBITS),
+    "zlib": lambda: zlib.decompressobj(zlib.MAX_WBITS | 32),
+    "bzip2": lambda: bz2.BZ2Decompressor(),
+    "xz": lambda: lzma.LZMADecompressor(memlimit=8 * MAX_INFLATED_BYTES),
+}
 
 # RE2 for texts in which a decoder may find something. Compressed data is never valid text, so it needs no hint.
-HINT = "|".join([*(pattern.pattern.decode() for pattern in (_PERCENT, _ESCAPE, _ENTITY)), r"[\w+/-]{20}|\x00", _LOOKALIKE_CLASS])
+_ESCAPE_HINTS = [pattern.pattern.decode() for pattern in (_PERCENT, _ESCAPE, _ENTITY)]
+HINT = "|".join([*_ESCAPE_HINTS, r"[\w+/-]{20}", r"\x00", _LOOKALIKE_CLASS])
 
 
 def _from_percent(escape: bytes) -> bytes:
@@ -76,19 +88,17 @@ def _lines_with(pattern: re.Pattern, data: bytes) -> Iterator[tuple[int, int]]:
         yield data.rfind(b"\n", 0, found.start()) + 1, end
 
 
-def _replaced(trigger: re.Pattern, escapes: re.Pattern, replace: Callable[[bytes], bytes], data: bytes) -> Iterator[Decoded]:
+def _replaced(trigger: re.Pattern, escapes: re.Pattern, replace: Callable, data: bytes) -> Iterator[Decoded]:
     """Every line that holds the trigger, with its escapes replaced. A secret may be only partly escaped."""
     for start, end in _lines_with(trigger, data):
-        pieces, starts, ends, reached = [], [], [], start
-        for escape in escapes.finditer(data, start, end):
+        line, pieces, reached = data[start:end], [], 0
+        copies, ends = np.ones(len(line), np.int8), np.arange(1, len(line) + 1)
+        for escape in escapes.finditer(line):
             plain, (low, high) = replace(escape[0]), escape.span()
-            pieces += [data[reached:low], plain]
-            starts += [*range(reached, low), *[low] * len(plain)]
-            ends += [*range(reached + 1, low + 1), *[high] * len(plain)]
-            reached = high
-        rest = np.arange(reached, end)
-        line = b"".join(pieces) + data[reached:end]
-        yield Decoded(line, np.concatenate([np.array(starts, int), rest]), np.concatenate([np.array(ends, int), rest + 1]))
+            pieces += [line[reached:low], plain]
+            copies[low], copies[low + 1 : high], ends[low], reached = len(plain), 0, high, high
+        origins = owners_of(copies)
+        yield Decoded(b"".join(pieces) + line[reached:], start + origins, start + ends[origins])
 
 
 def _from_base64(data: bytes) -> Iterator[Decoded]:
@@ -119,10 +129,7 @@ def _from_utf16(data: bytes) -> Iterator[Decoded]:
 def _inflated(data: bytes) -> Iterator[Decoded]:
     """Streams that announce themselves anywhere in the data, and the data as one bare deflate stream."""
     for kind, start in [("deflate", 0), *((found.lastgroup, found.start()) for found in _COMPRESSED.finditer(data))]:
-        if kind in ("deflate", "zlib"):
-            stream = zlib.decompressobj(-zlib.MAX_WBITS if kind == "deflate" else zlib.MAX_WBITS | 32)
-        else:
-            stream = bz2.BZ2Decompressor() if kind == "bzip2" else lzma.LZMADecompressor(memlimit=8 * MAX_INFLATED_BYTES)
+        stream = _DECOMPRESSORS[kind]()
         try:
             plain = stream.decompress(memoryview(data)[start:], MAX_INFLATED_BYTES)
         except (zlib.error, lzma.LZMAError, OSError):

@@ -92,7 +92,8 @@ def _cut_pieces(surprisals: Broadcast, rare_bits: float, shortest: int, keys: pa
     pieces = np.where(words.counts >= shortest, 1 + -(-overhang // _PIECE_STEP), 0)
     item, number = owners_of(pieces), ranges(0, pieces)
     lengths = np.minimum(words.counts[item], _PIECE_WORDS)
-    hashes = words.hashes[ranges(offsets_of(words.counts)[item] + np.minimum(number * _PIECE_STEP, overhang[item]), lengths)]
+    starts = offsets_of(words.counts)[item] + np.minimum(number * _PIECE_STEP, overhang[item])
+    hashes = words.hashes[ranges(starts, lengths)]
 
     piece, places = owners_of(lengths), np.arange(len(hashes))
     room = offsets_of(lengths)[piece + 1] - places
@@ -131,7 +132,9 @@ def _cut_passages(seed_filter: Broadcast, ids: pa.Array, keys: pa.Array, texts:
     return ids.take(doc), keys.take(doc), stretch, start, passage_words, passage_seeds
 
 
-def _align(ids: pa.Array, keys: pa.Array, items: pa.Array, firsts: pa.Array, pieces: pa.Array, passages: pa.Array) -> tuple:
+def _align(
+    ids: pa.Array, keys: pa.Array, items: pa.Array, firsts: pa.Array, pieces: pa.Array, passages: pa.Array
+) -> tuple:
     pieces, passages = split_lists(pieces), split_lists(passages)
     groups = [slice(at, at + _PAIRS_AT_ONCE) for at in range(0, len(pieces), _PAIRS_AT_ONCE)]
     score, start, end = np.concatenate([smith_waterman(pieces[group], passages[group]) for group in groups], axis=1)
@@ -144,9 +147,10 @@ def _seed_join(passages: DataFrame, pieces: DataFrame) -> DataFrame:
     passages = passages.withColumn("id_hash", F.xxhash64("doc_id"))
     hits = passages.select(*passage, F.explode(F.array_distinct("seeds")).alias("seed"))
     seeds = pieces.select(*piece, F.explode(F.array_distinct("seeds")).alias("seed"))
-    pairs = join_lookup(hits, seeds, ["seed"], passage).select(*passage, *piece).distinct()
-    with_pieces = join_lookup(pairs, pieces.drop("seeds"), piece, passage)
-    return with_pieces.join(passages.drop("seeds"), passage)
+    pairs = join_lookup(hits, seeds, ["seed"], passage, stored=True).select(*passage, *piece).distinct()
+    with_pieces = join_lookup(pairs, pieces.drop("seeds"), piece, passage, stored=True)
+    with_words = with_pieces.join(passages, passage)
+    return with_words.select("doc_id", "text_hash", "item_hash", "first_word", "item_words", "words")
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
@@ -173,13 +177,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
 
         seeds = HashFilter(pieces.select(F.explode("seeds").alias("seed")), F.col("seed"), bits_per_key=256)
         passages = keep(map_batches(texts, partial(_cut_passages, context.broadcast(seeds.to_numpy())), _PASSAGES))
-        pairs = _seed_join(passages, pieces).select("doc_id", "text_hash", "item_hash", "first_word", "item_words", "words")
-        aligned = map_batches(pairs, _align, _ALIGNMENTS).where(F.col("score") >= evidence.needed_score(F.col("length")))
+        aligned = map_batches(_seed_join(passages, pieces), _align, _ALIGNMENTS)
+        sufficient = aligned.where(F.col("score") >= evidence.needed_score(F.col("length")))
 
         similarity = (F.col("score") / (MATCH * F.col("length"))).alias("similarity")
         best = F.max(F.struct("score", similarity, "first_word", "end_word")).alias("best")
-        found = keep(aligned.groupBy("doc_id", "text_hash", "item_hash").agg(best))
-        named = join_lookup(found, items.drop("text"), ["item_hash"], ["doc_id", "text_hash"])
+        found = keep(sufficient.groupBy("doc_id", "text_hash", "item_hash").agg(best))
+        named = join_lookup(found, items.drop("text"), ["item_hash"], ["doc_id", "text_hash"], stored=True)
         return staged(named.select("doc_id", "item_id", "best.*"))
 
 

@@ -6,6 +6,7 @@ batches of fixed-length windows, in one pass without a shuffle.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,13 +18,12 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import offsets_of, owners_of, ranges
 from tillcast.llm.convnet import Architecture, Weights, cut_windows, probabilities, train
-from tillcast.llm.corpus import free_name
+from tillcast.llm.corpus import free_name, sampled_excerpts
 from tillcast.llm.texts import batch_function, text_bytes, text_slices
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
-_EXCERPT_BYTES = 512
 _MAX_LANGUAGES = 2000
 
 
@@ -37,19 +37,14 @@ class LanguageModel:
 
 
 def _sample(docs: DataFrame, max_docs: int, seed: int) -> list[tuple[str, bytes]]:
-    """One excerpt from a random place of at most `max_docs` documents, drawn equally from each language."""
-    labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).where("lang IS NOT NULL")
-    counts = dict(labelled.groupBy("lang").count().orderBy("lang").limit(_MAX_LANGUAGES + 1).collect())
+    """Languages and excerpts of at most `max_docs` documents, drawn equally from each language."""
+    lang = F.col("lang").cast("string")
+    counts = dict(docs.where(lang.isNotNull()).groupBy(lang).count().take(_MAX_LANGUAGES + 1))
     if len(counts) > _MAX_LANGUAGES:
         raise ValueError(f"The lang column has more than {_MAX_LANGUAGES} values, so it does not name languages.")
-    if not counts:
-        return []
-    rates = F.create_map(*[F.lit(part) for lang, rows in counts.items() for part in (lang, max_docs / len(counts) / rows)])
-    lot, data = F.xxhash64("text", F.lit(seed)), F.col("text").cast("binary")
-    start = F.pmod(lot, F.greatest(F.length(data) - _EXCERPT_BYTES, F.lit(0)) + 1).cast("int") + 1
-    drawn = labelled.where((F.shiftrightunsigned(lot, 11) / float(1 << 53) < rates[F.col("lang")]) & F.col("text").rlike(_LETTER))
-    excerpts = drawn.select(lot.alias("lot"), "lang", F.substring(data, start, _EXCERPT_BYTES).alias("excerpt"))
-    return [(row.lang, bytes(row.excerpt)) for row in excerpts.orderBy("lot", "lang").limit(max_docs).collect()]
+    rates = {name: max_docs / len(counts) / rows for name, rows in counts.items()}
+    rate = F.from_json(F.lit(json.dumps(rates)), "map<string, double>")[lang]
+    return sampled_excerpts(docs.where(F.col("text").rlike(_LETTER)), lang, rate, max_docs, seed)
 
 
 def fit_language_model(

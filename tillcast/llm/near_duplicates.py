@@ -42,6 +42,8 @@ from tillcast.operators.joins import join_lookup
 from tillcast.session import Stager, staged, staging
 
 _SKETCHES = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>, parity binary"
+_PAIRS = "a long, b long"
+
 _PARTNERS_DRAWN = 3
 # A longer document takes up several places in a block, which bounds a block's bytes as well as its members.
 _SHINGLES_PER_PLACE = 50_000
@@ -105,7 +107,7 @@ def _drawn_pairs(members: DataFrame, similarity: Fraction, block_size: int) -> D
     """For each set, a few random partners that share a block with it and may be similar."""
     block = F.expr(f"pmod(xxhash64(bucket, doc_id), ceil(members * places / {block_size}))")
     placed = members.withColumns({"component_id": F.col("doc_id"), "block": block, "tile": block})
-    drawn = map_batches(_tiles(placed).select("members"), partial(_draw_partners, similarity), "a long, b long, lot long")
+    drawn = map_batches(_tiles(placed).select("members"), partial(_draw_partners, similarity), f"{_PAIRS}, lot long")
     ranked = drawn.withColumn("rank", F.dense_rank().over(Window.partitionBy("a").orderBy("lot")))
     return ranked.where(F.col("rank") <= _PARTNERS_DRAWN)
 
@@ -143,7 +145,7 @@ def _open_pairs(members: DataFrame, similarity: Fraction, block_size: int) -> Da
         .withColumn("tile", F.expr("array(least(block, other), greatest(block, other))"))
     )
     tiles = _tiles(placed).selectExpr("members", "tile[0] = tile[1] AS one_block")
-    return map_batches(tiles, partial(_list_open_pairs, similarity), "a long, b long")
+    return map_batches(tiles, partial(_list_open_pairs, similarity), _PAIRS)
 
 
 def _list_shingles(width: int, ids: pa.Array, texts: pa.Array) -> tuple:
@@ -167,7 +169,7 @@ def _confirmed(candidates: DataFrame, texts: DataFrame, width: int, similarity:
     involved, _ = split_by_ids(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     sets = keep(map_batches(involved, partial(_list_shingles, width), "doc_id long, shingles array<long>"))
     compared = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
-    return map_batches(compared.select("a", "b", "a_set", "b_set"), partial(_keep_similar, similarity), "a long, b long")
+    return map_batches(compared.select("a", "b", "a_set", "b_set"), partial(_keep_similar, similarity), _PAIRS)
 
 
 def near_duplicates(

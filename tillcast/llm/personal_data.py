@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import offsets_of, run_starts
+from tillcast.llm.corpus import sampled_excerpts
 from tillcast.llm.semi_crf import Batch, Weights, best_segmentation, segment_scores, train, worth_decoding
 from tillcast.llm.span_features import WORD_CLASSES, candidates, features, tokenize
 from tillcast.llm.spans import PATTERN, Span, scanned
@@ -34,7 +35,8 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 _TRIGGER = re.compile(
-    r"[0-9@]+|[A-ZÀ-Þ][a-zß-ÿ]{1,30} [A-ZÀ-Þ][a-zß-ÿ.]|[ (\[]dot[ )\]]|" + f"(?:{'|'.join(WORD_CLASSES['title'])})\\. [A-ZÀ-Þ]"
+    r"[0-9@]+|[ (\[]dot[ )\]]|[A-ZÀ-Þ][a-zß-ÿ]{1,30} [A-ZÀ-Þ][a-zß-ÿ.]"
+    rf"|(?:{'|'.join(WORD_CLASSES['title'])})\. [A-ZÀ-Þ]"
 )
 # Characters read on both sides of a trigger. A long stretch is scored in parts, each with this much overlap.
 _CONTEXT = 64
@@ -42,7 +44,6 @@ _OVERLAP = 512
 _CHARACTERS_AT_ONCE = 1 << 14
 
 _EXAMPLES_PER_STEP = 32
-_EXCERPT_CHARACTERS = 400
 
 
 def _digits(text: str) -> list[int]:
@@ -52,7 +53,8 @@ def _digits(text: str) -> list[int]:
 def _is_card(text: str) -> bool:
     """Whether it has 12 to 19 digits that pass the Luhn check."""
     digits = _digits(text)
-    return 12 <= len(digits) <= 19 and (sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])) % 10 == 0
+    doubled = [sum(divmod(2 * digit, 10)) for digit in digits[-2::-2]]
+    return 12 <= len(digits) <= 19 and sum(digits[::-2] + doubled) % 10 == 0
 
 
 def _is_ip(text: str) -> bool:
@@ -91,17 +93,15 @@ def _training_batch(examples: Sequence[Example]) -> Batch:
 
 def fit_tagger(examples: Sequence[Example], epochs: int = 2) -> Weights:
     """Train on short labelled lines, in their order. Entities are of `TAGGED_KINDS`, and at most 16 tokens long."""
-    steps = [_training_batch(examples[at : at + _EXAMPLES_PER_STEP]) for at in range(0, len(examples), _EXAMPLES_PER_STEP)]
+    starts = range(0, len(examples), _EXAMPLES_PER_STEP)
+    steps = [_training_batch(examples[start : start + _EXAMPLES_PER_STEP]) for start in starts]
     return train([step for step in steps if len(step.truth)], len(TAGGED_KINDS), epochs)
 
 
 def bootstrap_tagger(docs: DataFrame, max_docs: int = 500, examples: int = 5000, seed: int = 0) -> Weights:
     """Train on `made_up_examples` in prose from excerpts of at most `max_docs` documents, chosen by hash."""
-    text = F.col("text").cast("string")
-    lot = F.xxhash64(text, F.lit(seed))
-    start = F.pmod(lot, F.greatest(F.length(text) - _EXCERPT_CHARACTERS, F.lit(0)) + 1).cast("int") + 1
-    excerpts = docs.where(text.isNotNull()).select(lot.alias("lot"), F.substring(text, start, _EXCERPT_CHARACTERS))
-    prose = [excerpt for _, excerpt in excerpts.orderBy("lot").limit(max_docs).collect()]
+    sample = sampled_excerpts(docs, F.lit("prose"), F.lit(max_docs / max(docs.count(), 1)), max_docs, seed)
+    prose = [excerpt.decode(errors="ignore") for _, excerpt in sample]
     return fit_tagger(made_up_examples(prose, examples, seed))
 
 
@@ -120,7 +120,8 @@ def _stretches(text: str) -> Iterator[tuple[int, int, int, int]]:
 
 def tag(texts: Sequence[str], weights: Weights) -> list[list[Span]]:
     """The entities on the best segmentation of each text."""
-    stretches = np.array([(number, *part) for number, text in enumerate(texts) for part in _stretches(text)], int).reshape(-1, 5)
+    listed = [(number, *part) for number, text in enumerate(texts) for part in _stretches(text)]
+    stretches = np.array(listed, int).reshape(-1, 5)
     cuts = np.flatnonzero(run_starts(offsets_of(stretches[:, 2] - stretches[:, 1])[:-1] // _CHARACTERS_AT_ONCE))
     entities: list[list[tuple]] = [[] for _ in texts]
     for group in np.split(stretches, cuts[1:]):

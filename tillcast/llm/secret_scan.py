@@ -24,9 +24,11 @@ from tillcast.llm.spans import PATTERN, Span, scanned
 from tillcast.llm.texts import code_point_offsets
 from tillcast.models.batches import list_lengths
 
+_ASSIGNMENT = rb"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
 # Per kind: the pattern, the group whose length counts and the shortest that it may be.
 _DETECTORS = {
-    "assign": (re.compile(rb"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 2, 12),
+    "assign": (re.compile(_ASSIGNMENT), 2, 12),
     "access": (re.compile(rb"AKIA[A-Z0-9]+"), 0, 18),
     "hex": (re.compile(rb"[0-9a-f]{16,}"), 0, 16),
 }
@@ -53,7 +55,9 @@ class _Layer(NamedTuple):
 
 def _detect(layer: _Layer) -> Iterator[Span]:
     for kind, (pattern, group, shortest) in _DETECTORS.items():
-        yield from (layer.span(kind, *found.span()) for found in pattern.finditer(layer.data) if len(found[group]) >= shortest)
+        for found in pattern.finditer(layer.data):
+            if len(found[group]) >= shortest:
+                yield layer.span(kind, *found.span())
 
 
 def _inner_layers(layer: _Layer) -> Iterator[_Layer]:
@@ -67,7 +71,8 @@ def _inner_layers(layer: _Layer) -> Iterator[_Layer]:
 def _without_repeats(spans: list[Span]) -> list[Span]:
     """Plain matches, and those decoded finds that no other of their kind already covers."""
     kept, reached = [], {}
-    for span in sorted(spans, key=lambda span: (span.start, -span.end, span.found_by != PATTERN, span.found_by.count(">"))):
+    plainest_first = sorted(spans, key=lambda span: (span.found_by != PATTERN, span.found_by.count(">")))
+    for span in sorted(plainest_first, key=lambda span: (span.start, -span.end)):
         if span.found_by == PATTERN or span.end > reached.get(span.kind, 0):
             kept.append(span)
             reached[span.kind] = max(span.end, reached.get(span.kind, 0))

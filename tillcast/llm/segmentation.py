@@ -8,6 +8,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.operators.ranks import lowest_rows
+from tillcast.session import staging
+
 LONGEST_WORD = 24
 
 # A word that is known to exist is taken to be at least this probable, and an unknown one at most, less a factor of
@@ -22,7 +25,8 @@ def fit_word_costs(texts: DataFrame, known_words: Iterable[str] = (), vocabulary
     words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z\x80-\uffff]+"), 0)).alias("word"))
     spellings = words.groupBy("word").count().where(F.col("word").rlike(f"^[A-Za-z]{{1,{LONGEST_WORD}}}\\z"))
     counted = spellings.groupBy(F.lower("word").alias("word")).agg(F.sum("count").alias("count"))
-    commonest = counted.orderBy(F.desc("count"), "word").limit(vocabulary).toArrow().to_pydict()
+    with staging(texts.sparkSession) as keep:
+        commonest = lowest_rows(keep(counted), [-F.col("count"), F.xxhash64("word")], vocabulary).toArrow().to_pydict()
     total = sum(commonest["count"])
     chances = {word: count / total for word, count in zip(commonest["word"], commonest["count"])}
     chances |= {word: max(chances.get(word, 0), _KNOWN_WORD_FLOOR) for word in known_words}

@@ -61,12 +61,13 @@ def marginals(batch: Batch, scores: np.ndarray, transitions: np.ndarray) -> tupl
         backward[place] = entered[place] @ steps.T + backward[place + 1, :, types:]
 
     before = forward[:places] / backward[0, :, types:]
-    chances = (before @ steps)[batch.start, batch.sequence] * own * backward[batch.start + batch.length, batch.sequence, :types]
+    after = backward[batch.start + batch.length, batch.sequence, :types]
+    chances = (before @ steps)[batch.start, batch.sequence] * own * after
     return chances, np.einsum("psa,psb->ab", before, entered) * steps
 
 
 def _true_transitions(batch: Batch, types: int) -> np.ndarray:
-    entities = [(batch.sequence[at], batch.start[at], batch.length[at], batch.truth[at]) for at in np.flatnonzero(batch.truth >= 0)]
+    entities = np.stack([batch.sequence, batch.start, batch.length, batch.truth], axis=1)[batch.truth >= 0].tolist()
     ending = {(sequence, start + length): kind for sequence, start, length, kind in entities}
     counts = np.zeros((types + 1, types))
     for sequence, start, _, kind in entities:
@@ -95,12 +96,12 @@ def train(batches: Sequence[Batch], types: int, epochs: int, rate: float = 0.5)
 
 
 def worth_decoding(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The candidates and types that could beat outside tokens even with the best transitions. No other can be chosen."""
+    """The candidates and types that beat outside tokens given the best transitions. No other can be chosen."""
     gain = transitions.max(axis=0) + np.maximum(transitions[:-1] - transitions[-1], 0).max(axis=1)
     return np.nonzero(scores + gain > 0)
 
 
-def best_segmentation(entities: Sequence[tuple[int, int, int, float]], transitions: np.ndarray) -> list[tuple[int, int, int]]:
+def best_segmentation(entities: Sequence[tuple], transitions: np.ndarray) -> list[tuple[int, int, int]]:
     """Viterbi over entities given as start, end, type and score: the start, end and type of those on the best path."""
     starting, outside = defaultdict(list), len(transitions) - 1
     for entity in entities:

@@ -42,7 +42,11 @@ def _range_of(key: Column, splitters: Sequence[Row]) -> Column:
     """The number of splitters up to a key, by binary search."""
     bounds = _constants([splitter.asDict() for splitter in splitters], _KEY_TYPE)
     steps = _constants([1 << power for power in reversed(range(len(splitters).bit_length()))], "int")
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) <= key, at + step).otherwise(at))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _measure(keys: DataFrame, splitters: Sequence[Row]) -> list[Row]:
@@ -144,5 +148,5 @@ def assign_shards(docs: DataFrame, shards: int = 8, ranges_per_shard: int = 128)
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int = 8) -> None:
-    """Write the result of `assign_shards` to a new Parquet folder, with a subfolder per shard and files in slot order."""
+    """Write the rows of `assign_shards` to a new Parquet folder: a subfolder per shard, with files in slot order."""
     assign_shards(docs, shards).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)

@@ -17,10 +17,13 @@ LONGEST_ENTITY = 16
 
 # Capitalised words that the tagger knows by their class: common given names, forms of address, kinds of street, months.
 WORD_CLASSES = {
-    "given": """Ahmed Alice Ana Andrew Anna Barbara Bob Camille Carlos Carmen Charles Claire Daniel David Elena Elizabeth
+    "given": """
+        Ahmed Alice Ana Andrew Anna Barbara Bob Camille Carlos Carmen Charles Claire Daniel David Elena Elizabeth
         Emily Emma Fatima George Hans Ivan Jacques James Jane Javier Jean Jennifer Jessica John José Joseph Juan Julia
-        Karen Klaus Laura Linda Lisa Lucas Luis Maria Marie Mark Mary Michael Miguel Mohammed Olivia Patricia Paul Pedro
-        Peter Pierre Priya Richard Robert Sabine Sarah Sofia Sophie Stefan Susan Thomas Wei William Wolfgang Yuki""".split(),
+        Karen Klaus Laura Linda Lisa Lucas Luis Maria Marie Mark Mary Michael Miguel Mohammed Olivia Patricia Paul
+        Pedro Peter Pierre Priya Richard Robert Sabine Sarah Sofia Sophie Stefan Susan Thomas Wei William Wolfgang
+        Yuki
+    """.split(),
     "title": "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora".split(),
     "street": "Street St Road Rd Avenue Ave Lane Drive Boulevard Blvd Court Square Terrace".split(),
     "month": "January February March April May June July August September October November December".split(),

@@ -16,7 +16,7 @@ from tillcast.llm.corpus import doc_id
 from tillcast.llm.texts import batch_function
 
 _SPANS = "array<struct<kind: string, start: long, end: long, found_by: string>>"
-_ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "found_by": pa.string()}))
+_ARROW_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "found_by": pa.string()})
 
 PATTERN = "pattern"
 
@@ -30,15 +30,18 @@ class Span(NamedTuple):
     found_by: str
 
 
-def _scan_batch(find: Callable[[list[str]], list[list[Span]]], hint: str, kinds: Sequence[str], texts: pa.Array) -> pa.Array:
+Finder = Callable[[list[str]], list[list[Span]]]
+
+
+def _scan_batch(find: Finder, hint: str, kinds: Sequence[str], texts: pa.Array) -> pa.Array:
     hinted = np.flatnonzero(pc.match_substring_regex(texts, hint).fill_null(False))
     spans: list[list[Span]] = [[]] * len(texts)
     for row, found in zip(hinted, find(texts.take(hinted).to_pylist())):
         spans[row] = sorted(found, key=lambda span: (span.start, kinds.index(span.kind), span.end))
-    return pa.array(spans, _ARROW_SPANS)
+    return pa.array(spans, pa.list_(_ARROW_SPAN))
 
 
-def scanned(find: Callable[[list[str]], list[list[Span]]], hint: str, kinds: Sequence[str]) -> Column:
+def scanned(find: Finder, hint: str, kinds: Sequence[str]) -> Column:
     """The spans that `find` gives each `text`, by start and then by kind. Texts without the RE2 `hint` have none."""
     return batch_function(partial(_scan_batch, find, hint, kinds), _SPANS)(F.col("text").cast("string"))
 
@@ -73,6 +76,6 @@ def _mask_batch(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """Scanned rows with each of their `spans` in `text` replaced by its kind, as in "[EMAIL]". Overlaps get one mask."""
+    """Scanned rows with each of their `spans` in `text` replaced by its kind, as in "[EMAIL]". Overlaps get one."""
     mask = batch_function(_mask_batch, "string")
     return docs.withColumn("text", mask(F.col("text").cast("string"), "spans")).drop("spans")

@@ -12,43 +12,70 @@ from typing import NamedTuple
 
 from tillcast.llm.span_features import CUES, WORD_CLASSES
 
-# How each kind is written. The entity stands between « and », # is a digit, and <...> is drawn by `_filler`.
+# How each kind is written, and under None what only looks like one. The entity stands between « and », # is a digit,
+# and <...> is drawn by `_filler`.
 _FORMS = {
-    "email": """«<word>.##@<word>#.<word>.<domain>» | «<word>@<word>.<domain>» | «<word> at <word> dot <domain>»
-        | «<word>.<word> at <word> dot <domain>» | «<word> dot <word> at <word> dot <domain>» | «<word> @ <word>.<domain>»
-        | «<word> [at] <word> [dot] <domain>» | «<word>.<word> [at] <word> [dot] <domain>» | «<word>[at]<word>.<domain>»
-        | «<word> (at) <word> (dot) <domain>» | «<word>(at)<word>.<domain>»""",
-    "ip": """«<byte>.<byte>.<byte>.<byte>» | «<byte>.<byte>.<byte>.<byte>»:#### | «<hex>:<hex>::<hex>:<hex>»
-        | «<hex>:<hex>:<hex>:<hex>:<hex>:<hex>:<hex>:<hex>»""",
-    "card": "«################» | «#### #### #### ####» | «####-####-####-####» | «####.####.####.####» | «#### ###### #####»",
-    "phone": """«+# (###) ###-####» | «+## ## #### ####» | «+#-###-###-####» | «(###) ###-####» | «###-###-####»
-        | «###.###.####» | «#-###-###-####» | <phone> «(###) ###-####» | <phone>: «###-###-####» | <phone> «### ### ####»
-        | <phone>: «##########» | <phone> «## ## ## ## ##» | <phone> <word> «###-####» | <phone>: «#### #######»""",
-    "name": """«<given> <Word>» | «<given> <Word>» | «<given> <initial>. <Word>» | «<given> <given> <Word>» | <title>. «<Word>»
-        | <title> «<Word>» | <title>. «<given> <Word>» | <title>. «<Word> <Word>» | <name> «<Word> <Word>»
-        | <name>: «<Word> <Word>» | <name> <word> «<Word> <Word>» | <name> <word> «<given> <Word>» | <name> «<given> <Word>»""",
-    "address": """«<byte> <Word> <street>» | «#### <Word> <street>» | «<byte> <Word> <Word> <street>»
-        | «<byte> <Word> <street>, <Word>, <initial><initial> #####» | «#### <Word> <street>, <Word> #####»""",
-    "id": "«###-##-####» | <id>: «###-##-####» | <id> «#########» | <id> <word> «<initial>########» | <id> «### ## ####»",
-    "birthdate": """<birthdate> <word> «##/##/####» | <birthdate>: «####-##-##» | <birthdate> «##.##.####»
-        | <birthdate> <word> «<month> <day>, ####» | <birthdate> <word> «<day> <month> ####»""",
-    "iban": """«<initial><initial>## #### #### #### #### ##» | «<initial><initial>## #### #### #### #### ####»
-        | «<initial><initial>## <WORD> #### #### #### ##» | «<initial><initial>####################»""",
-    None: """# | ## | ### | #### | ##### | ###### | ######## | ########## | ############# | #.# | #.##.# | ##.## | $###.## | ##%
-        | #,### | #,###,### | ###,###,### | ####-#### | ##-## | ### ### | #### #### | ## ## ## | ##:## | ##:##:## | (####) | [##]
-        | ####-##-## | ##/##/#### | ##.##.#### | <month> <day>, #### | <day> <month> #### | #.#.####.### | ####.###.###.###
-        | <other> #.#.#.# | <other> ######### | <other> ###-#-##-######-# | <other> #. | <other> <word> ###-####
-        | <hex><hex><hex><hex><hex><hex><hex><hex><hex><hex> | <word> = "<hex><hex><hex><hex><hex><hex><hex><hex>"
-        | <WORD>## | <WORD> <WORD>-<WORD> #.# | <WORD>#<WORD>###<WORD>#####<WORD>##########<WORD>#########
-        | <Word> <Word> | <Word> <Word> | <Word> <Word> <Word> | <WORD> <Word> <Word> <Word>, | <Word> <Word>, <Word> #.#
-        | #### <Word> <Word> | ## <Word> | <Word>. <Word> | <street> <Word> | <street>. <Word> | <Word> <street> | <given>
+    "email": """
+        «<word>.##@<word>#.<word>.<domain>» | «<word>@<word>.<domain>» | «<word> at <word> dot <domain>»
+        | «<word>.<word> at <word> dot <domain>» | «<word> dot <word> at <word> dot <domain>»
+        | «<word> @ <word>.<domain>» | «<word> [at] <word> [dot] <domain>»
+        | «<word>.<word> [at] <word> [dot] <domain>» | «<word>[at]<word>.<domain>»
+        | «<word> (at) <word> (dot) <domain>» | «<word>(at)<word>.<domain>»
+    """,
+    "ip": """
+        «<byte>.<byte>.<byte>.<byte>» | «<byte>.<byte>.<byte>.<byte>»:#### | «<hex>:<hex>::<hex>:<hex>»
+        | «<hex>:<hex>:<hex>:<hex>:<hex>:<hex>:<hex>:<hex>»
+    """,
+    "card": """
+        «################» | «#### #### #### ####» | «####-####-####-####» | «####.####.####.####»
+        | «#### ###### #####»
+    """,
+    "phone": """
+        «+# (###) ###-####» | «+## ## #### ####» | «+#-###-###-####» | «(###) ###-####» | «###-###-####»
+        | «###.###.####» | «#-###-###-####» | <phone> «(###) ###-####» | <phone>: «###-###-####»
+        | <phone> «### ### ####» | <phone>: «##########» | <phone> «## ## ## ## ##» | <phone> <word> «###-####»
+        | <phone>: «#### #######»
+    """,
+    "name": """
+        «<given> <Word>» | «<given> <Word>» | «<given> <initial>. <Word>» | «<given> <given> <Word>»
+        | <title>. «<Word>» | <title> «<Word>» | <title>. «<given> <Word>» | <title>. «<Word> <Word>»
+        | <name> «<Word> <Word>» | <name>: «<Word> <Word>» | <name> <word> «<Word> <Word>»
+        | <name> <word> «<given> <Word>» | <name> «<given> <Word>»
+    """,
+    "address": """
+        «<byte> <Word> <street>» | «#### <Word> <street>» | «<byte> <Word> <Word> <street>»
+        | «<byte> <Word> <street>, <Word>, <initial><initial> #####» | «#### <Word> <street>, <Word> #####»
+    """,
+    "id": """
+        «###-##-####» | <id>: «###-##-####» | <id> «#########» | <id> <word> «<initial>########» | <id> «### ## ####»
+    """,
+    "birthdate": """
+        <birthdate> <word> «##/##/####» | <birthdate>: «####-##-##» | <birthdate> «##.##.####»
+        | <birthdate> <word> «<month> <day>, ####» | <birthdate> <word> «<day> <month> ####»
+    """,
+    "iban": """
+        «<initial><initial>## #### #### #### #### ##» | «<initial><initial>## #### #### #### #### ####»
+        | «<initial><initial>## <WORD> #### #### #### ##» | «<initial><initial>####################»
+    """,
+    None: """
+        # | ## | ### | #### | ##### | ###### | ######## | ########## | ############# | #.# | #.##.# | ##.## | $###.##
+        | ##% | #,### | #,###,### | ###,###,### | ####-#### | ##-## | ### ### | #### #### | ## ## ## | ##:##
+        | ##:##:## | (####) | [##] | ####-##-## | ##/##/#### | ##.##.#### | <month> <day>, #### | <day> <month> ####
+        | #.#.####.### | ####.###.###.### | <other> #.#.#.# | <other> ######### | <other> ###-#-##-######-#
+        | <other> #. | <other> <word> ###-#### | <hex><hex><hex><hex><hex><hex><hex><hex><hex><hex>
+        | <word> = "<hex><hex><hex><hex><hex><hex><hex><hex>" | <WORD>## | <WORD> <WORD>-<WORD> #.#
+        | <WORD>#<WORD>###<WORD>#####<WORD>##########<WORD>######### | <Word> <Word> | <Word> <Word>
+        | <Word> <Word> <Word> | <WORD> <Word> <Word> <Word>, | <Word> <Word>, <Word> #.# | #### <Word> <Word>
+        | ## <Word> | <Word>. <Word> | <street> <Word> | <street>. <Word> | <Word> <street> | <given>
         | <name> <word> <Word> | <phone> <word> ## | <birthdate> <word> #### | <word> at <word> | <word> dot <word>
-        | <word> at <word> <word> | @<word> | www.<word>.<domain> | https://<word>.<domain>/<word>/### | # @ $#.##""",
+        | <word> at <word> <word> | @<word> | www.<word>.<domain> | https://<word>.<domain>/<word>/### | # @ $#.##
+    """,
 }
 TAGGED_KINDS = tuple(kind for kind in _FORMS if kind)
 
 # Prose for a corpus that has none of its own to offer.
 _DEFAULT_PROSE = "The report was sent on, and it is now with the rest of them. Nobody knows more about this matter."
+_NOT_PROSE = re.compile(r"[\d@«»]|\S{25}")
 _CONTEXT_WORDS = 4
 
 
@@ -77,7 +104,7 @@ def _filler(slot: str, words: Sequence[str], draw: random.Random) -> str:
 def made_up_examples(prose: Sequence[str], count: int, seed: int = 0) -> list[Example]:
     """Examples of which half hold an entity. Snippets come from the `prose` that has no digit or @ of its own."""
     draw = random.Random(seed)
-    stream = [word for text in (*prose, _DEFAULT_PROSE) for word in text.split() if not re.search(r"[\d@«»]|\S{25}", word)]
+    stream = [word for text in (*prose, _DEFAULT_PROSE) for word in text.split() if not _NOT_PROSE.search(word)]
     words = [word for word in stream if word.isalpha() and len(word) > 1]
     forms = {kind: [form.strip() for form in listed.split("|")] for kind, listed in _FORMS.items()}
 

@@ -70,7 +70,8 @@ def _with_tokens(parts: DataFrame, word_costs: dict[str, float]) -> DataFrame:
 
 
 def _buckets() -> Column:
-    return F.transform(F.concat("host_words", "path_words"), lambda word: F.pmod(F.xxhash64(word), F.lit(_TOKEN_BUCKETS)))
+    words = F.concat("host_words", "path_words")
+    return F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(_TOKEN_BUCKETS)))
 
 
 def _fit(examples: DataFrame, word_costs: dict[str, float]) -> UrlClassifier:
@@ -90,7 +91,8 @@ def _fit(examples: DataFrame, word_costs: dict[str, float]) -> UrlClassifier:
 
 def fit_url_classifier(labelled: DataFrame, word_costs: dict[str, float]) -> UrlClassifier:
     """Fit on every row with a `url` and a boolean `blocked`. Rows without a label are passed over."""
-    return _fit(_with_tokens(labelled.where("blocked IS NOT NULL").select(*_url_parts(), "blocked"), word_costs), word_costs)
+    parts = labelled.where("blocked IS NOT NULL").select(*_url_parts(), "blocked")
+    return _fit(_with_tokens(parts, word_costs), word_costs)
 
 
 def bootstrap_url_classifier(pages: DataFrame, unwanted_words: Sequence[str] = UNWANTED_WORDS) -> UrlClassifier:
@@ -116,10 +118,14 @@ def rule_table(spark: SparkSession, allow: Sequence[str] = (), block: Sequence[s
 def _longest_rules(parts: DataFrame, rules: DataFrame) -> DataFrame:
     """`rule` and its `ruling` for every distinct host and path that one fits. Either table may be of any size."""
     usable = rules.where("rule IS NOT NULL AND verdict IN ('allow', 'block')").selectExpr(
-        "rule", "verdict AS ruling", "substring_index(rule, '/', 1) AS domain", "substring(rule, length(domain) + 1) AS prefix"
+        "rule",
+        "verdict AS ruling",
+        "substring_index(rule, '/', 1) AS domain",
+        "regexp_extract(rule, '(?s)/.*', 0) AS prefix",
     )
     (depth,) = usable.agg(F.max(F.regexp_count("domain", F.lit(r"\.")) + 1)).first()
-    domains = F.array_distinct(F.array(*[F.substring_index("host", ".", -labels) for labels in range(1, (depth or 1) + 1)]))
+    suffixes = [F.substring_index("host", ".", -labels) for labels in range(1, (depth or 1) + 1)]
+    domains = F.array_distinct(F.array(*suffixes))
     candidates = parts.select("host", "path").distinct().withColumn("domain", F.explode(domains))
     fitting = join_lookup(candidates, usable, ["domain"], ["host", "path"]).where("startswith(path, prefix)")
     longest = F.max(F.struct(F.length("rule"), F.col("ruling"), F.col("rule"))).alias("longest")
