@@ -35,12 +35,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop all rows of an id, be it null, that holds an item of the folder's `benchmark`. Null and blank texts hold none."""
+    """Drop the documents that hold an item of the folder's `benchmark`, verbatim or edited.
+
+    Rows that share an id, or have none, go together. Null and blank texts hold no item.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row up to twice, or not at all, so that the sources meet their weights. A null source is one of them."""
+    """Take each row up to twice, or not at all, so that the sources meet their weights.
+
+    A null source is one of them, a null text weighs nothing, and rows that share an id are taken alike.
+    """
     return mixed_documents(docs, repeating_weights(docs, SOURCE_WEIGHTS), MIX_BUDGET, MAX_EPOCHS)
 
 
