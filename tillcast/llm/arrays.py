@@ -48,11 +48,10 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def ngram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """At every place, one hash of the `width` hashes from there on. Places past the end count as 0."""
-    padded = np.concatenate([hashes, np.zeros(width, np.uint64)])
-    grams = hashes.astype(np.uint64)
-    for step in range(1, width):
-        grams *= GOLDEN
-        grams += padded[step : step + len(hashes)]
+    grams, covered = np.concatenate([hashes, np.zeros(width - 1, np.uint64)]), 1
+    for multiplier in odd_multipliers((width - 1).bit_length()):
+        step = min(covered, width - covered)
+        grams, covered = grams[:-step] * multiplier + grams[step:], covered + step
     return grams
 
 

@@ -5,43 +5,51 @@
 2. Runs are shuffled by that signature, and each is matched with the earliest run that has it. A passage in a
    million documents therefore gives a million matches, not their square.
 3. Matches on one diagonal merge into regions, in which every passage is verified on the words themselves.
-4. A signature's earliest run may be unrelated, and hide a true source behind it. So passages that fail are
-   compared with each other by their full wording, and no exact repeat is ever missed.
+4. A signature's earliest run may be unrelated, and hide a true source behind it. So the passages of the first band
+   that fail are compared with each other by their full wording, and no exact repeat is ever missed.
+
+A run that a document repeats within itself is shuffled once, and its verdict is copied to the repeats at the end.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import mix, ngram_hashes, offsets_of, owners_of, ranges, run_starts, short_hashes
+from tillcast.llm.arrays import as_binaries, mix, ngram_hashes, offsets_of, owners_of, ranges, run_starts, short_hashes
 from tillcast.llm.compact_windows import compact_windows, joined_windows
 from tillcast.llm.corpus import split_by_ids, unique_texts
-from tillcast.llm.texts import code_point_offsets, map_batches, spaced_words, word_bounds
-from tillcast.models.batches import as_lists, flat_values, list_lengths
+from tillcast.llm.texts import code_point_offsets, map_batches, spaced_words, text_bytes, word_bounds
+from tillcast.models.batches import as_lists, split_lists
 from tillcast.operators.joins import hot_keys
 from tillcast.session import Stager, staged, staging
 
-# A run travels as one integer: its centre, then how far before that its first and its last passage start.
-_FIELD_BITS = 16
+# A run travels as one integer. From the top: its centre, whether it is of the first band, and how far before the
+# centre its first and its last passage start.
+_FIELD_BITS = 15
 _FIELD = (1 << _FIELD_BITS) - 1
-_CENTRE_SHIFT = 2 * _FIELD_BITS
+_FIRST_BAND = 1 << 2 * _FIELD_BITS
+_CENTRE_SHIFT = 32
 
 _REGION_WORDS = 1024
-# One document in this many is read ahead to find the signatures that need salting. This affects no result.
-_SKEW_SAMPLE = 32
+_WORD_BYTES = 4
+# These few documents are read ahead to find the signatures that need salting. This affects no result.
+_SKEW_SAMPLE = "pmod(xxhash64(doc_id), 32) = 0"
 
 _IS_LATER = "source_id < doc_id OR source_run < run"
 _RUNS = "signature long, doc_id long, run long"
-_VERDICTS = "doc_id long, source_id long, firsts array<long>, lasts array<long>, failed array<long>, wordings array<long>"
-_CLEANED = "doc_id long, text string, removed_words long, spans array<struct<start: long, end: long, source_id: long>>"
+_VERDICTS = """doc_id long, source_id long, first array<long>, last array<long>, run array<long>,
+    signature array<long>"""
+_CLEANED = """doc_id long, text string,
+    spans array<struct<start: long, end: long, first_word: long, end_word: long, source_id: long>>"""
 
 
 @dataclass(frozen=True)
@@ -60,7 +68,7 @@ class PassageRule:
 
     def __post_init__(self) -> None:
         if not (0 < self.shingle_words <= self.words <= _FIELD and 0 < self.similarity <= 1):
-            raise ValueError(f"A passage must have between one shingle and {_FIELD} words, and similarity lie in (0, 1].")
+            raise ValueError(f"A passage must have from one shingle to {_FIELD} words, and similarity lie in (0, 1].")
 
     @property
     def shingles(self) -> int:
@@ -71,19 +79,30 @@ class PassageRule:
         return math.ceil(round(2 * self.shingles * self.similarity / (1 + self.similarity), 9))
 
 
+def _span_hashes(tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash per span, from the sum of its tokens and their sum weighted by place."""
+    sums = np.cumulative_sum(tokens, include_initial=True)
+    moments = np.cumulative_sum(sums, include_initial=True)
+    weighted = moments[ends] - moments[starts] - (ends - starts).astype(np.uint64) * sums[starts]
+    return mix(sums[ends] - sums[starts]) + weighted
+
+
 def _list_runs(rule: PassageRule, ids: pa.Array, texts: pa.Array) -> tuple:
-    words = spaced_words(texts)
+    words, width = spaced_words(texts), rule.shingles
     long_enough = np.flatnonzero(words.counts >= rule.words)
     if not len(long_enough):
         return [], [], []
     counts = words.counts[long_enough] - rule.shingle_words + 1
     tokens = mix(ngram_hashes(words.hashes, rule.shingle_words)[ranges(offsets_of(words.counts)[long_enough], counts)])
-    trees = compact_windows(tokens, counts, rule.shingles, rule.bands * rule.hashes_per_band)
-    bands = [joined_windows(tokens, list(islice(trees, rule.hashes_per_band)), rule.shingles, band) for band in range(rule.bands)]
-    signature, centre, first, last = np.concatenate(bands, axis=1)
-    offsets = offsets_of(counts)
-    text = np.searchsorted(offsets, centre, "right") - 1
-    run = (centre - offsets[text]) << _CENTRE_SHIFT | (centre - first) << _FIELD_BITS | (centre - last)
+    trees, offsets = compact_windows(tokens, counts, width, rule.bands * rule.hashes_per_band), offsets_of(counts)
+    bands = []
+    for band in range(rule.bands):
+        signature, centre, first, last = joined_windows(tokens, list(islice(trees, rule.hashes_per_band)), width, band)
+        text = np.searchsorted(offsets, centre, "right") - 1
+        run = (centre - offsets[text]) << _CENTRE_SHIFT | (centre - first) << _FIELD_BITS | (centre - last)
+        _, novel = np.unique(_span_hashes(tokens, first, last + width).view(np.int64) ^ text, return_index=True)
+        bands.append(np.stack([signature, text, run if band else run | _FIRST_BAND])[:, np.sort(novel)])
+    signature, text, run = np.concatenate(bands, axis=1)
     return signature, ids.take(long_enough[text]), run
 
 
@@ -94,13 +113,13 @@ def _with_sources(runs: DataFrame, sample: DataFrame, keep: Stager) -> DataFrame
     """
     hot = F.broadcast(hot_keys(sample, F.col("signature")).toDF("signature", "salts"))
     salted = runs.join(hot, "signature", "left").withColumn("salt", F.expr("pmod(xxhash64(doc_id, run), salts)"))
-    in_order = Window.partitionBy("signature", "salt").orderBy("doc_id", "run").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("signature", "salt").orderBy("doc_id", "run").rowsBetween(Window.unboundedPreceding, 0)
     pieces = keep(
         salted.select(
             "doc_id",
             "run",
-            F.first("doc_id").over(in_order).alias("source_id"),
-            F.first("run").over(in_order).alias("source_run"),
+            F.first("doc_id").over(so_far).alias("source_id"),
+            F.first("run").over(so_far).alias("source_run"),
             F.when(F.isnotnull("salt"), F.col("signature")).alias("hot"),
         ).where(f"hot IS NOT NULL OR {_IS_LATER}")
     )
@@ -110,8 +129,11 @@ def _with_sources(runs: DataFrame, sample: DataFrame, keep: Stager) -> DataFrame
     return sourced.select("doc_id", "run", "source.*").where(_IS_LATER)
 
 
-def _regions(matches: DataFrame, margin: int) -> DataFrame:
-    """Matched passages, starting from `first` to `last`, per source and diagonal. `start` adds a margin before them."""
+def _regions(matches: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per source and diagonal, the `length` words from `start` on that hold its matched passages and a margin.
+
+    The passages that were matched in the first band start from `first` to `last`.
+    """
     diagonals = matches.selectExpr(
         "doc_id",
         "source_id",
@@ -119,32 +141,38 @@ def _regions(matches: DataFrame, margin: int) -> DataFrame:
         f"shiftright(source_run, {_CENTRE_SHIFT}) - centre AS shift",
         f"centre - (shiftright(run, {_FIELD_BITS}) & {_FIELD}) AS first",
         f"centre - (run & {_FIELD}) AS last",
+        f"(run & {_FIRST_BAND}) > 0 AS first_band",
     )
     merged = diagonals.groupBy("doc_id", "source_id", "shift", F.expr(f"first div {_REGION_WORDS} AS page")).agg(
-        F.min("first").alias("first"), F.max("last").alias("last")
+        F.expr(f"greatest(min(first) - {rule.shingles}, 0) AS start"),
+        F.expr(f"max(last) + {rule.shingles + rule.words} AS end"),
+        F.expr("coalesce(min(first) FILTER (WHERE first_band), 0) AS first"),
+        F.expr("coalesce(max(last) FILTER (WHERE first_band), -1) AS last"),
     )
-    return merged.withColumn("start", F.expr(f"greatest(first - {margin}, 0)")).drop("page")
+    return merged.withColumn("length", F.col("end") - F.col("start")).drop("page", "end")
 
 
 def _list_words(ids: pa.Array, texts: pa.Array) -> tuple:
     words = spaced_words(texts)
-    return ids, as_lists(short_hashes(words.hashes), words.counts)
+    return ids, as_binaries(short_hashes(words.hashes), _WORD_BYTES * words.counts)
 
 
-def _with_words(regions: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each region with its `words` and the `source_words` across from them, of which the first `missing` do not exist."""
+def _with_words(regions: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each region with its `words` and the `source_words` across from them, which lack the first `missing`."""
 
     def words_of(column: str) -> DataFrame:
         involved, _ = split_by_ids(texts, regions.select(F.col(column).alias("doc_id")))
-        return map_batches(involved, _list_words, f"{column} long, whole array<int>")
+        return map_batches(involved, _list_words, f"{column} long, whole binary")
+
+    def cut(start: str, length: str) -> Column:
+        return F.expr(f"substring(whole, ({start}) * {_WORD_BYTES} + 1, ({length}) * {_WORD_BYTES})")
 
-    length = f"last - start + {rule.shingles + rule.words}"
     return (
         regions.join(words_of("doc_id"), "doc_id")
-        .withColumns({"words": F.expr(f"slice(whole, start + 1, {length})"), "missing": F.expr("greatest(-start - shift, 0)")})
+        .withColumns({"words": cut("start", "length"), "missing": F.expr("greatest(-start - shift, 0)")})
         .drop("whole")
         .join(words_of("source_id"), "source_id")
-        .withColumn("source_words", F.expr("slice(whole, start + shift + missing + 1, size(words) - missing)"))
+        .withColumn("source_words", cut("start + shift + missing", f"length(words) div {_WORD_BYTES} - missing"))
         .select("doc_id", "source_id", "start", "first", "last", "missing", "words", "source_words")
     )
 
@@ -171,20 +199,23 @@ def _shared_shingles(own: np.ndarray, source: np.ndarray, rule: PassageRule) ->
     return np.cumsum(np.bincount(first, minlength=len(own) + 1) - np.bincount(end, minlength=len(own) + 1))
 
 
+def _unpacked(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, sizes = text_bytes(words)
+    return mix(data.view(np.uint32).astype(np.uint64)), sizes // _WORD_BYTES
+
+
 def _verify(rule: PassageRule, ids: pa.Array, source_ids: pa.Array, *columns: pa.Array) -> tuple:
-    """Per region, the runs of passages that repeat the source, and the matched passages that do not."""
-    *numbers, words, source_words = columns
-    start, first, last, missing = (column.to_numpy() for column in numbers)
-    lengths, source_lengths = list_lengths(words), list_lengths(source_words)
-    own, source = mix(flat_values(words).astype(np.uint64)), np.zeros(lengths.sum(), np.uint64)
-    offsets = offsets_of(lengths)
-    source[ranges(offsets[:-1] + missing, source_lengths)] = mix(flat_values(source_words).astype(np.uint64))
+    """Per region: the runs of passages that repeat the source, and the first band's others, with their wordings."""
+    start, first, last, missing = (column.to_numpy() for column in columns[:-2])
+    (own, lengths), (source_words, source_lengths) = map(_unpacked, columns[-2:])
+    source, offsets = np.zeros_like(own), offsets_of(lengths)[:-1]
+    source[ranges(offsets + missing, source_lengths)] = source_words
     shared = _shared_shingles(ngram_hashes(own, rule.shingle_words), ngram_hashes(source, rule.shingle_words), rule)
 
-    comparable = ranges(offsets[:-1] + missing, np.maximum(source_lengths - rule.words + 1, 0))
+    comparable = ranges(offsets + missing, np.maximum(source_lengths - rule.words + 1, 0))
     repeats = np.zeros(len(own), bool)
     repeats[comparable] = shared[comparable] >= rule.shared_needed
-    region, shifted = owners_of(lengths), start - offsets[:-1]
+    region, shifted = owners_of(lengths), start - offsets
 
     def per_region(places: np.ndarray, values: np.ndarray | None = None) -> pa.Array:
         values = places + shifted[region[places]] if values is None else values
@@ -199,73 +230,65 @@ def _verify(rule: PassageRule, ids: pa.Array, source_ids: pa.Array, *columns: pa
     return ids, source_ids, *runs, per_region(failed), per_region(failed, wordings)
 
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """Overlapping and adjacent spans of a document as one, with the earliest of their sources."""
-    in_order = Window.partitionBy("doc_id").orderBy("first_word", "end_word")
-    reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    apart = spans.withColumn("apart", F.coalesce(F.col("first_word") > reached, F.lit(True)))
-    return (
-        apart.withColumn("island", F.count_if("apart").over(in_order))
-        .groupBy("doc_id", "island")
-        .agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"), F.min("source_id").alias("source_id"))
-        .drop("island")
-    )
-
-
-def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    sampled = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SKEW_SAMPLE)) == 0)
-    runs, sample = (map_batches(part, partial(_list_runs, rule), _RUNS) for part in (texts, sampled))
+def _repeating_runs(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Runs of passages, starting from `first` to `last`, that repeat one of the document `source_id`."""
+    runs, sample = (map_batches(part, partial(_list_runs, rule), _RUNS) for part in (texts, texts.where(_SKEW_SAMPLE)))
     with staging(texts.sparkSession) as keep:
-        regions = keep(_regions(_with_sources(runs, sample, keep), rule.shingles))
-        verdicts = keep(map_batches(_with_words(regions, texts, rule), partial(_verify, rule), _VERDICTS, "words"))
-        similar = verdicts.select("doc_id", "source_id", F.inline(F.arrays_zip("firsts", "lasts")))
+        regions = keep(_regions(_with_sources(runs, sample, keep), rule))
+        verdicts = keep(map_batches(_with_words(regions, texts), partial(_verify, rule), _VERDICTS, sized_by="words"))
+        similar = verdicts.select("doc_id", "source_id", F.inline(F.arrays_zip("first", "last")))
+        failed = verdicts.select("doc_id", F.inline(F.arrays_zip("run", "signature")))
+        equal = _with_sources(failed, failed.where(_SKEW_SAMPLE), keep).select("doc_id", "source_id", "run", "run")
+        return staged(similar.union(equal).where("source_id < doc_id"))
+
+
+def _stretches(wordings: np.ndarray, runs: np.ndarray, width: int) -> Iterator[tuple[int, int, int]]:
+    """One text's maximal stretches of repeating passages: first word, end and earliest source."""
+    first, last, source = runs[np.argsort(runs[:, 2])].T
+    known, earliest = np.unique(wordings[ranges(first, last - first + 1)], return_index=True)
+    nearest = np.searchsorted(known, wordings).clip(max=len(known) - 1)
+    starts = np.flatnonzero(known[nearest] == wordings)
+    sources = np.repeat(source, last - first + 1)[earliest][nearest[starts]]
+    apart = np.diff(starts, prepend=-width - 1) > width
+    return zip(starts[apart], starts[np.roll(apart, -1)] + width, np.minimum.reduceat(sources, np.flatnonzero(apart)))
+
+
+def _cut_out(width: int, ids: pa.Array, texts: pa.Array, runs: pa.Array) -> tuple:
+    words, cleaned, spans = spaced_words(texts), [], []
+    wordings = np.split(ngram_hashes(words.hashes, width), np.cumsum(words.counts))
+    for text, own, found in zip(texts.cast(pa.large_binary()).to_pylist(), wordings, split_lists(runs)):
+        spans.append([])
+        if len(found):
+            (starts, ends), points, pieces, reached = word_bounds(text), code_point_offsets(text), [], 0
+            for first, end, source in _stretches(own[: len(own) - width + 1], found.reshape(-1, 3), width):
+                pieces.append(text[reached : starts[first]])
+                reached = ends[end - 1]
+                spans[-1].append((points[starts[first]], points[reached], first, end, source))
+            text = b"".join(pieces) + text[reached:]
+        cleaned.append(text)
+    return ids, cleaned, spans
 
-        failed = verdicts.select("doc_id", F.inline(F.arrays_zip("failed", "wordings"))).toDF("doc_id", "run", "signature")
-        equal = _with_sources(failed, failed, keep).select("doc_id", "source_id", "run", "run")
-        spans = similar.union(equal).selectExpr("*", "firsts AS first_word", f"lasts + {rule.words} AS end_word")
-        return staged(_merged(spans.where("source_id < doc_id")))
 
+def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
+    """Per document: `doc_id`, its `text` without the passages that repeat an earlier document's, and their `spans`.
 
-def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
-    """The stretches of each document, from `first_word` up to `end_word`, made of passages that repeat an earlier one's.
-
-    Earlier means a smaller `doc_id`; `source_id` is such a document. A first occurrence is never listed, and neither
-    is a repeat within one document. Words are split at ASCII white space, with A to Z lower-cased.
+    A span runs from `start` up to `end` in code points of the original text, and from `first_word` up to `end_word`;
+    the white space around it stays. Earlier means a smaller `doc_id`, and `source_id` is such a document. A first
+    occurrence stays, and so does a repeat within one document. Words are split at ASCII white space, with A to Z
+    lower-cased.
 
-    Null texts and those shorter than a passage have none, and long ones are searched whole. Rows without an id are
-    left out, rows that share an id count once (see `unique_texts`), other columns are ignored and an empty table
-    gives an empty result.
+    Null texts and those shorter than a passage stay as they are, and long ones are searched whole. Rows without an
+    id are left out, rows that share an id count once (see `unique_texts`), other columns are ignored and an empty
+    table gives an empty result.
     """
-    return _repeated_passages(unique_texts(docs), rule)
-
-
-def _cut_out(ids: pa.Array, texts: pa.Array, removed: pa.Array, passages: pa.Array) -> tuple:
-    cleaned, spans = [], []
-    for text, found in zip(texts.cast(pa.large_binary()).to_pylist(), passages.to_pylist()):
-        if found is None:
-            cleaned.append(text)
-            spans.append([])
-            continue
-        (starts, ends), points = word_bounds(text), code_point_offsets(text)
-        cuts = [(starts[span["first_word"]], ends[span["end_word"] - 1], span["source_id"]) for span in found]
-        bounds = [0, *(bound for start, end, _ in cuts for bound in (start, end)), len(text)]
-        cleaned.append(b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2])))
-        spans.append([(points[start], points[end], source) for start, end, source in cuts])
-    return ids, cleaned, removed.fill_null(0), spans
-
+    texts = unique_texts(docs)
+    runs = _repeating_runs(texts, rule)
+    listed = runs.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("first", "last", "source_id"))).alias("runs"))
+    suspects, others = split_by_ids(texts, runs)
+    cleaned = map_batches(suspects.join(listed, "doc_id", "left"), partial(_cut_out, rule.words), _CLEANED)
+    return cleaned.union(others.withColumn("spans", F.array()))
 
-def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
-    """Per document: `doc_id`, its `text` without its `repeated_passages`, the `removed_words` and their `spans`.
 
-    A span has a `start` and an exclusive `end` in code points of the original text, and a `source_id`. The white
-    space around it stays, and a null text stays null.
-    """
-    texts = unique_texts(docs)
-    passages = _repeated_passages(texts, rule)
-    listed = passages.groupBy("doc_id").agg(
-        F.sum(F.col("end_word") - F.col("first_word")).alias("removed_words"),
-        F.sort_array(F.collect_list(F.struct("first_word", "end_word", "source_id"))).alias("passages"),
-    )
-    suspects, others = split_by_ids(texts, passages)
-    cleaned = map_batches(suspects.join(listed, "doc_id", "left"), _cut_out, _CLEANED)
-    return cleaned.union(others.selectExpr("doc_id", "text", "0L", "array()"))
+def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
+    """One row for each of the spans that `remove_repeated_passages` cuts out, with its `doc_id`."""
+    return remove_repeated_passages(docs, rule).select("doc_id", F.inline("spans"))

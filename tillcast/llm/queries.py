@@ -54,8 +54,8 @@ def passage_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of 50 words or more that repeat an earlier one's, and where they stood."""
     return remove_repeated_passages(read_table(spark, data_dir)).selectExpr(
         "doc_id",
-        "removed_words > 0 AS has_repeats",
-        "removed_words",
+        "size(spans) > 0 AS has_repeats",
+        "aggregate(spans, 0L, (words, span) -> words + span.end_word - span.first_word) AS removed_words",
         "array_join(transform(spans, span -> concat(span.start, ':', span.end)), ',') AS spans",
         "array_min(spans.source_id) AS source_doc_id",
         "text",
