@@ -8,9 +8,7 @@ is ever deleted.
 
 from __future__ import annotations
 
-import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import date
@@ -24,14 +22,12 @@ from pyspark.sql.types import StructField, StructType
 from tillcast.functions.dates import dated_between
 from tillcast.schemas import conform, no_rows
 from tillcast.session import materialize
-from tillcast.sources import changes
+from tillcast.sources import changes, versions
 from tillcast.sources.changes import MergeRule
 from tillcast.sources.files import Folder
 
 Notes = Mapping[str, Any]
 
-VERSIONS = "_versions"
-
 # A partition is named after its first day, unless it is the table's only one.
 _UNPARTITIONED = "all"
 
@@ -43,19 +39,7 @@ _CHANGES = "-changes"
 
 
 def is_table(spark: SparkSession, location: str) -> bool:
-    return Folder(spark, location).exists(_version_file(1))
-
-
-def _version_file(version: int) -> str:
-    return f"{VERSIONS}/{version:010d}.json"
-
-
-def _latest_version(folder: Folder) -> int:
-    """Versions are consecutive, so bisection finds the last without listing a stream's long history."""
-    beyond = 1
-    while folder.exists(_version_file(beyond)):
-        beyond *= 2
-    return bisect_left(range(1, beyond), True, key=lambda version: not folder.exists(_version_file(version)))
+    return versions.has_version(Folder(spark, location), 1)
 
 
 class Table:
@@ -69,10 +53,8 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, location)
         self.location = self._folder.location
-        self.version, self._writes = _latest_version(self._folder), count()
-        if not self.version:
-            raise FileNotFoundError(f"There is no table at {location}.")
-        self._state = json.loads(self._folder.read_text(_version_file(self.version)))
+        self.version, self._state = versions.read_latest(self._folder)
+        self._writes = count()
 
     @classmethod
     def create(
@@ -86,11 +68,10 @@ class Table:
         """Open a table, first creating it if absent, partitioned by the month or day of `dated_by`."""
         if not is_table(spark, location):
             folder = Folder(spark, location)
-            if folder.exists() and set(folder.names()) - {VERSIONS}:
+            if folder.exists() and set(folder.names()) - {versions.VERSIONS}:
                 raise FileExistsError(f"{location} already holds other files, which a new table would hide.")
             layout = {"schema": schema.jsonValue(), "dated_by": dated_by, "period": period, "rule": None}
-            state = layout | {"folders": {}, "notes": {}, "appended": []}
-            folder.publish_text(_version_file(1), json.dumps(state))
+            versions.publish(folder, 1, layout | {"folders": {}, "notes": {}, "appended": []})
         return cls(spark, location)
 
     @property
@@ -232,7 +213,7 @@ class Table:
         if self.was_written and self._state | updates == self._state:
             return
         state = self._state | updates | {"appended": appended}
-        self._folder.publish_text(_version_file(self.version + 1), json.dumps(state))
+        versions.publish(self._folder, self.version + 1, state)
         self._state, self.version = state, self.version + 1
 
 
