@@ -47,9 +47,15 @@ def hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame:
     return _oversized(materialize(facts.groupBy(key_hash.alias("key_hash")).count()))
 
 
-def _salted_join(
-    facts: DataFrame, lookup: DataFrame, hot: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    hot: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
+    """The shuffle join of `join_lookup`, given the `hot_keys` of the facts by `xxhash64` of the key."""
     salts = F.coalesce("salts", F.lit(1))
 
     def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
@@ -87,4 +93,4 @@ def join_lookup(
     else:
         sizes = lookup.select(key_hash.alias("key_hash"), F.col(fact_count).alias("count"))
         hot = _oversized(sizes).groupBy("key_hash").agg(F.max("salts").alias("salts"))
-    return _salted_join(facts, lookup, hot, key, spread_by, how)
+    return salted_join(facts, lookup, hot, key, spread_by, how)
