@@ -40,8 +40,8 @@ def test_minima_and_maxima_estimate_similarity_without_bias():
 
 
 def test_parity_bitmaps_rule_out_most_dissimilar_pairs_and_no_similar_one():
-    cut = [" ".join(prose("cut", 300).split()[:length]) for length in range(230, 300, 5)]
-    texts = variants(4, 258, 40, 10) + cut
+    cut = [" ".join(prose("cut", 600).split()[:length]) for length in range(460, 600, 10)]
+    texts = variants(4, 516, 40, 20) + cut
     shingles, sizes = minmax.shingle_sets(pa.array(texts), 5)
     possible = minmax.may_be_similar(minmax.parity_bitmaps(shingles, sizes).to_pylist(), sizes, Fraction(17, 20))
     sets = [by_hand.shingles(text) for text in texts]

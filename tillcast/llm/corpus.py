@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillcast.functions.arithmetic import uniform_draw
 from tillcast.session import materialize
 
-# A filter never exceeds this many 64-bit cells, however many keys it holds.
+# A filter is sized for at most this many keys and this many 64-bit cells, however many keys it holds.
+_MAX_KEYS = 4_000_000
 _MAX_CELLS = 1 << 22
 # A key sets the bits that these six-bit fields of its hash name.
 _BIT_FIELDS = (58, 52, 46, 40)
@@ -72,12 +73,13 @@ def free_name(rows: DataFrame, name: str) -> str:
 class HashFilter:
     """A blocked Bloom filter of 64-bit hashes, built by Spark and small enough to broadcast.
 
-    It only spares an exact join the rows that cannot match. Beyond some 50 million keys it lets more and more
+    It only spares an exact join the rows that cannot match. Beyond some 10 million keys it lets more and more
     others through, which costs time but changes no result.
     """
 
     def __init__(self, keys: DataFrame, key_hash: Column, bits_per_key: int = 16):
-        self._size = min(_MAX_CELLS, 1 << (keys.count() * bits_per_key // 64).bit_length())
+        (distinct,) = keys.agg(F.approx_count_distinct(key_hash, rsd=0.2)).first()
+        self._size = min(_MAX_CELLS, 1 << (min(distinct, _MAX_KEYS) * bits_per_key // 64).bit_length())
         self._cells = keys.groupBy(self._cell(key_hash).alias("cell")).agg(F.bit_or(_bits(key_hash)).alias("bits"))
 
     def _cell(self, key_hash: Column) -> Column:

@@ -19,7 +19,7 @@ from tillcast.llm.texts import spaced_words
 
 PERMUTATIONS_PER_BAND = 3
 
-_MIN_PARITY_BITS = 512
+_MIN_PARITY_BITS = 1024
 _COMPARED_WORDS_AT_ONCE = 1 << 18
 
 
@@ -79,7 +79,7 @@ def band_keys(signed: np.ndarray) -> np.ndarray:
 
 
 def parity_bitmaps(shingles: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Per set, a bitmap in which every shingle flips one bit. It has 2 to 4 bits per shingle, a power of two in all."""
+    """Per set, a bitmap in which every shingle flips one bit. Its width is a power of two, 2 or more per shingle."""
     widths = 1 << np.ceil(np.log2(np.maximum(2 * sizes, _MIN_PARITY_BITS))).astype(np.int64)
     offsets = offsets_of(widths)
     flipped = np.repeat(offsets[:-1], sizes) + (shingles.view(np.int64) & np.repeat(widths - 1, sizes))

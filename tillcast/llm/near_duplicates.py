@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import mix, offsets_of
 from tillcast.llm.components import connected_components
-from tillcast.llm.corpus import one_row_per_id, split_by_ids, unique_texts, without_ids
+from tillcast.llm.corpus import HashFilter, one_row_per_id, split_by_ids, unique_texts, without_ids
 from tillcast.llm.minmax import (
     PERMUTATIONS_PER_BAND,
     band_keys,
@@ -38,13 +38,14 @@ from tillcast.llm.minmax import (
 )
 from tillcast.llm.texts import map_batches
 from tillcast.models.batches import as_lists, list_lengths, split_lists
-from tillcast.operators.joins import join_lookup
+from tillcast.operators.joins import hot_keys, join_lookup, salted_join
 from tillcast.session import Stager, staged, staging
 
 _SKETCHES = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>, parity binary"
 _PAIRS = "a long, b long"
 
 _PARTNERS_DRAWN = 3
+_SMALL_BUCKET = 16
 # A longer document takes up several places in a block, which bounds a block's bytes as well as its members.
 _SHINGLES_PER_PLACE = 50_000
 
@@ -63,14 +64,14 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return groups.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *shared)
 
 
-def _bucket_members(sets: DataFrame) -> DataFrame:
-    """The sets in every bucket that holds several. Of buckets with the same members, one stands for all."""
-    entries = sets.select("doc_id", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("members"), F.min("doc_id").alias("smallest"), F.bit_xor(F.xxhash64("doc_id")).alias("ids")
-    )
-    distinct = buckets.where("members > 1").groupBy("members", "smallest", "ids").agg(F.min("bucket").alias("bucket"))
-    shared = join_lookup(entries, distinct.select("bucket", "members"), ["bucket"], ["doc_id"], fact_count="members")
+def _bucket_members(sets: DataFrame, keep: Stager) -> DataFrame:
+    """The sets in every bucket that holds several. Of small buckets with the same members, one stands for all."""
+    entries, bucket = sets.select("doc_id", F.explode("buckets").alias("bucket")), F.col("bucket")
+    counted = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("ids"))
+    alike = counted.where("members > 1").groupBy("members", F.expr(f"if(members <= {_SMALL_BUCKET}, ids, bucket)"))
+    buckets = keep(alike.agg(F.min(bucket).alias("bucket")).select("bucket", "members"))
+    likely, _ = HashFilter(buckets, bucket).split(entries, bucket)
+    shared = join_lookup(likely, buckets, ["bucket"], ["doc_id"], fact_count="members", stored=True)
     places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
     return shared.join(sets.select("doc_id", "n_shingles", "parity", places), "doc_id")
 
@@ -92,14 +93,14 @@ def _screened(tiles: pa.Array, similarity: Fraction) -> Iterator[tuple[np.ndarra
 
 
 def _draw_partners(similarity: Fraction, tiles: pa.Array) -> np.ndarray:
+    """Random partners for each member of each tile: only one in a large tile, since other bands bring more such."""
     drawn = []
     for ids, _, possible in _screened(tiles, similarity):
         hashes = mix(ids.view(np.uint64))
-        lots = np.where(possible, mix(np.add.outer(mix(hashes), hashes)).view(np.int64), np.iinfo(np.int64).max)
-        partners = np.argsort(lots, axis=1)[:, :_PARTNERS_DRAWN]
+        lots = np.where(possible, mix(np.add.outer(mix(hashes + hashes.sum()), hashes)), np.iinfo(np.uint64).max)
+        partners = np.argsort(lots)[:, : _PARTNERS_DRAWN if len(ids) <= _SMALL_BUCKET else 1]
         own, choice = np.nonzero(np.take_along_axis(possible, partners, axis=1))
-        other = partners[own, choice]
-        drawn.append(np.stack([ids[own], ids[other], lots[own, other]]))
+        drawn.append(np.stack([ids[own], ids[partners[own, choice]]]))
     return np.concatenate(drawn, axis=1)
 
 
@@ -107,8 +108,8 @@ def _drawn_pairs(members: DataFrame, similarity: Fraction, block_size: int) -> D
     """For each set, a few random partners that share a block with it and may be similar."""
     block = F.expr(f"pmod(xxhash64(bucket, doc_id), ceil(members * places / {block_size}))")
     placed = members.withColumns({"component_id": F.col("doc_id"), "block": block, "tile": block})
-    drawn = map_batches(_tiles(placed).select("members"), partial(_draw_partners, similarity), f"{_PAIRS}, lot long")
-    ranked = drawn.withColumn("rank", F.dense_rank().over(Window.partitionBy("a").orderBy("lot")))
+    drawn = map_batches(_tiles(placed).select("members"), partial(_draw_partners, similarity), _PAIRS)
+    ranked = drawn.withColumn("rank", F.dense_rank().over(Window.partitionBy("a").orderBy(F.xxhash64("a", "b"))))
     return ranked.where(F.col("rank") <= _PARTNERS_DRAWN)
 
 
@@ -166,10 +167,12 @@ def _confirmed(candidates: DataFrame, texts: DataFrame, width: int, similarity:
     pairs = keep(candidates.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
     if pairs.isEmpty():
         return pairs
-    involved, _ = split_by_ids(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    (involved, _), hot = split_by_ids(texts, ends), hot_keys(ends, F.xxhash64("doc_id"))
     sets = keep(map_batches(involved, partial(_list_shingles, width), "doc_id long, shingles array<long>"))
-    compared = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
-    return map_batches(compared.select("a", "b", "a_set", "b_set"), partial(_keep_similar, similarity), _PAIRS)
+    for end, other in ("ab", "ba"):
+        pairs = salted_join(pairs, sets.toDF(end, f"{end}_set"), hot, [end], [other])
+    return map_batches(pairs.select("a", "b", "a_set", "b_set"), partial(_keep_similar, similarity), _PAIRS)
 
 
 def near_duplicates(
@@ -193,7 +196,7 @@ def near_duplicates(
         confirmed = partial(_confirmed, texts=texts, width=shingle_words, similarity=threshold, keep=keep)
         sketches = keep(map_batches(texts, sketch, _SKETCHES))
         sets = keep(_distinct_sets(sketches))
-        members = keep(_bucket_members(sets))
+        members = keep(_bucket_members(sets, keep))
 
         labels = connected_components(confirmed(_drawn_pairs(members, threshold, block_size)), keep)
         further = keep(confirmed(_open_pairs(_labelled(members, labels), threshold, block_size)))
