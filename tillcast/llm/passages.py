@@ -29,7 +29,7 @@ from tillcast.llm.compact_windows import compact_windows, joined_windows
 from tillcast.llm.corpus import split_by_ids, unique_texts
 from tillcast.llm.texts import code_point_offsets, map_batches, spaced_words, text_bytes, word_bounds
 from tillcast.models.batches import as_lists, split_lists
-from tillcast.operators.joins import hot_keys
+from tillcast.operators.joins import hot_keys, salted_join
 from tillcast.session import Stager, staged, staging
 
 # A run travels as one integer. From the top: its centre, whether it is of the first band, and how far before the
@@ -167,11 +167,11 @@ def _with_words(regions: DataFrame, texts: DataFrame) -> DataFrame:
     def cut(start: str, length: str) -> Column:
         return F.expr(f"substring(whole, ({start}) * {_WORD_BYTES} + 1, ({length}) * {_WORD_BYTES})")
 
+    own = regions.join(words_of("doc_id"), "doc_id").withColumn("words", cut("start", "length")).drop("whole")
+    hot = hot_keys(regions, F.xxhash64("source_id"))
     return (
-        regions.join(words_of("doc_id"), "doc_id")
-        .withColumns({"words": cut("start", "length"), "missing": F.expr("greatest(-start - shift, 0)")})
-        .drop("whole")
-        .join(words_of("source_id"), "source_id")
+        salted_join(own, words_of("source_id"), hot, ["source_id"], ["doc_id", "start"])
+        .withColumn("missing", F.expr("greatest(-start - shift, 0)"))
         .withColumn("source_words", cut("start + shift + missing", f"length(words) div {_WORD_BYTES} - missing"))
         .select("doc_id", "source_id", "start", "first", "last", "missing", "words", "source_words")
     )
