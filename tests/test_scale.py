@@ -1,5 +1,6 @@
 """What keeps the jobs working on a large cluster: pushdown, few shuffles, hot keys and lost executors."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,7 +14,7 @@ from tillcast.operators.joins import broadcast_limit, join_lookup
 from tillcast.operators.messages import accepted_sales, decode_messages
 from tillcast.operators.rows import with_running_offset
 from tillcast.plans import daily, features, forecasts, history, inputs, inventory, reports
-from tillcast.session import materialize, scratch_folder, shared_folder
+from tillcast.session import materialize, scratch_folder, shared_folder, staged, staging
 from tillcast.sources.datasets import read_daily, read_sales
 
 
@@ -122,6 +123,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert b"ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString()
 
 
+def test_a_block_removes_the_tables_that_it_staged_and_nothing_else(spark):
+    lasting = staged(spark.range(3))
+    before = set(Path(shared_folder(spark)).iterdir())
+    with pytest.raises(ConnectionError), staging(spark) as keep:
+        assert values(keep(lasting)) == values(lasting)
+        raise ConnectionError
+    assert set(Path(shared_folder(spark)).iterdir()) == before and lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     # A stand-in for a session on a cluster, made up for the test.
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))

@@ -11,7 +11,7 @@ from tillcast.functions.arithmetic import rounded_ratio
 from tillcast.functions.dates import dated_between
 from tillcast.operators.rows import latest_rows
 from tillcast.schemas import AMOUNT, DAY_KEY, SERIES
-from tillcast.session import materialize, task_count
+from tillcast.session import staged, task_count
 
 
 @dataclass(frozen=True)
@@ -114,7 +114,7 @@ def reconcile_daily_sales(stored: DataFrame, sales: DataFrame) -> DataFrame:
     `finding` is 'not_stored', 'no_sales' or 'differs'. The sales' date range is found first, so stored
     history outside it is not read.
     """
-    sold = materialize(
+    sold = staged(
         daily_sales(sales).selectExpr(*DAY_KEY, "total_quantity AS sold_quantity", "total_revenue AS sold_revenue")
     )
     first, last = sold.agg(F.min("sale_date"), F.max("sale_date")).first()
