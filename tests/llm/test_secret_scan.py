@@ -114,3 +114,9 @@ def test_odd_rows_are_scanned_and_redacted(spark):
         for side in (0, 1)
     )
     assert values(redact(scan_secrets(before.withColumn("spans", F.lit("replaced"))))) == values(after)
+
+
+def test_a_text_that_is_not_utf8_is_still_scanned(spark):
+    # The text is corrupted on purpose.
+    docs = spark.range(1).selectExpr(f"concat(string(X'FF'), ' {KEY}') AS text")
+    assert values(redact(scan_secrets(docs))) == [("\N{REPLACEMENT CHARACTER} [ACCESS]",)]

@@ -38,6 +38,12 @@ def test_bare_words_ignore_case_and_punctuation():
     assert plain.hashes.tolist() == fancy.hashes.tolist()
 
 
+def test_bytes_that_are_not_utf8_only_part_bare_words():
+    # The text is corrupted on purpose.
+    broken = pa.array([b"skipped", b"One\xfftwo", None, b""]).view(pa.string())[1:]
+    assert bare_words(broken).hashes.tolist() == bare_words(pa.array(["one two"])).hashes.tolist()
+
+
 def test_word_bounds_lead_back_to_code_points():
     text = " été\t在庫  x"
     points = code_point_offsets(text.encode())

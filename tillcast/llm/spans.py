@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.corpus import doc_id
-from tillcast.llm.texts import batch_function
+from tillcast.llm.texts import batch_function, valid_texts
 
 _SPANS = "array<struct<kind: string, start: long, end: long, found_by: string>>"
 _ARROW_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "found_by": pa.string()})
@@ -36,7 +36,7 @@ Finder = Callable[[list[str]], list[list[Span]]]
 def _scan_batch(find: Finder, hint: str, kinds: Sequence[str], texts: pa.Array) -> pa.Array:
     hinted = np.flatnonzero(pc.match_substring_regex(texts, hint).fill_null(False))
     spans: list[list[Span]] = [[]] * len(texts)
-    for row, found in zip(hinted, find(texts.take(hinted).to_pylist())):
+    for row, found in zip(hinted, find(valid_texts(texts.take(hinted)).to_pylist())):
         spans[row] = sorted(found, key=lambda span: (span.start, kinds.index(span.kind), span.end))
     return pa.array(spans, pa.list_(_ARROW_SPAN))
 
@@ -65,7 +65,7 @@ def span_summary(docs: DataFrame, kinds: Sequence[str]) -> DataFrame:
 
 def _mask_batch(texts: pa.Array, spans: pa.Array) -> pa.Array:
     masked = []
-    for text, found in zip(texts.to_pylist(), spans.to_pylist()):
+    for text, found in zip(valid_texts(texts).to_pylist(), spans.to_pylist()):
         pieces, reached = [], 0
         for span in found or ():
             if span["start"] >= reached:

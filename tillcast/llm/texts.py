@@ -71,6 +71,15 @@ def batch_function(compute: Callable[..., pa.Array], result_type: str) -> Callab
     return F.arrow_udf(run, result_type)
 
 
+def valid_texts(texts: pa.Array) -> pa.Array:
+    """Texts with a replacement character for whatever is not UTF-8, which Spark lets through from its sources."""
+    try:
+        return texts.cast(pa.large_binary()).cast(pa.large_string())
+    except pa.ArrowInvalid:
+        raw = texts.cast(pa.large_binary()).to_pylist()
+        return pa.array([text and text.decode(errors="replace") for text in raw], pa.large_string())
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of texts end to end, and the length of each. A null has none."""
     filled = texts.fill_null("").cast(pa.large_binary())
@@ -107,7 +116,7 @@ def spaced_words(texts: pa.Array) -> Words:
 
 def bare_words(texts: pa.Array) -> Words:
     """Runs of letters and digits in lower case, so that punctuation and capitals make no difference."""
-    without_symbols = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " ")
+    without_symbols = pc.replace_substring_regex(valid_texts(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
     return _split(pc.utf8_lower(without_symbols), _SPLIT_AT_PUNCTUATION)
 
 
