@@ -39,15 +39,16 @@ def test_run_together_hosts_are_judged_by_their_words(spark):
     unseen = pages(spark, enumerate(f"http://{name}.example/" for name in names))
     judged = judge_urls(unseen, rule_table(spark), bootstrap_url_classifier(crawled))
     assert values(judged, "page_id", "host_words", "verdict") == [
-        (0, ["poker", "bets", "example"], "block"),
-        (1, ["essex", "school", "news", "example"], "allow"),
-        (2, ["jackpot", "slots", "example"], "block"),
+        (0, "poker bets example", "block"),
+        (1, "essex school news example", "allow"),
+        (2, "jackpot slots example", "block"),
     ]
 
 
 def test_scores_are_those_of_multinomial_naive_bayes(spark):
     examples = [("x://thestar/star", True), ("x://therest/", False), ("x://the/art", False), ("x://art/art", None)]
-    classifier = fit_url_classifier(small_frame(spark, examples, "url string, blocked boolean"), COSTS)
+    costs = small_frame(spark, list(COSTS.items()), "word string, cost double")
+    classifier = fit_url_classifier(small_frame(spark, examples, "url string, blocked boolean"), costs)
     counts = {"the": (1, 2), "star": (2, 0), "art": (0, 1)}
     ratios = {word: (b + (b + a) / 7) / 4 / ((a + (b + a) / 7) / 5) for word, (b, a) in counts.items()}
     odds = 2 / 3 * math.prod(ratios[word] for word in ["the", "art", "star", "star"])

@@ -65,8 +65,7 @@ def passage_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked: by the longest rule that fits it, or else by its words."""
     pages = read_table(spark, data_dir, "pages")
-    judged = judge_urls(pages, rule_table(spark, ALLOWED_URLS, BLOCKED_URLS), bootstrap_url_classifier(pages))
-    return judged.withColumn("host_words", F.array_join("host_words", " "))
+    return judge_urls(pages, rule_table(spark, ALLOWED_URLS, BLOCKED_URLS), bootstrap_url_classifier(pages))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,51 +1,80 @@
-"""Splitting run-together names such as "freecasinobets" into words, by Viterbi search under a unigram model."""
+"""Splitting run-together names such as "freecasinobets" into words, by Viterbi search under a unigram model.
+
+The model is a table of all words of the corpus. A name is joined to the words that occur in it, so neither the
+vocabulary nor the set of names has to fit in memory.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.operators.ranks import lowest_rows
-from tillcast.session import staging
+from tillcast.llm.texts import batch_function
+from tillcast.operators.joins import join_lookup
+from tillcast.session import small_frame, staged
 
+LETTERS = r"\p{L}+"
 LONGEST_WORD = 24
 
-# A word that is known to exist is taken to be at least this probable, and an unknown one at most, less a factor of
-# ten per letter.
+# A word that is known to exist is at least this probable. An unknown one is far less so, by a factor of ten per letter.
 _KNOWN_WORD_FLOOR = 1e-5
 _UNKNOWN_WORD_COST = -math.log(1e-7)
 _UNKNOWN_LETTER_COST = math.log(10)
 
 
-def fit_word_costs(texts: DataFrame, known_words: Iterable[str] = (), vocabulary: int = 200_000) -> dict[str, float]:
-    """The negative log probability of the `vocabulary` commonest words of a to z, counted over every `text`."""
-    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z\x80-\uffff]+"), 0)).alias("word"))
-    spellings = words.groupBy("word").count().where(F.col("word").rlike(f"^[A-Za-z]{{1,{LONGEST_WORD}}}\\z"))
-    counted = spellings.groupBy(F.lower("word").alias("word")).agg(F.sum("count").alias("count"))
-    with staging(texts.sparkSession) as keep:
-        commonest = lowest_rows(keep(counted), [-F.col("count"), F.xxhash64("word")], vocabulary).toArrow().to_pydict()
-    total = sum(commonest["count"])
-    chances = {word: count / total for word, count in zip(commonest["word"], commonest["count"])}
-    chances |= {word: max(chances.get(word, 0), _KNOWN_WORD_FLOOR) for word in known_words}
-    return {word: -math.log(chance) for word, chance in chances.items()}
+def fit_word_costs(texts: DataFrame, known_words: Iterable[str] = ()) -> DataFrame:
+    """Every lower-cased `word` of every `text`, and each known word, with its `cost`: the negative log probability."""
+    spellings = texts.select(F.explode(F.regexp_extract_all("text", F.lit(LETTERS), 0)).alias("word"))
+    seen = spellings.groupBy("word").count().withColumn("floor", F.lit(0.0))
+    known = small_frame(texts.sparkSession, [(word, 0, _KNOWN_WORD_FLOOR) for word in known_words], seen.schema)
+    words = seen.union(known).groupBy(F.lower("word").alias("word"))
+    counted = staged(words.agg(F.sum("count").alias("count"), F.max("floor").alias("floor")))
+    (total,) = counted.agg(F.sum("count")).first()
+    return counted.select("word", (-F.log(F.greatest(F.col("count") / (total or 1), "floor"))).alias("cost"))
 
 
 def word_cost(word: str, costs: Mapping[str, float]) -> float:
     return costs.get(word, _UNKNOWN_WORD_COST + _UNKNOWN_LETTER_COST * len(word))
 
 
+def _word_starts(end: int) -> range:
+    return range(max(0, end - LONGEST_WORD), end)
+
+
 def segment(name: str, costs: Mapping[str, float]) -> list[str]:
     """The most probable words that spell a name. Of equally probable splits, that with the longer last word wins."""
     best = [(0.0, 0)]
     for end in range(1, len(name) + 1):
-        starts = range(max(0, end - LONGEST_WORD), end)
-        best.append(min((best[start][0] + word_cost(name[start:end], costs), start) for start in starts))
+        best.append(min((best[start][0] + word_cost(name[start:end], costs), start) for start in _word_starts(end)))
     words, end = [], len(name)
     while end:
         start = best[end][1]
         words.append(name[start:end])
         end = start
     return words[::-1]
+
+
+def _list_pieces(names: pa.Array) -> pa.Array:
+    def pieces(name: str) -> list[str]:
+        return sorted({name[start:end] for end in range(1, len(name) + 1) for start in _word_starts(end)})
+
+    return pa.array(map(pieces, names.to_pylist()), pa.list_(pa.string()))
+
+
+def _segment_all(names: pa.Array, costs: pa.Array) -> pa.Array:
+    pairs = zip(names.to_pylist(), costs.to_pylist())
+    return pa.array([" ".join(segment(name, dict(own or ()))) for name, own in pairs], pa.string())
+
+
+def segment_names(names: DataFrame, word_costs: DataFrame) -> DataFrame:
+    """Each `name` of a stored table of distinct ones, with its `words` joined by spaces."""
+    keyed = names.withColumn("name_hash", F.xxhash64("name"))
+    pieces = keyed.select("name_hash", F.explode(batch_function(_list_pieces, "array<string>")("name")).alias("word"))
+    found = join_lookup(pieces, word_costs, ["word"], ["name_hash"], stored=True)
+    costs = found.groupBy("name_hash").agg(F.map_from_entries(F.collect_set(F.struct("word", "cost"))).alias("costs"))
+    words = batch_function(_segment_all, "string")("name", "costs")
+    return keyed.join(costs, "name_hash", "left").select("name", words.alias("words"))

@@ -2,30 +2,22 @@
 
 Names are segmented into words, so "freecasinobets.example" is judged like "free-casino-bets.example", while
 "essexcounty.example" is not taken for an adult site. The classifier is counted by Spark over all labelled URLs.
-Tokens are hashed, which bounds the model however many there are.
+Its weights, like the rules and the vocabulary, are a table of any size that the distinct URLs are joined to.
 """
 
 from __future__ import annotations
 
-import re
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, partial
-from urllib.parse import unquote
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import owners_of
-from tillcast.llm.segmentation import fit_word_costs, segment
-from tillcast.llm.texts import batch_function
-from tillcast.models.batches import flat_values, list_lengths
+from tillcast.llm.segmentation import LETTERS, fit_word_costs, segment_names
 from tillcast.operators.joins import join_lookup
-from tillcast.session import small_frame, staged, staging
+from tillcast.session import Stager, small_frame, staged, staging
 
 # Words that mark a host as one of gambling, pornography, pill shops, spam, advertising or piracy.
 UNWANTED_WORDS = (
@@ -37,62 +29,60 @@ UNWANTED_WORDS = (
     *("keygen", "torrent", "warez"),
 )
 
-_TOKEN_BUCKETS = 1 << 20
-_LETTERS = re.compile(r"[^\W\d_]+")
-
 
 @dataclass(frozen=True)
 class UrlClassifier:
-    """The unigram model that segments names, and the log odds of blocking: at the outset, and per hashed token."""
+    """The unigram model that segments names, and the log odds of blocking: at the outset, and a `weight` per `word`."""
 
-    word_costs: dict[str, float]
+    word_costs: DataFrame
     prior: float
-    token_weights: np.ndarray
+    word_weights: DataFrame
 
 
-def _url_parts() -> list[Column]:
+def _url_parts(rows: DataFrame, *carried: str) -> DataFrame:
+    """The `host` and `path` of each `url`, and a short `address` that stands for both."""
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    return [F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"), path.alias("path")]
-
-
-def _split_names(costs: Broadcast, names: pa.Array) -> pa.Array:
-    words_of = cache(partial(segment, costs=costs.value))
-    distinct = names.dictionary_encode()
-    runs = [_LETTERS.findall(unquote(name).lower()) for name in distinct.dictionary.to_pylist()]
-    words = [[word for run in name for word in words_of(run)] for name in runs]
-    return pa.array(words, pa.list_(pa.string())).take(distinct.indices)
-
-
-def _with_tokens(parts: DataFrame, word_costs: dict[str, float]) -> DataFrame:
-    costs = parts.sparkSession.sparkContext.broadcast(word_costs)
-    words = batch_function(partial(_split_names, costs), "array<string>")
-    return parts.withColumns({"host_words": words("host"), "path_words": words("path")})
-
-
-def _buckets() -> Column:
-    words = F.concat("host_words", "path_words")
-    return F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(_TOKEN_BUCKETS)))
+    lowered = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    parts = rows.select(*carried, lowered.alias("host"), path.alias("path"))
+    return parts.withColumn("address", F.unhex(F.sha2(F.concat("host", "path"), 256)))
+
+
+def _names(part: str) -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce(F.try_url_decode(part), part)), F.lit(LETTERS), 0)
+
+
+def _tokens(urls: DataFrame, word_costs: DataFrame, keep: Stager) -> DataFrame:
+    """One row per `word` of each stored URL, with its `place` and whether it is `in_host`, instead of host and path."""
+    carried, host, path = urls.drop("host", "path").columns, _names("host"), _names("path")
+    listed = urls.select(*carried, F.size(host).alias("host_names"), F.concat(host, path).alias("names"))
+    numbered = listed.select(*carried, "host_names", F.posexplode("names").alias("number", "name"))
+    names = numbered.withColumn("in_host", F.col("number") < F.col("host_names"))
+    segmented = segment_names(keep(names.select("name").distinct()), word_costs)
+    return (
+        join_lookup(names, segmented, ["name"], ["address"])
+        .select("*", F.posexplode(F.split("words", " ")).alias("part", "word"))
+        .select(*carried, F.array("number", "part").alias("place"), "in_host", "word")
+    )
 
 
-def _fit(examples: DataFrame, word_costs: dict[str, float]) -> UrlClassifier:
-    """Each class is smoothed by one token's worth of the pooled counts, so a rare class does not claim rare tokens."""
-    # Every example also counts once in an extra bucket, which gives the prior in the same pass.
-    tokens = examples.select(F.col("blocked").cast("int"), F.explode(F.array_append(_buckets(), _TOKEN_BUCKETS)))
-    blocked, bucket, seen = (column.to_numpy() for column in tokens.groupBy(*tokens.columns).count().toArrow().columns)
-    tally = np.zeros((2, _TOKEN_BUCKETS + 1))
-    tally[blocked, bucket] = seen
-    counts, urls = tally[:, :-1], tally[:, -1] + 1
-    known = counts.any(axis=0)
-    chances = (counts + counts.sum(axis=0) / max(counts.sum(), 1))[:, known] / (counts.sum(axis=1, keepdims=True) + 1)
-    weights = np.zeros(_TOKEN_BUCKETS, np.float32)
-    weights[known] = np.log(chances[1] / chances[0])
-    return UrlClassifier(word_costs, float(np.log(urls[1] / urls[0])), weights)
+def _fit(tokens: DataFrame, word_costs: DataFrame) -> UrlClassifier:
+    """Each class is smoothed by one token's worth of the pooled counts, so a rare class does not claim rare words."""
+    blocked, opens_url = F.col("blocked"), F.expr("place = array(0, 0)")
+    conditions = {"bad": blocked, "good": ~blocked, "bad_urls": blocked & opens_url, "good_urls": ~blocked & opens_url}
+    counts = staged(tokens.groupBy("word").agg(*[F.count_if(holds).alias(name) for name, holds in conditions.items()]))
+    bad, good, bad_urls, good_urls = (total or 0 for total in counts.agg(*map(F.sum, conditions)).first())
+    pooled = (F.col("bad") + F.col("good")) / max(bad + good, 1)
+    weight = F.log((F.col("bad") + pooled) / (bad + 1)) - F.log((F.col("good") + pooled) / (good + 1))
+    # Decimals add up to the same sum in any order.
+    weights = counts.select("word", weight.cast("decimal(12,8)").alias("weight"))
+    return UrlClassifier(word_costs, math.log((bad_urls + 1) / (good_urls + 1)), weights)
 
 
-def fit_url_classifier(labelled: DataFrame, word_costs: dict[str, float]) -> UrlClassifier:
-    """Fit on every row with a `url` and a boolean `blocked`. Rows without a label are passed over."""
-    parts = labelled.where("blocked IS NOT NULL").select(*_url_parts(), "blocked")
-    return _fit(_with_tokens(parts, word_costs), word_costs)
+def fit_url_classifier(labelled: DataFrame, word_costs: DataFrame) -> UrlClassifier:
+    """Fit on every distinct host and path with a boolean `blocked`. Rows without a label are passed over."""
+    with staging(labelled.sparkSession) as keep:
+        urls = keep(_url_parts(labelled.where("blocked IS NOT NULL"), "blocked").distinct())
+        return _fit(_tokens(urls, word_costs, keep), word_costs)
 
 
 def bootstrap_url_classifier(pages: DataFrame, unwanted_words: Sequence[str] = UNWANTED_WORDS) -> UrlClassifier:
@@ -101,12 +91,13 @@ def bootstrap_url_classifier(pages: DataFrame, unwanted_words: Sequence[str] = U
     A URL counts as blocked if its segmented host has one of the `unwanted_words`, and so does each such word on its
     own. The classifier thereby also learns the words that keep their company.
     """
-    spark = pages.sparkSession
     costs = fit_word_costs(pages.select(F.regexp_replace("html", "<[^<>]*>", " ").alias("text")), unwanted_words)
-    tokens = _with_tokens(pages.select(*_url_parts()), costs).select("host_words", "path_words")
-    seeds = small_frame(spark, [(word,) for word in unwanted_words], "word string").selectExpr("array(word)", "array()")
-    unwanted = F.lit(list(unwanted_words)).cast("array<string>")
-    return _fit(tokens.union(seeds).withColumn("blocked", F.arrays_overlap("host_words", unwanted)), costs)
+    alone = [([0, 0], word, True) for word in unwanted_words]
+    seeds = small_frame(pages.sparkSession, alone, "place array<int>, word string, blocked boolean")
+    blocked = F.bool_or(F.col("in_host") & F.col("word").isin(*unwanted_words)).over(Window.partitionBy("address"))
+    with staging(pages.sparkSession) as keep:
+        tokens = _tokens(keep(_url_parts(pages).distinct()), costs, keep)
+        return _fit(tokens.select("place", "word", blocked.alias("blocked")).union(seeds), costs)
 
 
 def rule_table(spark: SparkSession, allow: Sequence[str] = (), block: Sequence[str] = ()) -> DataFrame:
@@ -115,8 +106,8 @@ def rule_table(spark: SparkSession, allow: Sequence[str] = (), block: Sequence[s
     return small_frame(spark, rows, "rule string, verdict string")
 
 
-def _longest_rules(parts: DataFrame, rules: DataFrame) -> DataFrame:
-    """`rule` and its `ruling` for every distinct host and path that one fits. Either table may be of any size."""
+def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """`rule` and its `ruling` for every `address` of distinct URLs that one fits. Either table may be of any size."""
     usable = rules.where("rule IS NOT NULL AND verdict IN ('allow', 'block')").selectExpr(
         "rule",
         "verdict AS ruling",
@@ -126,15 +117,19 @@ def _longest_rules(parts: DataFrame, rules: DataFrame) -> DataFrame:
     (depth,) = usable.agg(F.max(F.regexp_count("domain", F.lit(r"\.")) + 1)).first()
     suffixes = [F.substring_index("host", ".", -labels) for labels in range(1, (depth or 1) + 1)]
     domains = F.array_distinct(F.array(*suffixes))
-    candidates = parts.select("host", "path").distinct().withColumn("domain", F.explode(domains))
-    fitting = join_lookup(candidates, usable, ["domain"], ["host", "path"]).where("startswith(path, prefix)")
+    candidates = urls.withColumn("domain", F.explode(domains))
+    fitting = join_lookup(candidates, usable, ["domain"], ["address"]).where("startswith(path, prefix)")
     longest = F.max(F.struct(F.length("rule"), F.col("ruling"), F.col("rule"))).alias("longest")
-    return fitting.groupBy("host", "path").agg(longest).select("host", "path", "longest.rule", "longest.ruling")
+    return fitting.groupBy("address").agg(longest).select("address", "longest.rule", "longest.ruling")
 
 
-def _sum_weights(weights: Broadcast, buckets: pa.Array) -> pa.Array:
-    sums = np.bincount(owners_of(list_lengths(buckets)), weights.value[flat_values(buckets)], len(buckets))
-    return pa.array(sums, pa.float64())
+def _evidence(urls: DataFrame, classifier: UrlClassifier, keep: Stager) -> DataFrame:
+    """Per `address` with any words: the `host_words`, and the sum of all its words' weights as `evidence`."""
+    tokens = keep(_tokens(urls, classifier.word_costs, keep))
+    weighed = join_lookup(tokens, classifier.word_weights, ["word"], ["address"], "left", stored=True)
+    in_order = F.sort_array(F.collect_list(F.when(F.col("in_host"), F.struct("place", "word"))))
+    host_words = F.array_join(in_order["word"], " ").alias("host_words")
+    return weighed.groupBy("address").agg(host_words, F.sum("weight").cast("double").alias("evidence"))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, classifier: UrlClassifier) -> DataFrame:
@@ -147,12 +142,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, classifier: UrlClassifier) ->
     A null URL and one without "://" have an empty host and path. Rows are judged one by one and whole, whatever their
     ids and lengths. Incomplete rules and other columns are ignored, and an empty table gives an empty result.
     """
-    weights = pages.sparkSession.sparkContext.broadcast(classifier.token_weights)
-    evidence = batch_function(partial(_sum_weights, weights), "double")
     with staging(pages.sparkSession) as keep:
-        parts = keep(_with_tokens(pages.select("page_id", *_url_parts()), classifier.word_costs))
-        ruled = join_lookup(parts, _longest_rules(parts, rules), ["host", "path"], ["page_id"], "left")
-        scored = ruled.withColumn("evidence", evidence(_buckets()))
-        scored = scored.withColumn("block_score", 1 / (1 + F.exp(-classifier.prior - F.col("evidence"))))
+        parts = keep(_url_parts(pages, "page_id"))
+        urls = keep(parts.drop("page_id").distinct())
+        findings = _evidence(urls, classifier, keep).join(_longest_rules(urls, rules), "address", "full")
+        judged = join_lookup(parts, findings, ["address"], ["page_id"], "left")
+        judged = judged.fillna({"host_words": "", "evidence": 0})
+        scored = judged.withColumn("block_score", 1 / (1 + F.exp(-classifier.prior - F.col("evidence"))))
         verdict = "coalesce(ruling, if(evidence > 0 AND block_score > 0.5, 'block', 'allow')) AS verdict"
         return staged(scored.selectExpr("page_id", "host", "path", "rule", verdict, "host_words", "block_score"))
