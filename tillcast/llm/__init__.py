@@ -1,6 +1,6 @@
 """Preparing a text corpus for language-model training: filters, scans, deduplication, mixing and sharding.
 
 Operators take a DataFrame of documents, with an integer `doc_id` and a `text`, and return DataFrames. Spark
-does the grouping and joining; NumPy works on slices of about a megabyte of text inside the tasks. Intermediate
+does the grouping and joining; NumPy works on slices of half a megabyte of text inside the tasks. Intermediate
 tables are Parquet in `spark.checkpoint.dir` and every random draw is a hash, so a lost task is simply run again.
 """

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # A slice and the arrays derived from it stay in the processor's cache.
 _SLICE_BYTES = 1 << 19
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _SPACE = 0x20
 _SPLIT_AT_SPACES = bytes(_SPACE if 0x09 <= byte <= 0x0D else byte for byte in range(256)).lower()
 _SPLIT_AT_PUNCTUATION = bytes(byte if byte > 0x7F or chr(byte).isalnum() else _SPACE for byte in range(256))
@@ -48,11 +50,17 @@ def text_slices(batches: Iterable[pa.RecordBatch], sized_by: str = "text") -> It
             yield batch.slice(start, end - start)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit. Spark's default lets a batch of texts take 64 MB, held several times."""
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, "4m"))
+
+
 def map_batches(rows: DataFrame, compute: Callable[..., Sequence], schema: str, sized_by: str = "text") -> DataFrame:
     """Call `compute` with the columns of each of the rows' `text_slices`.
 
     It returns the columns of `schema`, as lists or as Arrow or NumPy arrays, with any number of rows.
     """
+    _prefer_small_batches(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,6 +72,7 @@ def map_batches(rows: DataFrame, compute: Callable[..., Sequence], schema: str,
 
 def batch_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that `compute` evaluates on whole Arrow arrays."""
+    _prefer_small_batches(SparkSession.active())
 
     def run(*columns: pa.Array) -> pa.Array:
         return compute(*columns)
