@@ -89,6 +89,33 @@ def test_harmless_layers_add_nothing_and_repeat_nothing():
     assert found_in(f"{KEY} 100%25 &amp; \\u00e9 {b' '.join(harmless).decode()}") == [("access", KEY)]
 
 
+@pytest.mark.parametrize("separator", [" ", ","])
+def test_a_long_line_with_many_kinds_of_escapes_is_unwrapped_to_the_end(separator):
+    filler = LONG_TEXT[:40_000].replace(" ", separator)
+    hidden = "%2541" + KEY[1:]
+    escapes = ["a+b%252520c", "&amp;amp;lt;", '\\\\\\"', "\u00a0", hidden]
+    assert found_in(separator.join(part for escape in escapes for part in (filler, escape))) == [("access", hidden)]
+
+
+def test_an_assignment_is_found_across_words_with_different_escapes():
+    hidden = "p%61ssword %20 &#61; &#32; m\\u0061deUpForTheTest"
+    assert found_in(f"{LONG_TEXT[:500]} {hidden} {LONG_TEXT[:500]}") == [("assign", hidden)]
+
+
+@pytest.mark.parametrize("packing", ["gzip", "deflate", "bzip2", "xz"])
+def test_a_long_compressed_text_is_read_to_its_end_in_pieces(monkeypatch, packing):
+    monkeypatch.setattr("tillcast.llm.decoding.MAX_INFLATED_BYTES", 1000)
+    for lines in range(300, 400, 7):
+        content = b"a log line\n" * lines + base64.encodebytes(b"." * 160 + KEY.encode()) + b"a log line\n" * 100
+        assert [kind for kind, _ in found_in(ENCODINGS[packing](content).decode())] == ["access"]
+
+
+def test_a_bomb_of_equal_pieces_is_not_inflated_to_its_end(monkeypatch):
+    monkeypatch.setattr("tillcast.llm.decoding.MAX_INFLATED_BYTES", 1 << 20)
+    bomb = base64.b64encode(gzip.compress(gzip.compress(b"\n" * 30_000_000 + KEY.encode()))).decode()
+    assert {kind for kind, _ in found_in(bomb)} == {"unscanned"}
+
+
 def test_a_cycle_of_decodings_ends(monkeypatch):
     def mirror(data):
         yield Decoded(data[::-1], np.zeros(len(data), int), np.full(len(data), len(data)))

@@ -10,6 +10,7 @@ import re
 import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from functools import partial
 from typing import NamedTuple
 
@@ -17,17 +18,24 @@ import numpy as np
 
 from tillcast.llm.arrays import owners_of
 
-# No stream is inflated beyond this size.
+# A longer stream is inflated in pieces of at most this size.
 MAX_INFLATED_BYTES = 1 << 24
+# Twice what the strongest preset of xz needs.
+_XZ_MEMORY_BYTES = 1 << 27
 
 
 class Decoded(NamedTuple):
-    """Bytes, and for each the span of the outer layer that encodes it. `whole` is false if inflating was cut off."""
+    """Bytes, and the span of the outer layer that encodes each, or one span for all.
+
+    `whole` is false if inflating was cut off. The pieces of a stream that goes on after them are numbered from 1 as
+    `piece`, and their span reaches to the end of the outer layer.
+    """
 
     data: bytes
     starts: np.ndarray
     ends: np.ndarray
     whole: bool = True
+    piece: int = 0
 
 
 _PERCENT = re.compile(rb"%[0-9A-Fa-f]{2}")
@@ -38,6 +46,11 @@ _BASE64 = re.compile(rb"(?:[A-Za-z0-9+/_-]{60,}\r?\n)+[A-Za-z0-9+/_-]*|[A-Za-z0-
 _HEX = re.compile(rb"[0-9A-Fa-f]{32,}")
 _UTF16 = re.compile(rb"(?:[\x09-\x7E]\x00){8,}[\x09-\x7E]?")
 
+# The rest of a word and four more of its line. A secret has three words at most, and escaped spaces may add some.
+_NEARBY_WORDS = re.compile(rb"([^\s,<>()\[\]]*)(?:[\x20\t,<>()\[\]]+[^\s,<>()\[\]]+){0,4}")
+# In reversed data, the end of a line that is not wrapped base64.
+_LINE_END_REVERSED = re.compile(rb"\n(?!\r?[A-Za-z0-9+/_-]{60})")
+
 # Invisible characters, and those that stand in for ASCII: no-break space, full-width forms and mathematical letters.
 _INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 _LOOKALIKE_CLASS = f"[{_INVISIBLE}\u00a0\uff01-\uff5e\U0001d400-\U0001d7ff]"
@@ -54,7 +67,7 @@ _DECOMPRESSORS = {
     "deflate": lambda: zlib.decompressobj(-zlib.MAX_WBITS),
     "zlib": lambda: zlib.decompressobj(zlib.MAX_WBITS | 32),
     "bzip2": lambda: bz2.BZ2Decompressor(),
-    "xz": lambda: lzma.LZMADecompressor(memlimit=8 * MAX_INFLATED_BYTES),
+    "xz": lambda: lzma.LZMADecompressor(memlimit=_XZ_MEMORY_BYTES),
 }
 
 # RE2 for texts in which a decoder may find something. Compressed data is never valid text, so it needs no hint.
@@ -81,24 +94,34 @@ def _from_lookalike(character: bytes) -> bytes:
     return b"" if character.decode() in _INVISIBLE else unicodedata.normalize("NFKC", character.decode()).encode()
 
 
-def _lines_with(pattern: re.Pattern, data: bytes) -> Iterator[tuple[int, int]]:
-    end = 0
-    while found := pattern.search(data, end):
-        end = data.find(b"\n", found.end()) + 1 or len(data)
-        yield data.rfind(b"\n", 0, found.start()) + 1, end
+def _stretches_with(pattern: re.Pattern, data: bytes) -> list[tuple[int, int]]:
+    """The words that hold the pattern and those near them, joined where they overlap."""
+    found, stretches = pattern.search(data), []
+    mirrored = data[::-1] if found else b""
+    while found:
+        start = len(data) - _NEARBY_WORDS.match(mirrored, len(data) - found.start()).end()
+        ahead = _NEARBY_WORDS.match(data, found.end())
+        if stretches and start <= stretches[-1][1]:
+            start, _ = stretches.pop()
+        stretches.append((start, ahead.end()))
+        found = pattern.search(data, ahead.end(1))
+    return stretches
 
 
 def _replaced(trigger: re.Pattern, escapes: re.Pattern, replace: Callable, data: bytes) -> Iterator[Decoded]:
-    """Every line that holds the trigger, with its escapes replaced. A secret may be only partly escaped."""
-    for start, end in _lines_with(trigger, data):
-        line, pieces, reached = data[start:end], [], 0
-        copies, ends = np.ones(len(line), np.int8), np.arange(1, len(line) + 1)
-        for escape in escapes.finditer(line):
+    """Every stretch that holds the trigger, with its escapes replaced. A secret may be only partly escaped.
+
+    Whole lines would not do: every combination of unrelated escapes in a line would be another copy of all of it.
+    """
+    for start, end in _stretches_with(trigger, data):
+        stretch, pieces, reached = data[start:end], [], 0
+        copies, ends = np.ones(len(stretch), np.int8), np.arange(1, len(stretch) + 1)
+        for escape in escapes.finditer(stretch):
             plain, (low, high) = replace(escape[0]), escape.span()
-            pieces += [line[reached:low], plain]
+            pieces += [stretch[reached:low], plain]
             copies[low], copies[low + 1 : high], ends[low], reached = len(plain), 0, high, high
         origins = owners_of(copies)
-        yield Decoded(b"".join(pieces) + line[reached:], start + origins, start + ends[origins])
+        yield Decoded(b"".join(pieces) + stretch[reached:], start + origins, start + ends[origins])
 
 
 def _from_base64(data: bytes) -> Iterator[Decoded]:
@@ -126,17 +149,36 @@ def _from_utf16(data: bytes) -> Iterator[Decoded]:
         yield Decoded(run[0][::2], starts, starts + 1)
 
 
+def _last_line_end(plain: bytes) -> int:
+    """Where inflated text can be cut without cutting a layer inside it; 0 if nowhere, or if it is not text."""
+    found = _LINE_END_REVERSED.search(plain[::-1])
+    end = len(plain) - found.start() if found else 0
+    try:
+        plain[:end].decode()
+    except UnicodeDecodeError:
+        return 0
+    return end
+
+
+def _stream_pieces(kind: str, data: bytes, start: int) -> Iterator[Decoded]:
+    stream, starts, ends = _DECOMPRESSORS[kind](), np.array([start]), np.array([len(data)])
+    plain, piece = stream.decompress(memoryview(data)[start:], MAX_INFLATED_BYTES), 0
+    while len(plain) == MAX_INFLATED_BYTES and not stream.eof:
+        cut, piece = _last_line_end(plain), piece + 1
+        if not cut:
+            yield Decoded(plain, starts, ends, whole=False)
+            return
+        yield Decoded(plain[:cut], starts, ends, piece=piece)
+        plain = plain[cut:] + stream.decompress(getattr(stream, "unconsumed_tail", b""), cut)
+    if stream.eof or piece or kind != "deflate":
+        yield Decoded(plain, starts, ends - len(stream.unused_data))
+
+
 def _inflated(data: bytes) -> Iterator[Decoded]:
     """Streams that announce themselves anywhere in the data, and the data as one bare deflate stream."""
     for kind, start in [("deflate", 0), *((found.lastgroup, found.start()) for found in _COMPRESSED.finditer(data))]:
-        stream = _DECOMPRESSORS[kind]()
-        try:
-            plain = stream.decompress(memoryview(data)[start:], MAX_INFLATED_BYTES)
-        except (zlib.error, lzma.LZMAError, OSError):
-            continue
-        if stream.eof or kind != "deflate":
-            bounds = (np.broadcast_to(bound, len(plain)) for bound in (start, len(data) - len(stream.unused_data)))
-            yield Decoded(plain, *bounds, whole=len(plain) < MAX_INFLATED_BYTES)
+        with suppress(zlib.error, lzma.LZMAError, OSError):
+            yield from _stream_pieces(kind, data, start)
 
 
 DECODERS: dict[str, Callable[[bytes], Iterator[Decoded]]] = {

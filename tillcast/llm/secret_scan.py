@@ -48,6 +48,7 @@ class _Layer(NamedTuple):
     ends: np.ndarray
     encodings: tuple[str, ...]
     whole: bool = True
+    piece: int = 0
 
     def span(self, kind: str, start: int, end: int) -> Span:
         return Span(kind, int(self.starts[start]), int(self.ends[end - 1]), ">".join(self.encodings) or PATTERN)
@@ -64,8 +65,9 @@ def _inner_layers(layer: _Layer) -> Iterator[_Layer]:
     for name, decode in DECODERS.items():
         for inner in decode(layer.data):
             if len(inner.data) >= _SHORTEST_LAYER:
-                starts, ends = layer.starts[inner.starts], layer.ends[inner.ends - 1]
-                yield _Layer(inner.data, starts, ends, (*layer.encodings, name), inner.whole)
+                starts = np.broadcast_to(layer.starts[inner.starts], len(inner.data))
+                ends = np.broadcast_to(layer.ends[inner.ends - 1], len(inner.data))
+                yield _Layer(inner.data, starts, ends, (*layer.encodings, name), inner.whole, inner.piece)
 
 
 def _without_repeats(spans: list[Span]) -> list[Span]:
@@ -91,7 +93,7 @@ def find_secrets(text: str, max_expansion: int = 64) -> list[Span]:
             worklist.pop()
             continue
         extent = layer.span(UNSCANNED, 0, len(layer.data))
-        identity = (hashlib.blake2b(layer.data, digest_size=16).digest(), extent.start, extent.end)
+        identity = (hashlib.blake2b(layer.data, digest_size=16).digest(), layer.piece, extent.start, extent.end)
         if identity in seen:
             continue
         seen.add(identity)
@@ -99,6 +101,8 @@ def find_secrets(text: str, max_expansion: int = 64) -> list[Span]:
         budget -= _LAYER_COST + len(layer.data)
         if budget >= 0:
             worklist.append(_inner_layers(layer))
+        elif layer.piece:
+            worklist.pop()
         if budget < 0 or not layer.whole:
             spans.append(extent)
     return _without_repeats(spans)
