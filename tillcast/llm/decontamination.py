@@ -2,9 +2,10 @@
 
 Word counts over the whole corpus tell how likely an n-gram is to occur by chance. From every word of an item, the
 shortest n-gram that is rare enough becomes a seed. Rarity is judged from single words on purpose: an item that
-leaked a million times has frequent n-grams, and must still be found. Passages that hold a seed are joined to its
-items, and Smith-Waterman alignment scores each such pair. Neither side has to fit in memory; only a fixed-size
-word histogram and a filter of the seeds are broadcast.
+leaked a million times has frequent n-grams, and must still be found. Wording that many items share, such as their
+instructions, is not rare. Passages that hold a seed are joined to its items, and Smith-Waterman alignment scores
+each such pair. Neither side has to fit in memory; only a fixed-size word histogram and a filter of the seeds are
+broadcast.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.alignment import MATCH, smith_waterman
@@ -42,6 +43,7 @@ _STRETCH_WORDS = 64
 _MARGIN_WORDS = 80
 _PAIRS_AT_ONCE = 128
 
+_PIECE_KEY = ["item_hash", "piece"]
 _PIECES = "item_hash long, piece long, item_words array<int>, seeds array<long>"
 _PASSAGES = "doc_id long, text_hash long, stretch long, first_word long, words array<int>, seeds array<long>"
 _ALIGNMENTS = "doc_id long, text_hash long, item_hash long, length int, score int, first_word long, end_word long"
@@ -53,12 +55,16 @@ class Evidence:
 
     It must be worth `share` of the item, but at least `fewest_words`, and `enough_words` always suffice. An item
     shorter than `fewest_words` must occur whole, and one shorter than `shortest_item` proves nothing.
+
+    Wording that `template_items` or more different items share leads to none of them by itself, unless it makes up
+    half of the item. Where another seed leads to an item, all its words count in the alignment.
     """
 
     share: float = 0.5
     fewest_words: int = 8
     enough_words: int = 13
     shortest_item: int = 5
+    template_items: int = 32
 
     def needed_score(self, length: Column) -> Column:
         words = F.least(F.greatest(length * self.share, F.lit(self.fewest_words)), F.lit(self.enough_words), length)
@@ -141,14 +147,26 @@ def _align(
     return ids, keys, items, list(map(len, pieces)), score, firsts.to_numpy() + start, firsts.to_numpy() + end
 
 
-def _seed_join(passages: DataFrame, pieces: DataFrame) -> DataFrame:
+def _own_seeds(pieces: DataFrame, template_items: int) -> DataFrame:
+    """One row per piece and `seed`, without templates, which would pair all their passages with all their items.
+
+    The less shared half of a piece's seeds always stays, so a copy that holds most of them is never lost.
+    """
+    seeds = pieces.select(*_PIECE_KEY, F.explode(F.array_distinct("seeds")).alias("seed"))
+    shares = seeds.groupBy("seed").agg(F.count_distinct("item_hash").alias("items"), F.count("*").alias("pieces"))
+    templates = shares.where(F.col("items") >= template_items)
+    marked = join_lookup(seeds, templates, ["seed"], _PIECE_KEY, "left", fact_count="pieces")
+    ranked = marked.withColumn("less_shared", F.percent_rank().over(Window.partitionBy(_PIECE_KEY).orderBy("items")))
+    return ranked.where("less_shared <= 0.5").select(*_PIECE_KEY, "seed")
+
+
+def _seed_join(passages: DataFrame, seeds: DataFrame, pieces: DataFrame) -> DataFrame:
     """Every passage with every piece with which it shares a seed. The words join in once the pairs are distinct."""
-    passage, piece = ["text_hash", "id_hash", "stretch"], ["item_hash", "piece"]
+    passage = ["text_hash", "id_hash", "stretch"]
     passages = passages.withColumn("id_hash", F.xxhash64("doc_id"))
     hits = passages.select(*passage, F.explode(F.array_distinct("seeds")).alias("seed"))
-    seeds = pieces.select(*piece, F.explode(F.array_distinct("seeds")).alias("seed"))
-    pairs = join_lookup(hits, seeds, ["seed"], passage, stored=True).select(*passage, *piece).distinct()
-    with_pieces = join_lookup(pairs, pieces.drop("seeds"), piece, passage, stored=True)
+    pairs = join_lookup(hits, seeds, ["seed"], passage, stored=True).select(*passage, *_PIECE_KEY).distinct()
+    with_pieces = join_lookup(pairs, pieces.drop("seeds"), _PIECE_KEY, passage, stored=True)
     with_words = with_pieces.join(passages, passage)
     return with_words.select("doc_id", "text_hash", "item_hash", "first_word", "item_words", "words")
 
@@ -158,7 +176,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
 
     That is its `score`, its `similarity` (1 for a verbatim copy of the item, or of 64 words of a longer one) and the
     document's words from `first_word` up to `end_word`. Case and punctuation are ignored. A copy is certain to be
-    aligned if eight words in a row are unchanged; two or three rare ones are enough.
+    aligned if eight words in a row, outside a template, are unchanged; two or three rare ones are enough.
 
     Null and blank texts match nothing, on either side, and long ones are searched whole. A null id is an id like any
     other, and rows equal in id and text count once. Other columns are ignored, and an empty table has no matches.
@@ -175,9 +193,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
         cut = partial(_cut_pieces, context.broadcast(_word_surprisals(texts)), rare_bits, evidence.shortest_item)
         pieces = keep(map_batches(items.drop("item_id").distinct(), cut, _PIECES))
 
-        seeds = HashFilter(pieces.select(F.explode("seeds").alias("seed")), F.col("seed"), bits_per_key=256)
-        passages = keep(map_batches(texts, partial(_cut_passages, context.broadcast(seeds.to_numpy())), _PASSAGES))
-        aligned = map_batches(_seed_join(passages, pieces), _align, _ALIGNMENTS)
+        seeds = keep(_own_seeds(pieces, evidence.template_items))
+        seed_filter = context.broadcast(HashFilter(seeds, F.col("seed"), bits_per_key=256).to_numpy())
+        passages = keep(map_batches(texts, partial(_cut_passages, seed_filter), _PASSAGES))
+        aligned = map_batches(_seed_join(passages, seeds, pieces), _align, _ALIGNMENTS)
         sufficient = aligned.where(F.col("score") >= evidence.needed_score(F.col("length")))
 
         similarity = (F.col("score") / (MATCH * F.col("length"))).alias("similarity")
