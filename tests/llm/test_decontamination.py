@@ -55,6 +55,22 @@ def test_edited_copies_are_found_as_by_aligning_all_pairs(spark, set_conf):
     assert values(found.where("doc_id = 10")) == [(10, 1, 60, 1.0, 30, 60)]
 
 
+def test_heavily_edited_copies_are_found_however_many_unrelated_items_there_are(spark):
+    # Made-up items of words so common in the documents that no two of them are rare together.
+    vocabulary, random = prose("vocabulary", 150).split(), np.random.default_rng(0)
+    item, *fillers = (" ".join(random.choice(vocabulary, length)) for length in [60, *[500] * 40])
+    copies = [edited(item, range(0, 60, 3)), edited(item, range(0, 60, 2)), " indeed ".join(item.split())]
+    leaks = [f"{prose(doc, 410)} {copy} {prose(doc + 9, 400)}" for doc, copy in enumerate(copies)]
+    texts = dict(enumerate(leaks + fillers))
+    scores = [(doc, 0, by_hand.local_alignment_score(item.split(), text.split())) for doc, text in texts.items()]
+    expected = [row for row in scores if row[2] >= 26]
+    assert [doc for doc, _, _ in expected] == [0, 1, 2]
+    for unrelated in (2000, 0):
+        items = [item, *(prose(f"unrelated {number}", 60, "ru") for number in range(unrelated))]
+        found = benchmark_matches(documents(spark, texts), benchmark(spark, list(enumerate(items))))
+        assert values(found, "doc_id", "item_id", "score") == expected
+
+
 def test_a_template_of_many_items_does_not_join_a_document_to_them_all(spark):
     template = prose("template", 15)
     items = [f"{template} {prose(f'question {number}', 25)}" for number in range(100)]

@@ -1,16 +1,15 @@
 """Finding benchmark items in training text, also where they were edited: rare n-gram seeds, then local alignment.
 
-Word counts over the whole corpus tell how likely an n-gram is to occur by chance. From every word of an item, the
-shortest n-gram that is rare enough becomes a seed. Rarity is judged from single words on purpose: an item that
-leaked a million times has frequent n-grams, and must still be found. Wording that many items share, such as their
-instructions, is not rare. Passages that hold a seed are joined to its items, and Smith-Waterman alignment scores
-each such pair. Neither side has to fit in memory; only a fixed-size word histogram and a filter of the seeds are
-broadcast.
+A seed is a 2-gram: two words side by side, or with at most one word between them. From one matched word to the next,
+an alignment gains two points if it has a seed of both kinds there, one for the second kind alone, and else nothing.
+So a sufficient score takes a known number of shared seeds, whatever else the benchmark holds. Word counts over the
+whole corpus tell which seeds of an item are the commonest; those are taken as shared, and the rare ones are looked up.
+Smith-Waterman alignment scores every passage and item that share enough. Neither side has to fit in memory; only a
+fixed-size word histogram and filters of bounded size are broadcast.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,30 +21,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.alignment import MATCH, smith_waterman
-from tillcast.llm.arrays import ngram_hashes, offsets_of, owners_of, ranges, run_starts, short_hashes
+from tillcast.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, short_hashes
 from tillcast.llm.corpus import HashFilter, id_and_text, places_in_filter, without_ids
-from tillcast.llm.texts import bare_words, map_batches, text_slices
+from tillcast.llm.texts import Words, bare_words, map_batches, text_slices
 from tillcast.models.batches import as_lists, split_lists
 from tillcast.operators.joins import join_lookup
 from tillcast.session import staged, staging
 
-# An n-gram of the last length is a seed however common its words are.
-_SEED_LENGTHS = (2, 3, 5, 8)
-# Seeds are so rare that all of them together are expected once in this many words of unrelated text.
-_WORDS_PER_CHANCE_HIT = 1000
+# This share of the seeds that a match needs is granted for a piece's commonest ones. It affects no result.
+_GRANTED_SHARE = 0.6
 _HISTOGRAM_BUCKETS = 1 << 16
 
-# Long items are aligned in overlapping pieces. A passage is a stretch of a document with seeds in it, plus a margin
-# on both sides that holds a whole piece and some insertions.
+# Long items are aligned in overlapping pieces, and long documents in overlapping passages. An alignment that is
+# longer than the overlap of passages loses more by its gaps than a whole piece can gain.
 _PIECE_WORDS = 64
 _PIECE_STEP = 32
-_STRETCH_WORDS = 64
-_MARGIN_WORDS = 80
+_PASSAGE_STEP = 256
+_PASSAGE_WORDS = _PASSAGE_STEP + 3 * _PIECE_WORDS
 _PAIRS_AT_ONCE = 128
 
 _PIECE_KEY = ["item_hash", "piece"]
+_PASSAGE_KEY = ["row_hash", "first_word"]
 _PIECES = "item_hash long, piece long, item_words array<int>, seeds array<long>"
-_PASSAGES = "doc_id long, text_hash long, stretch long, first_word long, words array<int>, seeds array<long>"
+_HITS = "row_hash long, first_word long, seeds array<long>"
+_PASSAGES = "doc_id long, text_hash long, row_hash long, first_word long, words array<int>"
 _ALIGNMENTS = "doc_id long, text_hash long, item_hash long, length int, score int, first_word long, end_word long"
 
 
@@ -91,51 +90,50 @@ def _word_surprisals(texts: DataFrame) -> np.ndarray:
     return -np.log2(counts / counts.sum())
 
 
-def _cut_pieces(surprisals: Broadcast, rare_bits: float, shortest: int, keys: pa.Array, texts: pa.Array) -> tuple:
-    """The items' pieces, each with its words and its seeds."""
+def _windows(texts: pa.Array, width: int, step: int, shortest: int) -> tuple[np.ndarray, np.ndarray, Words]:
+    """Overlapping windows that cover the texts: the text of each, the word at which it starts, and their words."""
     words = bare_words(texts)
-    overhang = np.maximum(words.counts - _PIECE_WORDS, 0)
-    pieces = np.where(words.counts >= shortest, 1 + -(-overhang // _PIECE_STEP), 0)
-    item, number = owners_of(pieces), ranges(0, pieces)
-    lengths = np.minimum(words.counts[item], _PIECE_WORDS)
-    starts = offsets_of(words.counts)[item] + np.minimum(number * _PIECE_STEP, overhang[item])
-    hashes = words.hashes[ranges(starts, lengths)]
-
-    piece, places = owners_of(lengths), np.arange(len(hashes))
-    room = offsets_of(lengths)[piece + 1] - places
-    bits = np.concatenate([[0], np.cumsum(surprisals.value[_bucket(hashes)])])
-    longest = np.array(_SEED_LENGTHS)[np.searchsorted(_SEED_LENGTHS, lengths, "right") - 1][piece]
-    seeds, seeded = np.zeros(len(hashes), np.uint64), np.zeros(len(hashes), bool)
-    for length in reversed(_SEED_LENGTHS):
-        rare = bits[np.minimum(places + length, len(hashes))] - bits[places] >= rare_bits
-        chosen = (room >= length) & (rare | (length == longest))
-        seeds[chosen] = ngram_hashes(hashes, length)[chosen]
-        seeded |= chosen
-    seed_lists = as_lists(seeds[seeded].view(np.int64), np.bincount(piece[seeded], minlength=len(lengths)))
-    return keys.take(item), number, as_lists(short_hashes(hashes), lengths), seed_lists
-
-
-def _cut_passages(seed_filter: Broadcast, ids: pa.Array, keys: pa.Array, texts: pa.Array) -> tuple:
-    """The passages in which an n-gram may be a seed, each with its words and those n-grams."""
-    words = bare_words(texts)
-    offsets, places, seeds = offsets_of(words.counts), [], []
-    for length in _SEED_LENGTHS:
-        grams = ngram_hashes(words.hashes, length)
-        found = places_in_filter(seed_filter.value, grams)
-        places.append(found[found + length <= offsets[np.searchsorted(offsets, found, "right")]])
-        seeds.append(grams[places[-1]])
-    order = np.argsort(np.concatenate(places))
-    places, seeds = np.concatenate(places)[order], np.concatenate(seeds)[order]
-
-    doc = np.searchsorted(offsets, places, "right") - 1
-    stretch = (places - offsets[doc]) // _STRETCH_WORDS
-    firsts = np.flatnonzero(run_starts(doc) | run_starts(stretch))
-    doc, stretch = doc[firsts], stretch[firsts]
-    start = np.maximum(stretch * _STRETCH_WORDS - _MARGIN_WORDS, 0)
-    lengths = np.minimum((stretch + 1) * _STRETCH_WORDS + _MARGIN_WORDS, words.counts[doc]) - start
-    passage_words = as_lists(short_hashes(words.hashes[ranges(offsets[doc] + start, lengths)]), lengths)
-    passage_seeds = as_lists(seeds.view(np.int64), np.diff(firsts, append=len(seeds)))
-    return ids.take(doc), keys.take(doc), stretch, start, passage_words, passage_seeds
+    overhang = np.maximum(words.counts - width, 0)
+    counts = np.where(words.counts >= shortest, 1 + -(-overhang // step), 0)
+    text = owners_of(counts)
+    starts, lengths = np.minimum(ranges(0, counts) * step, overhang[text]), np.minimum(words.counts[text], width)
+    return text, starts, Words(words.hashes[ranges(offsets_of(words.counts)[text] + starts, lengths)], lengths)
+
+
+def _seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The window and the hash of every seed. Neighbours give one of each kind."""
+    window, leading = owners_of(words.counts), words.hashes * GOLDEN
+    beside, apart = (window[:-distance] == window[distance:] for distance in (1, 2))
+    neighbours, skipping = (leading[:-1] + words.hashes[1:])[beside], (leading[:-2] + words.hashes[2:])[apart]
+    owners = [window[1:][beside]] * 2 + [window[2:][apart]]
+    return np.concatenate(owners), np.concatenate([mix(neighbours), neighbours, skipping])
+
+
+def _cut_pieces(surprisals: Broadcast, shortest: int, keys: pa.Array, texts: pa.Array) -> tuple:
+    """The items' pieces, each with its words and all its seeds, the commonest first."""
+    item, starts, words = _windows(texts, _PIECE_WORDS, _PIECE_STEP, shortest)
+    piece, seeds = _seeds(words)
+    bits, offsets = surprisals.value[_bucket(words.hashes)], offsets_of(words.counts)[:-1]
+    rarity = [(bits[:-apart] + bits[apart:])[ranges(offsets, words.counts - apart)] for apart in (1, 1, 2)]
+    ordered = seeds[np.lexsort((np.concatenate(rarity), piece))]
+    seed_lists = as_lists(ordered.view(np.int64), np.bincount(piece, minlength=len(item)))
+    return keys.take(item), starts, as_lists(short_hashes(words.hashes), words.counts), seed_lists
+
+
+def _list_hits(seed_filter: Broadcast, keys: pa.Array, texts: pa.Array) -> tuple:
+    """The documents' passages, each with those of its seeds that an item may have."""
+    doc, starts, words = _windows(texts, _PASSAGE_WORDS, _PASSAGE_STEP, 1)
+    passage, seeds = _seeds(words)
+    found = places_in_filter(seed_filter.value, seeds)
+    found = found[np.argsort(passage[found], kind="stable")]
+    seed_lists = as_lists(seeds[found].view(np.int64), np.bincount(passage[found], minlength=len(doc)))
+    return keys.take(doc), starts, seed_lists
+
+
+def _cut_passages(ids: pa.Array, text_keys: pa.Array, row_keys: pa.Array, texts: pa.Array) -> tuple:
+    doc, starts, words = _windows(texts, _PASSAGE_WORDS, _PASSAGE_STEP, 1)
+    passage_words = as_lists(short_hashes(words.hashes), words.counts)
+    return ids.take(doc), text_keys.take(doc), row_keys.take(doc), starts, passage_words
 
 
 def _align(
@@ -147,27 +145,43 @@ def _align(
     return ids, keys, items, list(map(len, pieces)), score, firsts.to_numpy() + start, firsts.to_numpy() + end
 
 
+def _with_rare_seeds(pieces: DataFrame, evidence: Evidence) -> DataFrame:
+    """The pieces without their commonest `seeds`, and with how many of the others are `needed` for a match."""
+    points = (F.ceil(evidence.needed_score(F.size("item_words"))) - MATCH).cast("int")
+    granted = F.floor(points * _GRANTED_SHARE).cast("int")
+    return pieces.withColumns({"seeds": F.slice("seeds", granted + 1, F.size("seeds")), "needed": points - granted})
+
+
 def _own_seeds(pieces: DataFrame, template_items: int) -> DataFrame:
     """One row per piece and `seed`, without templates, which would pair all their passages with all their items.
 
     The less shared half of a piece's seeds always stays, so a copy that holds most of them is never lost.
     """
-    seeds = pieces.select(*_PIECE_KEY, F.explode(F.array_distinct("seeds")).alias("seed"))
+    seeds = pieces.select(*_PIECE_KEY, "needed", F.explode("seeds").alias("seed"))
     shares = seeds.groupBy("seed").agg(F.count_distinct("item_hash").alias("items"), F.count("*").alias("pieces"))
     templates = shares.where(F.col("items") >= template_items)
     marked = join_lookup(seeds, templates, ["seed"], _PIECE_KEY, "left", fact_count="pieces")
     ranked = marked.withColumn("less_shared", F.percent_rank().over(Window.partitionBy(_PIECE_KEY).orderBy("items")))
-    return ranked.where("less_shared <= 0.5").select(*_PIECE_KEY, "seed")
-
-
-def _seed_join(passages: DataFrame, seeds: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Every passage with every piece with which it shares a seed. The words join in once the pairs are distinct."""
-    passage = ["text_hash", "id_hash", "stretch"]
-    passages = passages.withColumn("id_hash", F.xxhash64("doc_id"))
-    hits = passages.select(*passage, F.explode(F.array_distinct("seeds")).alias("seed"))
-    pairs = join_lookup(hits, seeds, ["seed"], passage, stored=True).select(*passage, *_PIECE_KEY).distinct()
-    with_pieces = join_lookup(pairs, pieces.drop("seeds"), _PIECE_KEY, passage, stored=True)
-    with_words = with_pieces.join(passages, passage)
+    return ranked.where("less_shared <= 0.5").select(*_PIECE_KEY, "needed", "seed")
+
+
+def _seed_join(texts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The keys of every passage and piece that share the seeds needed. A seed counts as often as the piece has it."""
+    cells = HashFilter(seeds, F.col("seed"), bits_per_key=256).to_numpy()
+    list_hits = partial(_list_hits, texts.sparkSession.sparkContext.broadcast(cells))
+    listed = map_batches(texts.select("row_hash", "text"), list_hits, _HITS)
+    # With a passage's hits in one task, the far more numerous joined rows are counted where they arise.
+    hits = listed.repartition(*_PASSAGE_KEY).select(*_PASSAGE_KEY, F.explode(F.array_distinct("seeds")).alias("seed"))
+    joined = join_lookup(hits, seeds, ["seed"], _PASSAGE_KEY, stored=True)
+    shared = joined.groupBy(*_PASSAGE_KEY, *_PIECE_KEY, "needed").count()
+    return shared.where("count >= needed").select(*_PASSAGE_KEY, *_PIECE_KEY)
+
+
+def _with_words(pairs: DataFrame, texts: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Each pair with the words of its piece and of its passage."""
+    involved, _ = HashFilter(pairs, F.col("row_hash")).split(texts, F.col("row_hash"))
+    with_pieces = join_lookup(pairs, pieces.select(*_PIECE_KEY, "item_words"), _PIECE_KEY, _PASSAGE_KEY, stored=True)
+    with_words = with_pieces.join(map_batches(involved, _cut_passages, _PASSAGES).hint("merge"), _PASSAGE_KEY)
     return with_words.select("doc_id", "text_hash", "item_hash", "first_word", "item_words", "words")
 
 
@@ -175,28 +189,25 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
     """One row per document and item of `benchmark` (`item_id`, `text`) that it holds, with their best alignment.
 
     That is its `score`, its `similarity` (1 for a verbatim copy of the item, or of 64 words of a longer one) and the
-    document's words from `first_word` up to `end_word`. Case and punctuation are ignored. A copy is certain to be
-    aligned if eight words in a row, outside a template, are unchanged; two or three rare ones are enough.
+    document's words from `first_word` up to `end_word`. Case and punctuation are ignored. Templates aside, the
+    matches are those that aligning every document with every piece of every item would give.
 
     Null and blank texts match nothing, on either side, and long ones are searched whole. A null id is an id like any
     other, and rows equal in id and text count once. Other columns are ignored, and an empty table has no matches.
     """
-    if evidence.shortest_item < _SEED_LENGTHS[0]:
-        raise ValueError(f"shortest_item must be at least {_SEED_LENGTHS[0]}.")
+    if min(evidence.shortest_item, evidence.fewest_words, evidence.enough_words) < 2:
+        raise ValueError("shortest_item, fewest_words and enough_words must be at least 2.")
     context = docs.sparkSession.sparkContext
-    texts = id_and_text(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    hashes = F.xxhash64("text").alias("text_hash"), F.xxhash64("doc_id", "text").alias("row_hash")
+    texts = id_and_text(docs).select("doc_id", *hashes, "text")
     with staging(docs.sparkSession) as keep:
         text = F.col("text").cast("string")
         items = keep(benchmark.select("item_id", F.xxhash64(text).alias("item_hash"), text.alias("text")).distinct())
-        (item_words,) = items.agg(F.sum(F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+")))).first()
-        rare_bits = math.log2((item_words or 1) * _WORDS_PER_CHANCE_HIT)
-        cut = partial(_cut_pieces, context.broadcast(_word_surprisals(texts)), rare_bits, evidence.shortest_item)
-        pieces = keep(map_batches(items.drop("item_id").distinct(), cut, _PIECES))
+        cut = partial(_cut_pieces, context.broadcast(_word_surprisals(texts)), evidence.shortest_item)
+        pieces = keep(_with_rare_seeds(map_batches(items.drop("item_id").distinct(), cut, _PIECES), evidence))
 
         seeds = keep(_own_seeds(pieces, evidence.template_items))
-        seed_filter = context.broadcast(HashFilter(seeds, F.col("seed"), bits_per_key=256).to_numpy())
-        passages = keep(map_batches(texts, partial(_cut_passages, seed_filter), _PASSAGES))
-        aligned = map_batches(_seed_join(passages, seeds, pieces), _align, _ALIGNMENTS)
+        aligned = map_batches(_with_words(keep(_seed_join(texts, seeds)), texts, pieces), _align, _ALIGNMENTS)
         sufficient = aligned.where(F.col("score") >= evidence.needed_score(F.col("length")))
 
         similarity = (F.col("score") / (MATCH * F.col("length"))).alias("similarity")
