@@ -71,16 +71,15 @@ def test_heavily_edited_copies_are_found_however_many_unrelated_items_there_are(
         assert values(found, "doc_id", "item_id", "score") == expected
 
 
-def test_a_template_of_many_items_does_not_join_a_document_to_them_all(spark):
+def test_wording_that_many_items_share_matches_each_of_them(spark):
     template = prose("template", 15)
     items = [f"{template} {prose(f'question {number}', 25)}" for number in range(100)]
     variants = [f"{prose('variant', 30)} {number}" for number in range(50)]
     copies = [template, items[7], edited(items[8], range(15, 40, 5)), f"{prose('variant', 30)} 777"]
     docs = documents(spark, {doc: f"{prose(doc, 300)} {copy} {prose(doc + 9, 300)}" for doc, copy in enumerate(copies)})
     found = benchmark_matches(docs, benchmark(spark, list(enumerate(items + variants))))
-    pairs, leaks = set(values(found, "doc_id", "item_id")), {(1, 7), (2, 8), *((3, item) for item in range(100, 150))}
-    # A few of the 298 pairs that share only the template also agree in the word after it, which makes a seed.
-    assert leaks <= pairs and len(pairs - leaks) < 15
+    expected = [(doc, item) for doc in range(3) for item in range(100)] + [(3, item) for item in range(100, 150)]
+    assert values(found, "doc_id", "item_id") == expected
 
 
 def test_odd_documents_against_odd_items(spark):

@@ -54,16 +54,12 @@ class Evidence:
 
     It must be worth `share` of the item, but at least `fewest_words`, and `enough_words` always suffice. An item
     shorter than `fewest_words` must occur whole, and one shorter than `shortest_item` proves nothing.
-
-    Wording that `template_items` or more different items share leads to none of them by itself, unless it makes up
-    half of the item. Where another seed leads to an item, all its words count in the alignment.
     """
 
     share: float = 0.5
     fewest_words: int = 8
     enough_words: int = 13
     shortest_item: int = 5
-    template_items: int = 32
 
     def needed_score(self, length: Column) -> Column:
         words = F.least(F.greatest(length * self.share, F.lit(self.fewest_words)), F.lit(self.enough_words), length)
@@ -152,19 +148,6 @@ def _with_rare_seeds(pieces: DataFrame, evidence: Evidence) -> DataFrame:
     return pieces.withColumns({"seeds": F.slice("seeds", granted + 1, F.size("seeds")), "needed": points - granted})
 
 
-def _own_seeds(pieces: DataFrame, template_items: int) -> DataFrame:
-    """One row per piece and `seed`, without templates, which would pair all their passages with all their items.
-
-    The less shared half of a piece's seeds always stays, so a copy that holds most of them is never lost.
-    """
-    seeds = pieces.select(*_PIECE_KEY, "needed", F.explode("seeds").alias("seed"))
-    shares = seeds.groupBy("seed").agg(F.count_distinct("item_hash").alias("items"), F.count("*").alias("pieces"))
-    templates = shares.where(F.col("items") >= template_items)
-    marked = join_lookup(seeds, templates, ["seed"], _PIECE_KEY, "left", fact_count="pieces")
-    ranked = marked.withColumn("less_shared", F.percent_rank().over(Window.partitionBy(_PIECE_KEY).orderBy("items")))
-    return ranked.where("less_shared <= 0.5").select(*_PIECE_KEY, "needed", "seed")
-
-
 def _seed_join(texts: DataFrame, seeds: DataFrame) -> DataFrame:
     """The keys of every passage and piece that share the seeds needed. A seed counts as often as the piece has it."""
     cells = HashFilter(seeds, F.col("seed"), bits_per_key=256).to_numpy()
@@ -189,8 +172,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
     """One row per document and item of `benchmark` (`item_id`, `text`) that it holds, with their best alignment.
 
     That is its `score`, its `similarity` (1 for a verbatim copy of the item, or of 64 words of a longer one) and the
-    document's words from `first_word` up to `end_word`. Case and punctuation are ignored. Templates aside, the
-    matches are those that aligning every document with every piece of every item would give.
+    document's words from `first_word` up to `end_word`. Case and punctuation are ignored. The matches are those that
+    aligning every document with every piece of every item would give, so enough wording that many items share, such
+    as a problem statement or a long instruction, matches each of them.
 
     Null and blank texts match nothing, on either side, and long ones are searched whole. A null id is an id like any
     other, and rows equal in id and text count once. Other columns are ignored, and an empty table has no matches.
@@ -206,7 +190,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
         cut = partial(_cut_pieces, context.broadcast(_word_surprisals(texts)), evidence.shortest_item)
         pieces = keep(_with_rare_seeds(map_batches(items.drop("item_id").distinct(), cut, _PIECES), evidence))
 
-        seeds = keep(_own_seeds(pieces, evidence.template_items))
+        seeds = pieces.select(*_PIECE_KEY, "needed", F.explode("seeds").alias("seed"))
         aligned = map_batches(_with_words(keep(_seed_join(texts, seeds)), texts, pieces), _align, _ALIGNMENTS)
         sufficient = aligned.where(F.col("score") >= evidence.needed_score(F.col("length")))
 
