@@ -72,6 +72,25 @@ def test_edited_passages_are_found_and_everything_found_is_similar(spark, set_co
     assert not by_hand.exactly_repeated_words(texts)
 
 
+def test_near_copies_are_found_behind_a_frequent_line(spark):
+    line = prose("frequent line", 40)
+    unrelated = [f"{prose(seed, 20)} {line} {prose(-seed, 20, 'de')}" for seed in range(1, 40)]
+    sources = [f"{line} " + " ".join(f"own{number}x{place}" for place in range(10)) for number in range(20)]
+    texts = dict(enumerate([*unrelated, *sources, *(edited(source, {44}) for source in sources)]))
+    found = repeated_passages(documents(spark, texts))
+    expected = [(doc, 0, 50, doc - 20) for doc in range(59, 79)]
+    assert values(found, "doc_id", "first_word", "end_word", "source_id") == expected
+
+
+def test_a_source_is_found_among_many_holders_of_all_its_shingles(spark):
+    words = prose("shared halves", 50).split()
+    halves = [" ".join(words[:40]), " ".join(words[8:48]), " ".join(words[10:])]
+    texts = [f"{prose(doc, 9)} before{doc} {halves[doc % 3]} after{doc} {prose(-doc, 9)}" for doc in range(150)]
+    texts += [" ".join(words), edited(" ".join(words), {49})]
+    found = repeated_passages(documents(spark, dict(enumerate(texts))))
+    assert values(found, "doc_id", "first_word", "end_word", "source_id") == [(151, 0, 50, 150)]
+
+
 def test_passages_are_cut_out_of_odd_rows(spark):
     passage, ending = prose("cut", 60, "ru"), " ".join(LONG_TEXT.split()[-55:])
     rows = [*ODD_ROWS, (1, passage), (2, f"été {passage}\nfin"), (3, ending), (4, passage)]

@@ -5,8 +5,9 @@
 2. Runs are shuffled by that signature, and each is matched with the earliest run that has it. A passage in a
    million documents therefore gives a million matches, not their square.
 3. Matches on one diagonal merge into regions, in which every passage is verified on the words themselves.
-4. A signature's earliest run may be unrelated, and hide a true source behind it. So the passages of the first band
-   that fail are compared with each other by their full wording, and no exact repeat is ever missed.
+4. A signature's earliest run may be unrelated, and hide a true source behind it. So all runs that share a signature
+   are indexed by shingle. A repeat may lose only a few shingles, so its source holds one of its rarest, which leave
+   out any frequent line. The earlier holders of those are tried, more in each pass, until one fits or none is left.
 
 A run that a document repeats within itself is shuffled once, and its verdict is copied to the repeats at the end.
 """
@@ -26,28 +27,31 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import as_binaries, mix, ngram_hashes, offsets_of, owners_of, ranges, run_starts, short_hashes
 from tillcast.llm.compact_windows import compact_windows, joined_windows
-from tillcast.llm.corpus import split_by_ids, unique_texts
+from tillcast.llm.corpus import HashFilter, split_by_ids, unique_texts
 from tillcast.llm.texts import code_point_offsets, map_batches, spaced_words, text_bytes, word_bounds
 from tillcast.models.batches import as_lists, split_lists
-from tillcast.operators.joins import hot_keys, salted_join
+from tillcast.operators.joins import hot_keys, join_lookup, salted_join
 from tillcast.session import Stager, staged, staging
 
-# A run travels as one integer. From the top: its centre, whether it is of the first band, and how far before the
-# centre its first and its last passage start.
+# A run travels as one integer. From the top: its centre, and how far before it its first and its last passage start.
 _FIELD_BITS = 15
 _FIELD = (1 << _FIELD_BITS) - 1
-_FIRST_BAND = 1 << 2 * _FIELD_BITS
 _CENTRE_SHIFT = 32
 
 _REGION_WORDS = 1024
 _WORD_BYTES = 4
 # These few documents are read ahead to find the signatures that need salting. This affects no result.
 _SKEW_SAMPLE = "pmod(xxhash64(doc_id), 32) = 0"
+# How many holders of a shingle are tried at first, and how many times more in each further pass.
+_FIRST_HOLDERS = 8
+_HOLDER_GROWTH = 64
 
 _IS_LATER = "source_id < doc_id OR source_run < run"
 _RUNS = "signature long, doc_id long, run long"
-_VERDICTS = """doc_id long, source_id long, first array<long>, last array<long>, run array<long>,
-    signature array<long>"""
+_VERDICTS = """doc_id long, source_id long, first array<long>, last array<long>, equal_first array<long>,
+    equal_last array<long>"""
+_SHINGLES = "shingle long, doc_id long, place long, passages long"
+_PROBES = "shingle long, doc_id long, place long"
 _CLEANED = """doc_id long, text string,
     spans array<struct<start: long, end: long, first_word: long, end_word: long, source_id: long>>"""
 
@@ -101,7 +105,7 @@ def _list_runs(rule: PassageRule, ids: pa.Array, texts: pa.Array) -> tuple:
         text = np.searchsorted(offsets, centre, "right") - 1
         run = (centre - offsets[text]) << _CENTRE_SHIFT | (centre - first) << _FIELD_BITS | (centre - last)
         _, novel = np.unique(_span_hashes(tokens, first, last + width).view(np.int64) ^ text, return_index=True)
-        bands.append(np.stack([signature, text, run if band else run | _FIRST_BAND])[:, np.sort(novel)])
+        bands.append(np.stack([signature, text, run])[:, np.sort(novel)])
     signature, text, run = np.concatenate(bands, axis=1)
     return signature, ids.take(long_enough[text]), run
 
@@ -132,7 +136,7 @@ def _with_sources(runs: DataFrame, sample: DataFrame, keep: Stager) -> DataFrame
 def _regions(matches: DataFrame, rule: PassageRule) -> DataFrame:
     """Per source and diagonal, the `length` words from `start` on that hold its matched passages and a margin.
 
-    The passages that were matched in the first band start from `first` to `last`.
+    The matched passages start from `first` to `last`, and the source's from `source_first` to `source_last`.
     """
     diagonals = matches.selectExpr(
         "doc_id",
@@ -141,13 +145,14 @@ def _regions(matches: DataFrame, rule: PassageRule) -> DataFrame:
         f"shiftright(source_run, {_CENTRE_SHIFT}) - centre AS shift",
         f"centre - (shiftright(run, {_FIELD_BITS}) & {_FIELD}) AS first",
         f"centre - (run & {_FIELD}) AS last",
-        f"(run & {_FIRST_BAND}) > 0 AS first_band",
+        f"centre + shift - (shiftright(source_run, {_FIELD_BITS}) & {_FIELD}) AS source_first",
+        f"centre + shift - (source_run & {_FIELD}) AS source_last",
     )
     merged = diagonals.groupBy("doc_id", "source_id", "shift", F.expr(f"first div {_REGION_WORDS} AS page")).agg(
         F.expr(f"greatest(min(first) - {rule.shingles}, 0) AS start"),
         F.expr(f"max(last) + {rule.shingles + rule.words} AS end"),
-        F.expr("coalesce(min(first) FILTER (WHERE first_band), 0) AS first"),
-        F.expr("coalesce(max(last) FILTER (WHERE first_band), -1) AS last"),
+        *(F.min(name).alias(name) for name in ("first", "source_first")),
+        *(F.max(name).alias(name) for name in ("last", "source_last")),
     )
     return merged.withColumn("length", F.col("end") - F.col("start")).drop("page", "end")
 
@@ -173,7 +178,7 @@ def _with_words(regions: DataFrame, texts: DataFrame) -> DataFrame:
         salted_join(own, words_of("source_id"), hot, ["source_id"], ["doc_id", "start"])
         .withColumn("missing", F.expr("greatest(-start - shift, 0)"))
         .withColumn("source_words", cut("start + shift + missing", f"length(words) div {_WORD_BYTES} - missing"))
-        .select("doc_id", "source_id", "start", "first", "last", "missing", "words", "source_words")
+        .select("doc_id", "source_id", "start", "missing", "words", "source_words")
     )
 
 
@@ -205,29 +210,129 @@ def _unpacked(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _verify(rule: PassageRule, ids: pa.Array, source_ids: pa.Array, *columns: pa.Array) -> tuple:
-    """Per region: the runs of passages that repeat the source, and the first band's others, with their wordings."""
-    start, first, last, missing = (column.to_numpy() for column in columns[:-2])
+    """Per region: the runs of passages that repeat the source, and the runs of those that equal it word for word."""
+    start, missing = (column.to_numpy() for column in columns[:-2])
     (own, lengths), (source_words, source_lengths) = map(_unpacked, columns[-2:])
     source, offsets = np.zeros_like(own), offsets_of(lengths)[:-1]
     source[ranges(offsets + missing, source_lengths)] = source_words
     shared = _shared_shingles(ngram_hashes(own, rule.shingle_words), ngram_hashes(source, rule.shingle_words), rule)
 
     comparable = ranges(offsets + missing, np.maximum(source_lengths - rule.words + 1, 0))
-    repeats = np.zeros(len(own), bool)
-    repeats[comparable] = shared[comparable] >= rule.shared_needed
-    region, shifted = owners_of(lengths), start - offsets
+    region, shifted, edits = owners_of(lengths), start - offsets, offsets_of(own != source)
 
-    def per_region(places: np.ndarray, values: np.ndarray | None = None) -> pa.Array:
-        values = places + shifted[region[places]] if values is None else values
-        return as_lists(values, np.bincount(region[places], minlength=len(lengths)))
+    def runs_of(places: np.ndarray) -> Iterator[pa.Array]:
+        begins = run_starts(places - np.arange(len(places))) | run_starts(region[places])
+        for bounds in (places[begins], places[np.roll(begins, -1)]):
+            yield as_lists(bounds + shifted[region[bounds]], np.bincount(region[bounds], minlength=len(lengths)))
 
-    passed = np.flatnonzero(repeats)
-    begins = run_starts(passed - np.arange(len(passed))) | run_starts(region[passed])
-    matched = ranges(first - shifted, last - first + 1)
-    failed = matched[~repeats[matched]]
-    wordings = ngram_hashes(own, rule.words)[failed].view(np.int64)
-    runs = per_region(passed[begins]), per_region(passed[np.roll(begins, -1)])
-    return ids, source_ids, *runs, per_region(failed), per_region(failed, wordings)
+    similar = comparable[shared[comparable] >= rule.shared_needed]
+    return ids, source_ids, *runs_of(similar), *runs_of(similar[edits[similar + rule.words] == edits[similar]])
+
+
+def _verdicts(regions: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    across = _with_words(regions.where("source_id < doc_id"), texts)
+    return map_batches(across, partial(_verify, rule), _VERDICTS, sized_by="words").where("size(first) > 0")
+
+
+def _similar_runs(verdicts: DataFrame) -> DataFrame:
+    return verdicts.select("doc_id", "source_id", F.inline(F.arrays_zip("first", "last")))
+
+
+def _per_document(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+    """Each document's distinct values of some columns, end to end in one list."""
+    return rows.groupBy("doc_id").agg(F.flatten(F.collect_set(F.array(*columns))).alias(name))
+
+
+def _within(first: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
+    """Whether each of `size` places lies in one of the runs from `first` to `last`."""
+    return np.cumsum(np.bincount(first, minlength=size + 1) - np.bincount(last + 1, minlength=size + 1))[:size] > 0
+
+
+def _list_shingles(rule: PassageRule, ids: pa.Array, texts: pa.Array, marks: pa.Array) -> tuple:
+    """The shingles of the marked passages. One that equals an earlier passage is left to that."""
+    words, places = spaced_words(texts), []
+    offsets, wordings = offsets_of(words.counts), ngram_hashes(words.hashes, rule.words)
+    for offset, count, marked in zip(offsets, words.counts, split_lists(marks)):
+        first, last, equal = marked.reshape(-1, 3).T
+        matched, copied = (_within(first[equal == flag], last[equal == flag], count) for flag in (0, 1))
+        starts = np.flatnonzero(matched & ~copied)
+        starts = starts[np.unique(wordings[offset + starts], return_index=True)[1]]
+        places.append(np.flatnonzero(_within(starts, starts + rule.shingles - 1, count)))
+    text, places = owners_of(list(map(len, places))), np.concatenate(places)
+    shingles = ngram_hashes(words.hashes, rule.shingle_words)[offsets[text] + places]
+    return shingles.view(np.int64), ids.take(text), places, words.counts[text] - rule.words + 1
+
+
+def _shingle_index(
+    regions: DataFrame, verdicts: DataFrame, texts: DataFrame, rule: PassageRule, keep: Stager
+) -> DataFrame:
+    """Every `place` of a `shingle` that matched runs of several documents have, with its `holders` and `first_id`."""
+    marks = (
+        regions.selectExpr("doc_id", "first", "last", "0L AS equal")
+        .union(regions.selectExpr("source_id", "source_first", "source_last", "0L"))
+        .union(verdicts.selectExpr("doc_id", "inline(arrays_zip(equal_first, equal_last))", "1L"))
+    )
+    marked = keep(_per_document(marks, "marks", "first", "last", "equal"))
+    involved, _ = split_by_ids(texts, marked)
+    listed = keep(map_batches(involved.join(marked, "doc_id"), partial(_list_shingles, rule), _SHINGLES))
+    counts = listed.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
+    )
+    shared = keep(counts.where("first_id < last_id").drop("last_id"))
+    suspects, _ = HashFilter(shared, F.col("shingle")).split(listed, F.col("shingle"))
+    return keep(join_lookup(suspects, shared, ["shingle"], ["doc_id", "place"], fact_count="holders", stored=True))
+
+
+def _choose_probes(rule: PassageRule, tried: int, ids: pa.Array, known: pa.Array, settled: pa.Array) -> tuple:
+    """Of each passage without a source yet, so many of its rarest shingles that any source must hold one.
+
+    Shingles that no earlier document has are lost already. Those with at most `tried` holders need no further try.
+    """
+    probes = []
+    for listed, runs in zip(split_lists(known), split_lists(settled)):
+        listed = listed.reshape(-1, 4)
+        place, shingle, holders, passages = listed[np.argsort(listed[:, 0])].T
+        starts = np.flatnonzero(~_within(*runs.reshape(-1, 2).T, passages[0]))
+        low, high = np.searchsorted(place, [starts, starts + rule.shingles])
+        hopeful, chosen = high - low >= rule.shared_needed, np.zeros(len(place), bool)
+        for first, end in zip(low[hopeful], high[hopeful]):
+            chosen[first + np.argsort(holders[first:end], kind="stable")[: end - first - rule.shared_needed + 1]] = True
+        probes.append(np.stack([shingle, place], axis=1)[chosen & (holders > tried)])
+    shingle, place = np.concatenate(probes).T
+    return shingle, ids.take(owners_of(list(map(len, probes)))), place
+
+
+def _probe_matches(probes: DataFrame, index: DataFrame, lots: int, rule: PassageRule) -> DataFrame:
+    """The run around each probe with its earlier holders: all, or if there are more than `lots`, the first of each."""
+    held, _ = HashFilter(probes, F.col("shingle")).split(index, F.col("shingle"))
+    draw = F.xxhash64("doc_id", "place")
+    lot = F.when(F.col("holders") > lots, F.pmod(draw, F.lit(lots))).otherwise(draw)
+    earliest = held.groupBy("shingle", lot).agg(F.min(F.struct("doc_id", "place")).alias("source"))
+    sources = earliest.selectExpr("shingle", "source.doc_id AS source_id", "source.place AS source_place")
+    pairs = join_lookup(probes, sources, ["shingle"], ["doc_id", "place"]).where("source_id < doc_id")
+
+    def run_around(place: str) -> Column:
+        return F.shiftleft(place, _CENTRE_SHIFT) + ((rule.shingles - 1) << _FIELD_BITS)
+
+    return pairs.withColumns({"run": run_around("place"), "source_run": run_around("source_place")})
+
+
+def _with_hidden_repeats(
+    found: DataFrame, index: DataFrame, texts: DataFrame, rule: PassageRule, keep: Stager
+) -> DataFrame:
+    """The runs `found` so far, and those of the other passages for which the index leads to a source."""
+    columns = ["place", "shingle", "holders", "passages"]
+    known = _per_document(index.where("first_id < doc_id"), "known", *columns)
+    known = keep(known.where(F.size("known") >= len(columns) * rule.shared_needed))
+    tried, lots, pending = 0, _FIRST_HOLDERS, known
+    while True:
+        with_settled = pending.join(_per_document(found, "settled", "first", "last"), "doc_id", "left")
+        probes = keep(map_batches(with_settled, partial(_choose_probes, rule, tried), _PROBES, sized_by="known"))
+        if probes.isEmpty():
+            return found
+        regions = keep(_regions(_probe_matches(probes, index, lots, rule), rule))
+        found = found.union(_similar_runs(keep(_verdicts(regions, texts, rule))))
+        tried, lots, pending = lots, lots * _HOLDER_GROWTH, known.join(probes, "doc_id", "left_semi")
 
 
 def _repeating_runs(texts: DataFrame, rule: PassageRule) -> DataFrame:
@@ -235,11 +340,9 @@ def _repeating_runs(texts: DataFrame, rule: PassageRule) -> DataFrame:
     runs, sample = (map_batches(part, partial(_list_runs, rule), _RUNS) for part in (texts, texts.where(_SKEW_SAMPLE)))
     with staging(texts.sparkSession) as keep:
         regions = keep(_regions(_with_sources(runs, sample, keep), rule))
-        verdicts = keep(map_batches(_with_words(regions, texts), partial(_verify, rule), _VERDICTS, sized_by="words"))
-        similar = verdicts.select("doc_id", "source_id", F.inline(F.arrays_zip("first", "last")))
-        failed = verdicts.select("doc_id", F.inline(F.arrays_zip("run", "signature")))
-        equal = _with_sources(failed, failed.where(_SKEW_SAMPLE), keep).select("doc_id", "source_id", "run", "run")
-        return staged(similar.union(equal).where("source_id < doc_id"))
+        verdicts = keep(_verdicts(regions, texts, rule))
+        index = _shingle_index(regions, verdicts, texts, rule, keep)
+        return staged(_with_hidden_repeats(_similar_runs(verdicts), index, texts, rule, keep))
 
 
 def _stretches(wordings: np.ndarray, runs: np.ndarray, width: int) -> Iterator[tuple[int, int, int]]:
