@@ -14,8 +14,9 @@ from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, prose, with_clashi
 from tests.samples import values
 from tillcast.llm import personal_data, semi_crf
 from tillcast.llm.personal_data import bootstrap_tagger, scan_personal_data, tag
+from tillcast.llm.span_features import candidates, features, tokenize
 from tillcast.llm.spans import redact
-from tillcast.llm.tagger_examples import made_up_examples
+from tillcast.llm.tagger_examples import TAGGED_KINDS, made_up_examples
 
 SENTENCES = [f"{prose(seed, 5).capitalize()}, {prose(-seed, 3)}." for seed in range(300)]
 
@@ -89,6 +90,36 @@ def test_the_tagger_tells_personal_data_from_its_lookalikes(tagger, text, expect
     assert [(span.kind, text[span.start : span.end]) for span in spans] == expected
 
 
+def test_entities_are_found_in_any_alphabet_spacing_and_case(spark, tagger):
+    redacted = {
+        "We met Maria Šimek today": "We met [NAME] today",
+        "Ask Dr. Şahin or call now": "Ask Dr. [NAME] or call now",
+        "We met Maria\tLind today": "We met [NAME] today",
+        "We met Maria\u00a0Lind today": "We met [NAME] today",
+        "write to kim [AT] example [DOT] org please": "write to [EMAIL] please",
+    }
+    scanned = scan_personal_data(documents(spark, dict(enumerate(redacted))), tagger)
+    assert values(redact(scanned), "doc_id", "text") == list(enumerate(redacted.values()))
+
+
+def tagged_in_one_piece(text, weights):
+    tokens = tokenize([text])
+    first, end = candidates(tokens)
+    scores = semi_crf.segment_scores(weights, features(tokens, first, end))
+    hopeful = zip(*semi_crf.worth_decoding(scores, weights.transitions))
+    entities = [(tokens.start[first[at]], tokens.end[end[at] - 1], kind, scores[at, kind]) for at, kind in hopeful]
+    path = semi_crf.best_segmentation(entities, weights.transitions)
+    return [(TAGGED_KINDS[kind], start, stop) for start, stop, kind in path]
+
+
+def test_tagging_equals_scoring_every_segment_of_the_whole_text(tagger):
+    lines = [example.text for example in made_up_examples(SENTENCES[200:], 1000, seed=2)]
+    texts = ["", " ", *lines, " ".join(lines), "\n".join(lines).replace(" ", "\t")]
+    texts.append(" ".join(lines[:100]).replace(" ", " " * 700))
+    found = [[span[:3] for span in spans] for spans in tag(texts, tagger)]
+    assert found == [tagged_in_one_piece(text, tagger) for text in texts]
+
+
 def test_a_long_run_of_entities_is_tagged_across_its_parts(tagger):
     (spans,) = tag(["or call (202) 555-0143 and then " * 2000], tagger)
     assert [span[:3] for span in spans] == [("phone", 8 + 32 * at, 22 + 32 * at) for at in range(2000)]

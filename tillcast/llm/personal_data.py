@@ -2,8 +2,8 @@
 
 The patterns find mail addresses, IPv4 addresses, card numbers and international phone numbers. The tagger adds
 names, street addresses, birth dates, identity and account numbers, local phone numbers and spelled-out mail
-addresses. It reads the surroundings of every digit, @, "dot" and pair of capitalised words, since each entity has
-one, and chooses boundaries and types together. Scanning is one pass without a shuffle.
+addresses. It reads every text whole, and chooses boundaries and types together. Scanning is one pass without a
+shuffle.
 """
 
 from __future__ import annotations
@@ -21,7 +21,18 @@ from pyspark.sql import functions as F
 from tillcast.llm.arrays import offsets_of, run_starts
 from tillcast.llm.corpus import sampled_excerpts
 from tillcast.llm.semi_crf import Batch, Weights, best_segmentation, segment_scores, train, worth_decoding
-from tillcast.llm.span_features import WORD_CLASSES, candidates, features, tokenize
+from tillcast.llm.span_features import (
+    LONGEST_ENTITY,
+    TOKENS_AFTER,
+    TOKENS_BEFORE,
+    Tokens,
+    after_tokens,
+    candidates,
+    context_hashes,
+    describer,
+    features,
+    tokenize,
+)
 from tillcast.llm.spans import PATTERN, Span, scanned
 from tillcast.llm.tagger_examples import TAGGED_KINDS, Example, made_up_examples
 
@@ -34,14 +45,9 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-_TRIGGER = re.compile(
-    r"[0-9@]+|[ (\[]dot[ )\]]|[A-ZÀ-Þ][a-zß-ÿ]{1,30} [A-ZÀ-Þ][a-zß-ÿ.]"
-    rf"|(?:{'|'.join(WORD_CLASSES['title'])})\. [A-ZÀ-Þ]"
-)
-# Characters read on both sides of a trigger. A long stretch is scored in parts, each with this much overlap.
-_CONTEXT = 64
-_OVERLAP = 512
+_ANY_TEXT = ""
 _CHARACTERS_AT_ONCE = 1 << 14
+_CONTEXT_SLOT_BITS = 20
 
 _EXAMPLES_PER_STEP = 32
 
@@ -107,15 +113,30 @@ def bootstrap_tagger(docs: DataFrame, max_docs: int = 500, examples: int = 5000,
 
 def _stretches(text: str) -> Iterator[tuple[int, int, int, int]]:
     """The parts of a text to read, by start and end, each with the bounds between which its entities may start."""
-    merged: list[list[int]] = []
-    for trigger in _TRIGGER.finditer(text):
-        if not merged or trigger.start() - _CONTEXT > merged[-1][1]:
-            merged.append([max(0, trigger.start() - _CONTEXT), 0])
-        merged[-1][1] = trigger.end() + _CONTEXT
-    for start, end in merged:
-        for low in range(start, end, _CHARACTERS_AT_ONCE):
-            high = low + _CHARACTERS_AT_ONCE
-            yield max(start, low - _OVERLAP), min(end, high + _OVERLAP), low, high
+    start = low = 0
+    while low < len(text):
+        # A cut may fall inside a token, which then does not count as context.
+        cut = low + _CHARACTERS_AT_ONCE
+        high = after_tokens(text, cut, TOKENS_BEFORE + 1)
+        yield start, after_tokens(text, high, LONGEST_ENTITY + TOKENS_AFTER), low, high
+        start, low = cut, high
+
+
+def _hopeful_segments(tokens: Tokens, weights: Weights, hopeless: np.ndarray) -> Iterator[tuple]:
+    """The first token, end, kind and score of every segment that is `worth_decoding`.
+
+    Prose repeats few shapes, so the `context_hashes` of the other segments are noted in the slots of `hopeless`, and
+    are scored again only once another has taken their slot.
+    """
+    first, end = candidates(tokens)
+    contexts = context_hashes(tokens, first, end)
+    slots = (contexts >> (64 - _CONTEXT_SLOT_BITS)).view(np.int64)
+    new = np.flatnonzero(hopeless[slots] != contexts)
+    scores = segment_scores(weights, features(tokens, first[new], end[new]))
+    hopeful, kinds = worth_decoding(scores, weights.transitions)
+    others = np.delete(new, hopeful)
+    hopeless[slots[others]] = contexts[others]
+    return zip(first[new[hopeful]], end[new[hopeful]], kinds, scores[hopeful, kinds])
 
 
 def tag(texts: Sequence[str], weights: Weights) -> list[list[Span]]:
@@ -124,15 +145,14 @@ def tag(texts: Sequence[str], weights: Weights) -> list[list[Span]]:
     stretches = np.array(listed, int).reshape(-1, 5)
     cuts = np.flatnonzero(run_starts(offsets_of(stretches[:, 2] - stretches[:, 1])[:-1] // _CHARACTERS_AT_ONCE))
     entities: list[list[tuple]] = [[] for _ in texts]
+    describe, hopeless = describer(), np.zeros(1 << _CONTEXT_SLOT_BITS, np.uint64)
     for group in np.split(stretches, cuts[1:]):
-        tokens = tokenize([texts[number][start:end] for number, start, end, _, _ in group.tolist()])
-        first, end = candidates(tokens)
-        scores = segment_scores(weights, features(tokens, first, end))
-        for candidate, kind in zip(*worth_decoding(scores, weights.transitions)):
-            number, offset, _, low, high = group[tokens.text[first[candidate]]]
-            start, stop = int(offset + tokens.start[first[candidate]]), int(offset + tokens.end[end[candidate] - 1])
+        tokens = tokenize([texts[number][start:end] for number, start, end, _, _ in group.tolist()], describe)
+        for first, end, kind, score in _hopeful_segments(tokens, weights, hopeless):
+            number, offset, _, low, high = group[tokens.text[first]]
+            start, stop = int(offset + tokens.start[first]), int(offset + tokens.end[end - 1])
             if low <= start < high:
-                entities[number].append((start, stop, kind, scores[candidate, kind]))
+                entities[number].append((start, stop, kind, score))
     paths = (best_segmentation(found, weights.transitions) for found in entities)
     return [[Span(TAGGED_KINDS[kind], start, end, TAGGER) for start, end, kind in path] for path in paths]
 
@@ -160,4 +180,4 @@ def scan_personal_data(docs: DataFrame, tagger: Weights) -> DataFrame:
     column of its name; no rows give no rows.
     """
     weights = docs.sparkSession.sparkContext.broadcast(tuple(tagger))
-    return docs.withColumn("spans", scanned(partial(_find_with, weights), _TRIGGER.pattern, TAGGED_KINDS))
+    return docs.withColumn("spans", scanned(partial(_find_with, weights), _ANY_TEXT, TAGGED_KINDS))

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+import struct
 import zlib
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Callable, Sequence
+from functools import lru_cache
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 
-from tillcast.llm.arrays import GOLDEN, mix, offsets_of
+from tillcast.llm.arrays import GOLDEN, mix, offsets_of, ranges
 from tillcast.llm.semi_crf import FEATURE_BUCKETS
 
 LONGEST_ENTITY = 16
@@ -39,11 +41,17 @@ CUES = {
 # Words that spelled-out mail addresses are made of.
 MAIL_WORDS = {"at": "at", "dot": "dot", "com": "domain", "org": "domain", "net": "domain", "edu": "domain"}
 
-_TOKEN = re.compile(r"\w+|\S|\n")
+_TOKEN = re.compile(r"(\w+|\S|\n)")
 _SHORT_HEX = re.compile("[0-9a-f]{1,4}")
 _CLASS_OF = {word: name for name, words in WORD_CLASSES.items() for word in words}
 _CUE_OF = {word: number for number, words in enumerate(CUES.values(), 1) for word in words}
 _CUE_REACH = 3
+_DESCRIBED_FIELDS = 10
+_REMEMBERED_TOKENS = 1 << 18
+
+# A segment's features depend on this many tokens before and after it.
+TOKENS_BEFORE = _CUE_REACH
+TOKENS_AFTER = 2
 
 
 class Tokens(NamedTuple):
@@ -82,10 +90,11 @@ def _shapes(token: str) -> tuple[str, str]:
     return token, token
 
 
-def _describe(token: str) -> tuple[int, ...]:
+def _describe(token: str) -> bytes:
     shape, outline = _shapes(token)
     digits, is_word = sum(map(str.isdecimal, token)), len(token) > 1 or token.isalnum()
-    return (
+    return struct.pack(
+        f"{_DESCRIBED_FIELDS}q",
         zlib.crc32(shape.encode()),
         zlib.crc32(outline.encode()),
         _CUE_OF.get(token.lower(), 0),
@@ -99,23 +108,55 @@ def _describe(token: str) -> tuple[int, ...]:
     )
 
 
-def tokenize(texts: Sequence[str]) -> Tokens:
-    describe = cache(_describe)
-    line_break = (-1, -1, -1, *describe("\n"))
+def describer() -> Callable[[str], bytes]:
+    """Describes tokens and remembers the latest, so that calls of `tokenize` can share the work."""
+    plain, known = _describe("word"), {*_CUE_OF, *MAIL_WORDS}
+
+    @lru_cache(_REMEMBERED_TOKENS)
+    def describe(token: str) -> bytes:
+        return plain if token.islower() and token.isalpha() and token not in known else _describe(token)
+
+    return describe
+
+
+def tokenize(texts: Sequence[str], describe: Callable[[str], bytes] = _describe) -> Tokens:
+    line_break = np.array([(-1, -1, -1, *np.frombuffer(describe("\n"), np.int64))])
     rows = [line_break]
     for number, text in enumerate(texts):
-        rows += [(number, *token.span(), *describe(token[0])) for token in _TOKEN.finditer(text)]
-        rows.append(line_break)
-    return Tokens(*np.array(rows, np.int64).T.copy())
+        parts = _TOKEN.split(text)
+        bounds = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))[:-1].reshape(-1, 2)
+        described = np.frombuffer(b"".join(map(describe, parts[1::2])), np.int64).reshape(-1, _DESCRIBED_FIELDS)
+        rows += [np.column_stack([np.full(len(bounds), number), bounds, described]), line_break]
+    return Tokens(*np.concatenate(rows).T.copy())
+
+
+def after_tokens(text: str, start: int, count: int) -> int:
+    """Where the next `count` tokens from `start` end, or the text if it has fewer."""
+    last = next(islice(_TOKEN.finditer(text, start), count - 1, None), None)
+    return last.end() if last else len(text)
 
 
 def candidates(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
     """The first token and the end of every segment that could be an entity: within a line, and not all plain words."""
-    first = np.repeat(np.flatnonzero(tokens.opens), LONGEST_ENTITY)
-    end = np.minimum(first + np.resize(np.arange(1, LONGEST_ENTITY + 1), len(first)), len(tokens.opens))
-    breaks, notable = offsets_of(tokens.breaks), offsets_of(tokens.notable)
-    possible = (tokens.closes[end - 1] == 1) & (breaks[end] == breaks[first]) & (notable[end] > notable[first])
-    return first[possible], end[possible]
+    opens, ends = np.flatnonzero(tokens.opens), np.flatnonzero(tokens.closes) + 1
+    next_break, next_notable = (
+        np.append(np.flatnonzero(flags), len(flags))[offsets_of(flags)[opens]]
+        for flags in (tokens.breaks, tokens.notable)
+    )
+    closed = offsets_of(tokens.closes)
+    counts = np.maximum(closed[np.minimum(opens + LONGEST_ENTITY, next_break)] - closed[next_notable], 0)
+    return np.repeat(opens, counts), ends[ranges(closed[next_notable], counts)]
+
+
+def context_hashes(tokens: Tokens, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash of all that `features` reads in and around each segment, so that equal hashes mean equal features."""
+    values = (tokens.start == np.roll(tokens.end, 1)).astype(np.uint64)
+    for part in (tokens.shape, tokens.outline, tokens.cue, tokens.digits, tokens.above_byte):
+        values = values * GOLDEN + part.view(np.uint64)
+    values = np.pad(mix(values), (TOKENS_BEFORE, TOKENS_AFTER), "wrap")
+    powers, inverses = (np.cumprod(np.full(len(values), base, np.uint64)) for base in (GOLDEN, pow(GOLDEN, -1, 2**64)))
+    sums = np.cumulative_sum(values * powers, include_initial=True)
+    return (sums[TOKENS_BEFORE + TOKENS_AFTER :][end] - sums[first]) * inverses[first]
 
 
 def _sequence_hashes(values: np.ndarray, glued: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
