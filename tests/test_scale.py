@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import frame, numbered, series, values, write_rows
+from tillcast.jobs.daily import compact_daily_table
 from tillcast.jobs.daily_table import open_daily_table
 from tillcast.operators import joins
 from tillcast.operators.features import anomaly_inputs
@@ -85,6 +86,13 @@ def test_the_copies_of_one_day_in_a_larger_table_collapse_in_many_tasks(spark, t
     assert values(read_daily(spark, stored), "daily_id") == values(spark.read.parquet(stored), "daily_id")[-2:]
 
 
+def test_a_larger_table_is_compacted_in_more_tasks(spark, tmp_path, many_days):
+    stored = write_rows(tmp_path / "daily.parquet", numbered(many_days[:2000] * 2, "daily_id"), AGGREGATED_SALES)
+    compacted = compact_daily_table(spark, stored, str(tmp_path / "compacted"))
+    assert values(compacted.groupBy("copies", "conflicting").count()) == [(2, False, 2000)]
+    assert max(values(compacted.groupBy(F.input_file_name()).count(), "count")) <= (150,)
+
+
 def test_features_of_a_maintained_table_take_one_shuffle_and_one_sort(spark, tmp_path, plan_of):
     open_daily_table(spark, str(tmp_path)).append(frame(spark, series([1, 2])))
     plan = plan_of(anomaly_inputs(read_daily(spark, str(tmp_path))))
