@@ -59,6 +59,20 @@ def test_gradients_match_finite_differences_with_dropout_and_padding(name, produ
     assert np.sum(network.gradients()[name] * step) == approx((up - down) / 2, rel=1e-5)
 
 
+def test_learning_spends_no_products_on_the_empty_first_state_or_on_derivatives_by_the_windows(monkeypatch):
+    multiplications = []
+
+    def counted(left, right, out):
+        multiplications.append(left.size * right.shape[1])
+        return np.matmul(left, right, out=out)
+
+    monkeypatch.setattr(lstm, "_matrix_product", lambda: counted)
+    Network(initial_weights(1), 1, np.float32, trainable=True).learn(np.ones((14, 8, 1)), np.ones(1))
+    recurrent = 2 * 13 * 64
+    forward = by_weights = 14 * (8 + 1) + 14 * (64 + 1) + recurrent
+    assert sum(multiplications) == 256 * (forward + by_weights + 14 * 64 + recurrent)
+
+
 def test_retraining_equals_adam_on_one_machine(spark, awkward_dir, tmp_path):
     tensors = by_hand.read_tensors(awkward_dir)
     train, validation = (scaled_split(awkward_dir, tensors, split) for split in ("train", "validation"))
