@@ -1,6 +1,7 @@
 """Training the sequence model."""
 
 import logging
+from dataclasses import replace
 from unittest.mock import patch
 
 import numpy as np
@@ -73,6 +74,27 @@ def test_learning_spends_no_products_on_the_empty_first_state_or_on_derivatives_
     assert sum(multiplications) == 256 * (forward + by_weights + 14 * 64 + recurrent)
 
 
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("product", [np.matmul, lstm._product_in_slabs])
+def test_double_precision_holds_from_tiny_inputs_to_saturated_gates(product, monkeypatch):
+    monkeypatch.setattr(lstm, "_matrix_product", lambda: product)
+    random = np.random.default_rng(2)
+    weights = {key: 3 * tensor for key, tensor in initial_weights(2).items()}
+    predictor, learner = lstm.Predictor(weights, 24), Network(weights, 24, trainable=True)
+    for sizes in (np.logspace(-9, 14, 24), np.ones(24)):
+        x, y = random.normal(size=(24, 14, 8)) * sizes[:, None, None], random.normal(size=24)
+        assert predictor.predict(x.transpose(1, 2, 0)) == approx(by_hand.network_output(weights, x), rel=0, abs=1e-13)
+        assert learner.learn(x.transpose(1, 2, 0), y) == approx(24 * loss_by_hand(weights, x, y), rel=1e-12)
+    assert all(np.isfinite(gradient).all() for gradient in learner.gradients().values())
+
+
+def test_every_core_gets_equally_many_tasks_of_a_large_training(spark, awkward_samples):
+    cores = spark.sparkContext.defaultParallelism
+    many = replace(awkward_samples, training=cores * training._MOST_TASK_SAMPLES)
+    with training._cache_samples(many, None) as data:
+        assert data.tasks == data.blocks.rdd.getNumPartitions() == 2 * cores
+
+
 def test_retraining_equals_adam_on_one_machine(spark, awkward_dir, tmp_path):
     tensors = by_hand.read_tensors(awkward_dir)
     train, validation = (scaled_split(awkward_dir, tensors, split) for split in ("train", "validation"))
