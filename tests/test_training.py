@@ -88,6 +88,29 @@ def test_double_precision_holds_from_tiny_inputs_to_saturated_gates(product, mon
     assert all(np.isfinite(gradient).all() for gradient in learner.gradients().values())
 
 
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("extensions", [[], ["AVX2"], ["AVX2", "AVX512_SKX"]])
+def test_single_precision_agrees_with_double_on_every_kind_of_processor(extensions, monkeypatch):
+    monkeypatch.setattr(np, "show_config", lambda mode: {"SIMD Extensions": {"found": extensions}})
+    random = np.random.default_rng(3)
+    weights = {key: 3 * tensor for key, tensor in initial_weights(3).items()}
+    single, double = (Network(weights, 24, dtype, trainable=True) for dtype in (np.float32, np.float64))
+    for sizes in (np.logspace(-9, 1, 24), np.full(24, 1e12), np.ones(24)):
+        x, y, keep = random.normal(size=(14, 8, 24)) * sizes, np.ones(24), random.choice([0, 1.25], size=(14, 64, 24))
+        assert single.predict(x) == approx(by_hand.network_output(weights, x.transpose(2, 0, 1)), rel=0, abs=5e-6)
+        assert single.learn(x, y, keep) == approx(double.learn(x, y, keep), rel=1e-6)
+    for name, gradient in double.gradients().items():
+        np.testing.assert_allclose(single.gradients()[name], gradient, rtol=0, atol=1e-5 * np.abs(gradient).max())
+
+
+def test_learning_avoids_the_slow_tanh_of_avx2_and_takes_one_product_back_per_step(monkeypatch):
+    monkeypatch.setattr(np, "show_config", lambda mode: {"SIMD Extensions": {"found": ["AVX2"]}})
+    with patch.object(np, "tanh", wraps=np.tanh) as tanh, patch.object(np, "matmul", wraps=np.matmul) as product:
+        Network(initial_weights(1), 1, np.float32, trainable=True).learn(np.ones((14, 8, 1)), np.ones(1))
+    forward = by_weights = 2 * 14
+    assert (tanh.call_count, product.call_count) == (0, forward + by_weights + 14 + 13)
+
+
 def test_every_core_gets_equally_many_tasks_of_a_large_training(spark, awkward_samples):
     cores = spark.sparkContext.defaultParallelism
     many = replace(awkward_samples, training=cores * training._MOST_TASK_SAMPLES)
