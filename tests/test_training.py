@@ -182,6 +182,25 @@ def test_a_stopped_training_resumes_with_the_same_losses_and_they_fall(awkward_s
     np.testing.assert_allclose(resumed.model.weights["head_weight"], whole.model.weights["head_weight"], rtol=1e-9)
 
 
+@pytest.mark.parametrize("patience", [1, 2])
+def test_an_epoch_costs_one_gradient_and_one_validation_and_a_finished_run_none(awkward_samples, tmp_path, patience):
+    settings, run_pass = TrainingSettings(patience=patience, learning_rate=0.05), training._CachedSamples.run
+    with patch.object(training._CachedSamples, "run", autospec=True, side_effect=run_pass) as watched:
+        first, again = (training.train_sequence_model(awkward_samples, settings, 2, str(tmp_path)) for _ in range(2))
+    passes, epochs = [call.args[1] for call in watched.call_args_list], len(first.losses)
+    assert sum(work.gradient for work in passes) == epochs < settings.epochs
+    assert sum(work.validation_loss for work in passes) == epochs
+    assert again.losses == first.losses
+    np.testing.assert_array_equal(again.model.weights["head_weight"], first.model.weights["head_weight"])
+
+
+def test_a_gradient_put_off_until_after_validation_gives_the_same_losses(spark, tmp_path):
+    days = numbered(series([5, 9, 30, 12, 7, 21, 16] * 12), "daily_id")
+    samples = jobs._read_samples(spark, write_rows(tmp_path / "daily.parquet", days, AGGREGATED_SALES))
+    wary, patient = (training.train_sequence_model(samples, TrainingSettings(4, patience)) for patience in (1, 7))
+    assert wary.losses == patient.losses
+
+
 def test_early_stopping_saves_the_weights_of_the_best_epoch(spark, awkward_dir, tmp_path):
     settings = TrainingSettings(patience=2, learning_rate=0.05)
     daily = inputs.location(awkward_dir, "aggregated_sales")
